@@ -8,6 +8,9 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import tables_dir
+from tripwise.plans import curated as C
+from tripwise.plans import next_trip as N
+from tripwise.plans import repurchase as P
 from tripwise.plans import tables as T
 
 JOBS = [
@@ -23,6 +26,10 @@ JOBS = [
     ("customer_latest_route", T.customer_latest_route, T.CUSTOMER_LATEST_ROUTE_SQL),
     ("route_transition_counts", T.route_transition_counts, T.ROUTE_TRANSITION_COUNTS_SQL),
     ("route_label_codes", T.route_label_codes, T.ROUTE_LABEL_CODES_SQL),
+    ("purchases_incremental_load", C.purchases_incremental_load, C.PURCHASES_INCREMENTAL_LOAD_SQL),
+    ("purchase_corrections_upsert", C.purchase_corrections_upsert, C.PURCHASE_CORRECTIONS_UPSERT_SQL),
+    ("repurchase_examples", P.repurchase_examples_job, P.REPURCHASE_EXAMPLES_SQL),
+    ("next_route_baseline_report", N.next_route_baseline_report, N.NEXT_ROUTE_BASELINE_REPORT_SQL),
 ]
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

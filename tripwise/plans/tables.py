@@ -87,7 +87,7 @@ def route_label_codes(spark: SparkSession, tables_dir: str, k: int = TOP_ROUTES)
 # landed tables registered as views under their own names. The test suite
 # runs it and compares it with the Spark results.
 
-_TYPED_CTE = r"""
+TYPED_PURCHASES_CTE = r"""
 dated AS (
   SELECT *,
     CASE WHEN regexp_full_match(date_purchase, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
@@ -146,13 +146,13 @@ transitions AS (
 )
 """
 
-PURCHASES_TYPED_SQL = f"""WITH {_TYPED_CTE}
+PURCHASES_TYPED_SQL = f"""WITH {TYPED_PURCHASES_CTE}
 SELECT purchase_id, localizer_id, fk_contact, purchase_date, purchase_datetime, route,
        gmv_success, tickets, exported_at FROM typed"""
 
-PURCHASES_CLEAN_SQL = f"WITH {_TYPED_CTE} SELECT * FROM clean"
+PURCHASES_CLEAN_SQL = f"WITH {TYPED_PURCHASES_CTE} SELECT * FROM clean"
 
-PURCHASE_REJECTS_SQL = f"""WITH {_TYPED_CTE}
+PURCHASE_REJECTS_SQL = f"""WITH {TYPED_PURCHASES_CTE}
 SELECT purchase_id, fk_contact, raw_date_purchase AS date_purchase, raw_gmv_success AS gmv_success,
   CASE WHEN fk_contact IS NULL THEN 'missing_contact'
        WHEN purchase_date IS NULL THEN 'bad_date'
@@ -161,7 +161,7 @@ SELECT purchase_id, fk_contact, raw_date_purchase AS date_purchase, raw_gmv_succ
 FROM typed
 WHERE NOT (fk_contact IS NOT NULL AND purchase_date IS NOT NULL AND route IS NOT NULL AND gmv_success IS NOT NULL)"""
 
-CUSTOMER_RFM_SQL = f"""WITH {_TYPED_CTE}
+CUSTOMER_RFM_SQL = f"""WITH {TYPED_PURCHASES_CTE}
 SELECT fk_contact AS customer_id,
   CAST(floor(date_diff('microsecond', max(purchase_datetime), TIMESTAMP '2025-09-10 00:00:00') / 86400000000.0) AS BIGINT)
     AS recency,
@@ -169,31 +169,31 @@ SELECT fk_contact AS customer_id,
   CAST(coalesce(sum(gmv_success), 0) AS DOUBLE) AS monetary
 FROM typed WHERE fk_contact IS NOT NULL GROUP BY fk_contact"""
 
-ROUTE_COUNTS_SQL = f"""WITH {_TYPED_CTE}
+ROUTE_COUNTS_SQL = f"""WITH {TYPED_PURCHASES_CTE}
 SELECT route, CAST(count(*) AS BIGINT) AS purchases FROM clean GROUP BY route"""
 
-TOP_ROUTES_SQL = f"""WITH {_TYPED_CTE}
+TOP_ROUTES_SQL = f"""WITH {TYPED_PURCHASES_CTE}
 SELECT route, CAST(purchases AS BIGINT) AS purchases,
   CAST(row_number() OVER (ORDER BY purchases DESC, route ASC) AS INTEGER) AS rank
 FROM top"""
 
-TOP_ROUTE_PURCHASES_SQL = f"WITH {_TYPED_CTE} SELECT * FROM top_clean"
+TOP_ROUTE_PURCHASES_SQL = f"WITH {TYPED_PURCHASES_CTE} SELECT * FROM top_clean"
 
-PURCHASE_SUCCESSORS_SQL = f"WITH {_TYPED_CTE} SELECT * FROM successors"
+PURCHASE_SUCCESSORS_SQL = f"WITH {TYPED_PURCHASES_CTE} SELECT * FROM successors"
 
-LAST_TRANSITIONS_SQL = f"WITH {_TYPED_CTE} SELECT * FROM transitions"
+LAST_TRANSITIONS_SQL = f"WITH {TYPED_PURCHASES_CTE} SELECT * FROM transitions"
 
-CUSTOMER_LATEST_ROUTE_SQL = f"""WITH {_TYPED_CTE}
+CUSTOMER_LATEST_ROUTE_SQL = f"""WITH {TYPED_PURCHASES_CTE}
 SELECT fk_contact, purchase_id AS latest_purchase_id, purchase_date AS latest_purchase_date,
        route AS latest_route FROM (
   SELECT *, row_number() OVER (PARTITION BY fk_contact ORDER BY purchase_date DESC, purchase_id DESC) AS pos
   FROM clean)
 WHERE pos = 1"""
 
-ROUTE_TRANSITION_COUNTS_SQL = f"""WITH {_TYPED_CTE}
+ROUTE_TRANSITION_COUNTS_SQL = f"""WITH {TYPED_PURCHASES_CTE}
 SELECT route, next_route, CAST(count(*) AS BIGINT) AS transitions
 FROM successors WHERE next_route IS NOT NULL GROUP BY route, next_route"""
 
-ROUTE_LABEL_CODES_SQL = f"""WITH {_TYPED_CTE}
+ROUTE_LABEL_CODES_SQL = f"""WITH {TYPED_PURCHASES_CTE}
 SELECT route, CAST(row_number() OVER (ORDER BY route) - 1 AS INTEGER) AS code
 FROM (SELECT DISTINCT next_route AS route FROM transitions)"""

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BUCKET_HEX_DIGITS = 3  # 16**3 = 4,096 histogram buckets
 
 
-def test_size(n: int, test_share: float = 0.2) -> int:
+def holdout_size(n: int, test_share: float = 0.2) -> int:
     """``ceil(test_share * n)`` in exact arithmetic."""
     share = Fraction(str(test_share))
     return -((-n * share.numerator) // share.denominator)
@@ -43,7 +44,7 @@ def holdout_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int =
     hashed = df.withColumns({"_h": h, "_b": bucket})
     counts = sorted((r["_b"], r["count"]) for r in hashed.groupBy("_b").count().collect())
     n = sum(c for _, c in counts)
-    t = test_size(n, test_share)
+    t = holdout_size(n, test_share)
     if t == 0:
         return df.withColumn("is_test", F.lit(False))
     before = 0
@@ -88,13 +89,13 @@ def standardize(df: DataFrame, stats: dict[str, tuple[float, float]], suffix: st
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for reuse by several actions.
+    """Compute ``df`` once and keep it, in memory and on local disk, for several actions.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir``) the rows
-    are written there, which cuts the lineage and survives lost executors;
-    otherwise they are persisted in memory and on local disk.
+    Used for per-customer tables that feed several jobs (split counts,
+    scaling statistics, fits, scoring). Their lineage is a scan and one
+    aggregation, so blocks lost with an executor are recomputed cheaply by
+    Spark; nothing here iterates on its own output, so no lineage grows.
     """
-    spark: SparkSession = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

@@ -53,11 +53,14 @@ def kmeans_clusters(
     max_iter: int = 300,
     partitions: int = 16,
     max_refine: int = 100,
+    tol: float = 1e-4,
 ) -> DataFrame:
     """(key, cluster): Euclidean k-means with at most ``k`` clusters.
 
     ``partitions`` fixes the layout the fit sees; the same input, seed and
     ``partitions`` give the same clusters however ``points`` is partitioned.
+    Spark's fit stops when no centre moves more than ``tol``; the Lloyd steps
+    that follow then settle the last assignments exactly.
     """
     laid_out = (
         points.select(key, *cols)
@@ -67,7 +70,7 @@ def kmeans_clusters(
     features = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(laid_out).persist()
     try:
         model = KMeans(
-            k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_cluster"
+            k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="_cluster"
         ).fit(features)
         centres = [(i, list(map(float, c))) for i, c in enumerate(model.clusterCenters())]
         base = features.drop("_features")

@@ -69,14 +69,16 @@ def repurchase_forecast(
     label: str,
     test_share: float = 0.2,
     seed: int = 42,
-    C: float = 1.0,
+    C: float = 100.0,
     max_iter: int = 100,
 ) -> DataFrame:
     """Held-out customers with the probability of buying and a 0/1 prediction.
 
     Features are standardised with training means and population
-    deviations. The model is an L2 logistic regression (``C`` on the summed
-    loss). A one-class training set predicts that class for everyone.
+    deviations. The model is an L2 logistic regression with weight ``C`` on
+    the summed loss; the default keeps the penalty light, enough to keep the
+    fit finite on separable data without pulling boundary customers across
+    the 0.5 cut. A one-class training set predicts that class for everyone.
     Prediction is 1 when the probability exceeds 0.5.
     """
     data = examples.select("customer_id", *FEATURES, F.col(label).cast("int").alias("label"))

@@ -4,9 +4,9 @@ Each estimate is a mergeable sketch built map-side, so the shuffle carries
 one small sketch per route and partition instead of the rows:
 
 * distinct customers per route: HyperLogLog++ (``approx_count_distinct``);
-* purchases per route among the most popular: a count-min sketch over all
-  rows bounds every route's count from above, and exact counts are then taken
-  only for the few candidate routes the sketch cannot rule out;
+* purchases per route among the most popular: a sample sized from a pilot
+  ranks the routes, and only the routes near or above the cut are counted
+  exactly;
 * gap quantiles per route: Greenwald-Khanna summaries (``percentile_approx``).
 """
 
@@ -45,29 +45,42 @@ def approx_top_routes(
     clean: DataFrame,
     k: int = 50,
     rows_hint: int | None = None,
-    sample_rows: int = 5_000_000,
-    candidates_per_slot: int = 4,
+    target_hits: int = 40_000,
+    pilot_rows: int = 200_000,
+    margin: float = 0.03,
     seed: int = 42,
 ) -> DataFrame:
-    """(route, purchases_estimate) for about the ``k`` most purchased routes.
+    """(route, purchases_estimate) for the ``k`` most purchased routes.
 
-    A Bernoulli sample of about ``sample_rows`` rows ranks the routes; the
-    ``candidates_per_slot * k`` best-ranked candidates are then counted
-    exactly in one filtered pass, and the top ``k`` of those are returned with
-    their counts. Only the sample's route counts and the bounded candidate
-    set are shuffled; when the input has fewer rows than ``sample_rows`` the
-    ranking is exact.
+    A pilot sample of about ``pilot_rows`` rows estimates the count of the
+    ``k``-th route. The main sample is then drawn so that route expects about
+    ``target_hits`` sampled rows (a relative standard error near 0.5 %);
+    every route whose sampled count is within ``margin`` of the ``k``-th
+    sampled count becomes a candidate, and only the candidates are counted
+    exactly, in one filtered pass. The shuffle therefore carries sampled
+    counts and a bounded candidate set instead of every distinct route.
+    When the data is too small for sampling to help, counting is exact.
     """
-    fraction = 1.0 if not rows_hint else min(1.0, sample_rows / rows_hint)
-    sampled = clean if fraction >= 1.0 else clean.sample(fraction=fraction, seed=seed)
-    ranked = (
-        sampled.groupBy("route").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("route"))
-        .limit(candidates_per_slot * k)
-        .collect()
-    )
-    names = [r["route"] for r in ranked]
+    fraction = 1.0
+    if rows_hint and rows_hint > pilot_rows:
+        pilot_fraction = pilot_rows / rows_hint
+        pilot = _ranked(clean.sample(fraction=pilot_fraction, seed=seed), k)
+        if len(pilot) == k and pilot[-1]["n"] > 0:
+            fraction = min(1.0, target_hits / (pilot[-1]["n"] / pilot_fraction))
+    if fraction >= 1.0:
+        counted = clean.groupBy("route").agg(F.count(F.lit(1)).cast("double").alias("purchases_estimate"))
+        return counted.orderBy(F.desc("purchases_estimate"), F.asc("route")).limit(k)
+    sampled = _ranked(clean.sample(fraction=fraction, seed=seed + 1), None)
+    if len(sampled) > k:
+        floor = (1.0 - margin) * sampled[k - 1]["n"]
+        sampled = [r for r in sampled if r["n"] >= floor]
+    names = [r["route"] for r in sampled]
     exact = clean.where(F.col("route").isin(names)).groupBy("route").agg(
         F.count(F.lit(1)).cast("double").alias("purchases_estimate")
     )
     return exact.orderBy(F.desc("purchases_estimate"), F.asc("route")).limit(k)
+
+
+def _ranked(df: DataFrame, limit: int | None) -> list:
+    counts = df.groupBy("route").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("route"))
+    return (counts.limit(limit) if limit else counts).collect()

@@ -43,29 +43,33 @@ def parse_day_first_date(c: Column | str) -> Column:
     return F.when(c.rlike(_DATE_PATTERN), F.try_to_date(c, "d/M/yyyy"))
 
 
-def parse_time_parts(c: Column | str) -> tuple[Column, Column, Column, Column]:
-    """Hour, minute and second of ``H:m:s`` text, and whether they form a valid time."""
+def parse_time_parts(c: Column | str) -> Column:
+    """``[hour, minute, second]`` of ``H:m:s`` text as integers, or ``NULL`` if malformed."""
     c = _col(c)
-    parts = F.split(c, ":")
-    h = F.when(c.rlike(_TIME_PATTERN), parts.getItem(0).cast("int"))
-    m = F.when(c.rlike(_TIME_PATTERN), parts.getItem(1).cast("int"))
-    s = F.when(c.rlike(_TIME_PATTERN), parts.getItem(2).cast("int"))
-    valid = h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
-    return h, m, s, valid
+    return F.when(c.rlike(_TIME_PATTERN), F.transform(F.split(c, ":"), lambda x: x.cast("int")))
+
+
+def timestamp_at(date: Column | str, parts: Column | str) -> Column:
+    """A date at ``[hour, minute, second]``, as ``TIMESTAMP_NTZ``; ``NULL`` if either is missing or out of range."""
+    d = _col(date)
+    t = _col(parts)
+    h, m, s = t.getItem(0), t.getItem(1), t.getItem(2)
+    valid = d.isNotNull() & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
+    return F.when(
+        F.coalesce(valid, F.lit(False)),
+        F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h, m, s),
+    )
 
 
 def parse_purchase_datetime(date: Column | str, time_text: Column | str) -> Column:
     """A parsed date at a 24-hour ``H:m:s`` time of day, as ``TIMESTAMP_NTZ``.
 
     ``NULL`` when the date is null or the time is absent, malformed or out of
-    range (``25:10:00``, ``8h30``).
+    range (``25:10:00``, ``8h30``). For whole tables prefer computing the date
+    and :func:`parse_time_parts` in one projection and :func:`timestamp_at`
+    in the next, so each is evaluated once per row.
     """
-    d = _col(date)
-    h, m, s, valid = parse_time_parts(time_text)
-    return F.when(
-        d.isNotNull() & F.coalesce(valid, F.lit(False)),
-        F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h, m, s),
-    )
+    return timestamp_at(date, parse_time_parts(time_text))
 
 
 def parse_amount(c: Column | str) -> Column:

@@ -22,6 +22,15 @@ def holdout_size(n: int, test_share: float = 0.2) -> int:
     return -((-n * share.numerator) // share.denominator)
 
 
+def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Partitions for an iterative fit over ``rows`` rows, about ``rows_per_partition`` each.
+
+    Every optimiser pass schedules one task per partition; small inputs get
+    one partition, large ones scale out in proportion.
+    """
+    return max(1, -(-rows // rows_per_partition))
+
+
 def split_hash(key: str, seed: int = 42) -> Column:
     """Hex MD5 of ``'<seed>:<key>'``: the order in which customers are held out."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))

@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.operators.features import partitions_for
+
 # Segment names, in the order they are handed out by profile.
 VIP = "Clientes VIPs"
 AT_RISK = "Clientes em Risco"
@@ -51,19 +53,24 @@ def kmeans_clusters(
     k: int = 4,
     seed: int = 42,
     max_iter: int = 300,
-    partitions: int = 16,
+    partitions: int | None = None,
     max_refine: int = 100,
     tol: float = 1e-4,
 ) -> DataFrame:
     """(key, cluster): Euclidean k-means with at most ``k`` clusters.
 
-    ``partitions`` fixes the layout the fit sees; the same input, seed and
-    ``partitions`` give the same clusters however ``points`` is partitioned.
+    ``partitions`` fixes the layout the fit sees (by default one partition
+    per million points, a function of the input's size only); the same
+    input, seed and ``partitions`` give the same clusters however ``points``
+    is partitioned.
     Spark's fit stops when no centre moves more than ``tol``; the Lloyd steps
     that follow then settle the last assignments exactly.
     """
+    points = points.select(key, *cols)
+    if partitions is None:
+        partitions = partitions_for(points.count())
     laid_out = (
-        points.select(key, *cols)
+        points
         .repartition(partitions, key)
         .sortWithinPartitions(key)
     )

@@ -1,7 +1,7 @@
 """Repurchase within 7 or 30 days of a cutoff, from RFM on history alone.
 
-Examples are built in one grouping over rows before the end of the longest
-outcome period, so later purchases are never even read into the aggregate.
+Examples are built in one grouping whose measures are all conditional on the
+row's time, so purchases after the longest outcome period change nothing.
 The split, the scaling statistics and the model see training customers only.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import floor_days_between
-from tripwise.operators.features import fit_standardizer, holdout_split, materialize, standardize
+from tripwise.operators.features import fit_standardizer, holdout_split, materialize, partitions_for, standardize
 from tripwise.operators.metrics import binary_metrics
 from tripwise.operators.rfm import as_of_timestamp
 from tripwise.plans import tables
@@ -36,11 +36,11 @@ def repurchase_examples(typed: DataFrame, cutoff: str = CUTOFF, horizons: tuple[
     """
     start = dt.datetime.fromisoformat(cutoff)
     cut = as_of_timestamp(start)
-    end = start + dt.timedelta(days=max(horizons))
     ts = F.col("purchase_datetime")
-    rows = typed.where(
-        F.col("fk_contact").isNotNull() & ts.isNotNull() & (ts < as_of_timestamp(end))
-    )
+    # Rows without a time, or after the longest period, match none of the
+    # conditions below; no row filter on the time is needed, and none is
+    # pushed under the typing projection to parse the time twice.
+    rows = typed.where(F.col("fk_contact").isNotNull())
     history = ts < cut
     aggs = [
         F.max(F.when(history, ts)).alias("_latest"),
@@ -95,15 +95,24 @@ def repurchase_forecast(
         probability = F.lit(constant)
         scored = test.withColumn("probability", probability)
     else:
-        model = LogisticRegression(
-            featuresCol="features",
-            labelCol="label_d",
-            family="binomial",
-            regParam=1.0 / (C * n),
-            elasticNetParam=0.0,
-            standardization=False,
-            maxIter=max_iter,
-        ).fit(assemble.transform(standardize(train, stats)).withColumn("label_d", F.col("label").cast("double")))
+        prepared = (
+            assemble.transform(standardize(train, stats))
+            .withColumn("label_d", F.col("label").cast("double"))
+            .coalesce(partitions_for(n))
+            .persist()
+        )
+        try:
+            model = LogisticRegression(
+                featuresCol="features",
+                labelCol="label_d",
+                family="binomial",
+                regParam=1.0 / (C * n),
+                elasticNetParam=0.0,
+                standardization=False,
+                maxIter=max_iter,
+            ).fit(prepared)
+        finally:
+            prepared.unpersist()
         scored = model.transform(assemble.transform(standardize(test, stats))).withColumn(
             "probability", vector_to_array("probability").getItem(1)
         )

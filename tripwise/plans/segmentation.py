@@ -39,7 +39,7 @@ def rfm_zscores(rfm_df: DataFrame) -> DataFrame:
 
 
 def segment_customers(
-    rfm_df: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 300, partitions: int = 16
+    rfm_df: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 300, partitions: int | None = None
 ) -> DataFrame:
     """RFM rows with a named segment; customers without a recency get a null segment."""
     kept = materialize(rfm_df)

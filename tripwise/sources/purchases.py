@@ -1,8 +1,8 @@
 """Landed purchase rows: reading, typing, cleaning and the reject side output.
 
-``typed_purchases`` is one narrow projection over the scan, so Catalyst fuses
-it with the Parquet reader and prunes the columns a later step does not use.
-No step here shuffles.
+``typed_purchases`` is a pair of narrow projections over the scan, so Catalyst
+fuses them with the Parquet reader and prunes the columns a later step does
+not use. No step here shuffles.
 """
 
 from __future__ import annotations
@@ -12,13 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.functions import (
-    parse_amount,
-    parse_count,
-    parse_day_first_date,
-    parse_purchase_datetime,
-    route_key,
-)
+from tripwise.functions import parse_amount, parse_count, parse_day_first_date, route_key
+from tripwise.functions.columns import parse_time_parts, timestamp_at
 
 # Columns every purchase source must carry, as landed text.
 RAW_PURCHASE_COLUMNS = (
@@ -89,37 +84,38 @@ def read_ticket_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df
 
 
-def typed_columns(raw: DataFrame) -> dict[str, Column]:
-    """Typed expressions over raw purchase text (no row is dropped)."""
-    date = parse_day_first_date(F.col("date_purchase"))
-    return {
-        "purchase_date": date,
-        "purchase_datetime": parse_purchase_datetime(date, F.col("time_purchase")),
-        "route": route_key("place_origin_departure", "place_destination_departure"),
-        "gmv_success": parse_amount("gmv_success"),
-        "tickets": parse_count("total_tickets_quantity_success"),
-    }
-
-
 def typed_purchases(raw: DataFrame) -> DataFrame:
     """One typed row per landed row, repeated rows included.
 
     Dates are day-first with a four-digit year, times 24-hour ``H:m:s``,
     amounts plain decimals with at most two places, ticket counts digits only,
     and the route is ``origin - destination`` exactly as written.
+
+    Two projections: the first parses the date and splits the time once, the
+    second combines them, so no parse is repeated within a row.
     """
-    cols = typed_columns(raw)
-    return raw.select(
+    parsed = raw.select(
         F.col("purchase_id").cast("bigint").alias("purchase_id"),
         F.col("localizer_id"),
         F.col("fk_contact"),
-        cols["purchase_date"].alias("purchase_date"),
-        cols["purchase_datetime"].alias("purchase_datetime"),
-        cols["route"].alias("route"),
-        cols["gmv_success"].alias("gmv_success"),
-        cols["tickets"].alias("tickets"),
+        parse_day_first_date(F.col("date_purchase")).alias("purchase_date"),
+        parse_time_parts(F.col("time_purchase")).alias("_time"),
+        route_key("place_origin_departure", "place_destination_departure").alias("route"),
+        parse_amount("gmv_success").alias("gmv_success"),
+        parse_count("total_tickets_quantity_success").alias("tickets"),
         F.col("exported_at"),
     )
+    return parsed.select(
+        "purchase_id",
+        "localizer_id",
+        "fk_contact",
+        "purchase_date",
+        timestamp_at(F.col("purchase_date"), F.col("_time")).alias("purchase_datetime"),
+        "route",
+        "gmv_success",
+        "tickets",
+        "exported_at",
+    )
 
 
 def is_clean() -> Column:
@@ -141,36 +137,28 @@ def clean_purchases(typed: DataFrame) -> DataFrame:
     return typed.where(is_clean()).select(*CLEAN_COLUMNS)
 
 
-def reject_reason() -> Column:
-    """The first reason a typed row fails cleaning, or ``NULL`` for a clean row."""
-    return (
-        F.when(F.col("fk_contact").isNull(), F.lit("missing_contact"))
-        .when(F.col("purchase_date").isNull(), F.lit("bad_date"))
-        .when(F.col("route").isNull(), F.lit("missing_place"))
-        .when(F.col("gmv_success").isNull(), F.lit("bad_amount"))
-    )
-
-
 def purchase_rejects(raw: DataFrame) -> DataFrame:
     """Every landed row that cleaning drops, with the first reason that applies.
 
     Computed from the same scan as the typed rows; the raw date and amount
     text are copied unchanged for inspection.
     """
-    cols = typed_columns(raw)
+    checked = raw.select(
+        F.col("purchase_id").cast("bigint").alias("purchase_id"),
+        "fk_contact",
+        "date_purchase",
+        "gmv_success",
+        parse_day_first_date(F.col("date_purchase")).alias("purchase_date"),
+        route_key("place_origin_departure", "place_destination_departure").alias("route"),
+        parse_amount("gmv_success").alias("_amount"),
+    )
     reason = (
         F.when(F.col("fk_contact").isNull(), F.lit("missing_contact"))
-        .when(cols["purchase_date"].isNull(), F.lit("bad_date"))
-        .when(cols["route"].isNull(), F.lit("missing_place"))
-        .when(cols["gmv_success"].isNull(), F.lit("bad_amount"))
+        .when(F.col("purchase_date").isNull(), F.lit("bad_date"))
+        .when(F.col("route").isNull(), F.lit("missing_place"))
+        .when(F.col("_amount").isNull(), F.lit("bad_amount"))
     )
     return (
-        raw.select(
-            F.col("purchase_id").cast("bigint").alias("purchase_id"),
-            "fk_contact",
-            "date_purchase",
-            "gmv_success",
-            reason.alias("reason"),
-        )
+        checked.select("purchase_id", "fk_contact", "date_purchase", "gmv_success", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -46,3 +46,16 @@ def test_failed_table_write_raises_and_keeps_the_old_table(spark):
     with pytest.raises(TableWriteError):
         replace_table(boom, "tripwise_test_keep")
     assert spark.table("tripwise_test_keep").count() == 3
+
+
+def test_purchase_csv_round_trip_reads_tokens_as_null(spark, scratch_dir):
+    from tripwise.sources.purchases import RAW_PURCHASE_COLUMNS, read_purchase_csv
+
+    from fixtures import dirty_purchases
+
+    raw = dirty_purchases(spark).select(*RAW_PURCHASE_COLUMNS)
+    path = os.path.join(scratch_dir, "landed")
+    with_tokens = raw.withColumn("place_origin_departure", F.coalesce("place_origin_departure", F.lit("NA")))
+    with_tokens.write.options(sep=";", header="true", nullValue="").csv(path)
+    back = read_purchase_csv(spark, path).select(*RAW_PURCHASE_COLUMNS)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, raw.collect()), key=str)

@@ -11,6 +11,7 @@ from conftest import tables_dir
 from tripwise.plans import curated as C
 from tripwise.plans import next_trip as N
 from tripwise.plans import repurchase as P
+from tripwise.plans import segmentation as S
 from tripwise.plans import tables as T
 
 JOBS = [
@@ -30,6 +31,8 @@ JOBS = [
     ("purchase_corrections_upsert", C.purchase_corrections_upsert, C.PURCHASE_CORRECTIONS_UPSERT_SQL),
     ("repurchase_examples", P.repurchase_examples_job, P.REPURCHASE_EXAMPLES_SQL),
     ("next_route_baseline_report", N.next_route_baseline_report, N.NEXT_ROUTE_BASELINE_REPORT_SQL),
+    ("rfm_zscores", S.rfm_zscores_job, S.RFM_ZSCORES_SQL),
+    ("transition_holdout_split", N.transition_holdout_split, N.TRANSITION_HOLDOUT_SPLIT_SQL),
 ]
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 DEFAULT_TOP = 50
 
 
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a total order: a top-``n`` report, not a sample."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def route_counts(clean: DataFrame) -> DataFrame:
     """Clean purchases per directional route, repeated rows counting each time."""
     return clean.groupBy("route").agg(F.count(F.lit(1)).cast("bigint").alias("purchases"))

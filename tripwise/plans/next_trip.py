@@ -164,3 +164,13 @@ UNION ALL SELECT 'accuracy', NULL, NULL, CAST((SELECT sum(tp) FROM f) AS DOUBLE)
 UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT n FROM tot) FROM f
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
                  sum(f1 * support) / sum(support), (SELECT n FROM tot) FROM f"""
+
+
+# Reference SQL (DuckDB dialect) for the split: the held-out customers are the
+# ceil(n / 5) smallest in (md5('42:' || key), key) order.
+TRANSITION_HOLDOUT_SPLIT_SQL = f"""WITH {tables.TYPED_PURCHASES_CTE},
+ranked AS (
+  SELECT fk_contact, row_number() OVER (ORDER BY md5('42:' || fk_contact), fk_contact) AS pos,
+         count(*) OVER () AS n
+  FROM transitions)
+SELECT fk_contact, pos <= (2 * n + 9) // 10 AS is_test FROM ranked"""

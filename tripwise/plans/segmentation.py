@@ -114,3 +114,23 @@ def customer_rfm_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_rfm_table_write(spark: SparkSession, tables_dir: str, table: str = RFM_TABLE) -> DataFrame:
     """Replace the catalog table ``table`` with RFM and return it as read back."""
     return replace_table(tables.customer_rfm(spark, tables_dir), table)
+
+
+# Reference SQL (DuckDB dialect) for the standardised RFM.
+RFM_ZSCORES_SQL = f"""WITH {tables.TYPED_PURCHASES_CTE},
+rfm AS (
+  SELECT fk_contact AS customer_id,
+    CAST(floor(date_diff('microsecond', max(purchase_datetime), TIMESTAMP '2025-09-10 00:00:00') / 86400000000.0)
+         AS BIGINT) AS recency,
+    CAST(count(*) AS BIGINT) AS frequency,
+    CAST(coalesce(sum(gmv_success), 0) AS DOUBLE) AS monetary
+  FROM typed WHERE fk_contact IS NOT NULL GROUP BY fk_contact),
+known AS (SELECT * FROM rfm WHERE recency IS NOT NULL),
+stats AS (
+  SELECT avg(recency) AS mr, stddev_pop(recency) AS sr, avg(frequency) AS mf, stddev_pop(frequency) AS sf,
+         avg(monetary) AS mm, stddev_pop(monetary) AS sm FROM known)
+SELECT customer_id,
+  CASE WHEN sr = 0 THEN 0.0 ELSE (recency - mr) / sr END AS recency_z,
+  CASE WHEN sf = 0 THEN 0.0 ELSE (frequency - mf) / sf END AS frequency_z,
+  CASE WHEN sm = 0 THEN 0.0 ELSE (monetary - mm) / sm END AS monetary_z
+FROM known, stats"""

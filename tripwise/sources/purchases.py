@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.functions import parse_amount, parse_count, parse_day_first_date, route_key
+from tripwise.functions import null_if_token, parse_amount, parse_count, parse_day_first_date, route_key
 from tripwise.functions.columns import parse_time_parts, timestamp_at
 
 # Columns every purchase source must carry, as landed text.
@@ -84,6 +84,39 @@ def read_ticket_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df
 
 
+def read_purchase_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Landed purchase rows from delimited text files with a header.
+
+    Every column is read as text by header name (never by position), the
+    missing-value tokens and empty fields become ``NULL``, and the required
+    columns are checked. ``purchase_id`` and ``exported_at`` are optional in
+    such files and come back null when absent.
+    """
+    require_inputs(spark, [path])
+    text = (
+        spark.read.option("header", "true")
+        .option("sep", sep)
+        .option("inferSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    missing = [c for c in RAW_PURCHASE_COLUMNS if c not in text.columns and c not in ("purchase_id", "exported_at")]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing}")
+    cols = []
+    for c in RAW_PURCHASE_COLUMNS:
+        if c == "purchase_id":
+            value = F.col(c).try_cast("bigint") if c in text.columns else F.lit(None).cast("bigint")
+        elif c == "exported_at":
+            value = F.col(c).try_cast("timestamp_ntz") if c in text.columns else F.lit(None).cast("timestamp_ntz")
+        else:
+            value = null_if_token(F.col(c))
+        cols.append(value.alias(c))
+    return text.select(*cols)
+
+
 def typed_purchases(raw: DataFrame) -> DataFrame:
     """One typed row per landed row, repeated rows included.
 

@@ -65,6 +65,14 @@ class TableWriteError(RuntimeError):
     """Writing a catalog table failed; the previous table, if any, is untouched."""
 
 
+def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace ``table`` in a JDBC database with ``df``; errors propagate to the caller.
+
+    The database's driver jar must be on the cluster's class path.
+    """
+    df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
+
+
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Replace catalog table ``name`` with ``df`` and return the table as read back.
 

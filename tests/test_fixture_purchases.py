@@ -83,3 +83,19 @@ def test_purchases_after_the_outcome_period_never_change_examples(spark):
     full = sorted(map(tuple, repurchase_examples(typed, "2024-01-01").collect()))
     early = typed.where("purchase_datetime < timestamp_ntz'2024-01-31 00:00:00' or purchase_datetime is null")
     assert sorted(map(tuple, repurchase_examples(early, "2024-01-01").collect())) == full
+
+
+def test_successors_across_id_blocks_equal_a_plain_window(spark):
+    # Made-up purchases of one heavy customer spread over few days and many id blocks.
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [(pid * 37 % 1000 + 1, "hot", f"2024-01-0{1 + pid % 3}", f"r{pid % 4}") for pid in range(300)]
+    rows += [(5000 + i, "cold", "2024-01-02", "r1") for i in range(3)]
+    df = spark.createDataFrame(rows, "purchase_id bigint, fk_contact string, d string, route string").select(
+        "purchase_id", "fk_contact", F.to_date("d").alias("purchase_date"), "route"
+    )
+    w = Window.partitionBy("fk_contact").orderBy("purchase_date", "purchase_id")
+    expected = df.select("purchase_id", F.lead("route").over(w), F.lead("purchase_date").over(w)).collect()
+    got = R.next_in_sequence(df, block_bits=4).select("purchase_id", "next_route", "next_purchase_date").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)

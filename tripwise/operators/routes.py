@@ -7,10 +7,10 @@ all rows (an agency account):
   map-side before the shuffle;
 * "last two rows per customer" is ``row_number() <= 2``, which Spark plans as
   a partial ``WindowGroupLimit`` ahead of the exchange;
-* "next row of the same customer" runs a window per (customer, day) and joins
-  day boundaries from a per-(customer, day) table, so no task receives all of
-  one customer's rows. The hot customer's day table is bounded by the
-  calendar, not by its number of purchases.
+* "next row of the same customer" runs a window per (customer, day, id
+  block) and links blocks through a table with one row per block, so no
+  window group holds more than a bounded range of purchase ids, however many
+  rows one customer has.
 """
 
 from __future__ import annotations
@@ -66,38 +66,47 @@ def next_in_sequence(
     day: str = "purchase_date",
     tiebreak: str = "purchase_id",
     value: str = "route",
+    block_bits: int = 20,
 ) -> DataFrame:
     """Add ``next_<value>`` and ``next_<day>``: the same customer's following row.
 
     Rows are ordered by ``(day, tiebreak)``; identical repeated rows sit side
     by side and follow each other. Both columns are null on a customer's last
-    row. Within a day the successor comes from a window partitioned by
-    (customer, day); across days from the first row of the customer's next
-    purchase day.
+    row.
+
+    The order is cut into segments of (customer, day, block), where the block
+    is ``tiebreak >> block_bits``, which follows the order inside a day. A
+    window partitioned by segment gives each row's successor inside its
+    segment; a second window over one row per segment (its first row),
+    partitioned by customer, links each segment to the next. So a window
+    group holds at most ``2 ** block_bits`` ids, however many rows one
+    customer has, and the per-customer table holds one row per segment.
     """
-    in_day = Window.partitionBy(key, day).orderBy(tiebreak)
-    stepped = df.withColumns(
+    block = F.shiftright(F.col(tiebreak).cast("bigint"), block_bits)
+    seg = [key, day, "_block"]
+    in_segment = Window.partitionBy(*seg).orderBy(tiebreak)
+    stepped = df.withColumn("_block", block).withColumns(
         {
-            "_next_same_day": F.lead(F.col(value)).over(in_day),
-            "_last_of_day": F.lead(F.lit(True), 1, False).over(in_day) == F.lit(False),
+            "_next_in_segment": F.lead(F.col(value)).over(in_segment),
+            "_last_of_segment": F.lead(F.lit(True), 1, False).over(in_segment) == F.lit(False),
         }
     )
-    days = (
-        stepped.groupBy(key, day)
+    firsts = (
+        df.withColumn("_block", block)
+        .groupBy(*seg)
         .agg(F.min_by(F.col(value), F.col(tiebreak)).alias("_first_value"))
     )
-    by_day = Window.partitionBy(key).orderBy(day)
-    day_links = days.select(
-        key,
-        day,
-        F.lead(F.col(day)).over(by_day).alias("_next_day"),
-        F.lead(F.col("_first_value")).over(by_day).alias("_next_day_value"),
+    by_segment = Window.partitionBy(key).orderBy(day, "_block")
+    links = firsts.select(
+        *seg,
+        F.lead(F.col(day)).over(by_segment).alias("_next_day"),
+        F.lead(F.col("_first_value")).over(by_segment).alias("_next_segment_value"),
     )
-    joined = stepped.join(day_links, [key, day], "left")
-    last = F.col("_last_of_day")
+    joined = stepped.join(links, seg, "left")
+    last = F.col("_last_of_segment")
     return joined.select(
         *df.columns,
-        F.when(last, F.col("_next_day_value")).otherwise(F.col("_next_same_day")).alias(f"next_{value}"),
+        F.when(last, F.col("_next_segment_value")).otherwise(F.col("_next_in_segment")).alias(f"next_{value}"),
         F.when(last, F.col("_next_day")).otherwise(F.col(day)).alias(f"next_{day}"),
     )
 

@@ -12,8 +12,6 @@ one small sketch per route and partition instead of the rows:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

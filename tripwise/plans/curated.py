@@ -171,16 +171,14 @@ def curated_view(state: DataFrame) -> DataFrame:
     """Purchases as amended: cancelled ones removed, updated ones with new amount and tickets."""
     d = F.col("decision")
     update = d.getField("action") == "update"
-    return state.where(d.isNull() | (d.getField("action") != "cancel")).select(
-        "purchase_id",
-        "localizer_id",
-        "fk_contact",
-        "purchase_date",
-        "route",
-        F.when(update, parse_amount(d.getField("gmv_text"))).otherwise(F.col("loaded_gmv")).alias("gmv_success"),
-        F.coalesce(F.when(update, parse_count(d.getField("tickets_text"))), F.col("loaded_tickets")).alias("tickets"),
-        d.getField("correction_id").alias("last_correction_id"),
+    amended = state.where(d.isNull() | (d.getField("action") != "cancel")).withColumns(
+        {
+            "gmv_success": F.when(update, parse_amount(d.getField("gmv_text"))).otherwise(F.col("loaded_gmv")),
+            "tickets": F.coalesce(F.when(update, parse_count(d.getField("tickets_text"))), F.col("loaded_tickets")),
+            "last_correction_id": d.getField("correction_id"),
+        }
     )
+    return amended.select(*CURATED_COLUMNS)
 
 
 class AmendedPurchaseTable:

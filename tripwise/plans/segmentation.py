@@ -28,7 +28,6 @@ RFM_SCHEMA = StructType(
         StructField("monetary", DoubleType()),
     ]
 )
-SEGMENT_SCHEMA = StructType([*RFM_SCHEMA.fields, StructField("segment", StringType())])
 
 
 def rfm_zscores(rfm_df: DataFrame) -> DataFrame:

@@ -18,15 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions import (
-    NULL_TOKENS,
-    null_if_token,
-    parse_amount,
-    parse_count,
-    parse_day_first_date,
-    parse_purchase_datetime,
-    route_key,
-)
+from tripwise.functions import NULL_TOKENS, null_if_token, parse_amount, parse_count, parse_day_first_date, route_key
+from tripwise.functions.columns import parse_time_parts, timestamp_at
 
 EXPORT_COLUMNS = (
     "file_name",
@@ -72,7 +65,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     base = lines.select("file_name", "line_no", "line", text.alias("text"))
     headers = base.where(F.col("line_no") == 1).select(
-        "file_name", F.regexp_replace(F.col("text"), "^﻿", "").alias("header")
+        "file_name", F.regexp_replace(F.col("text"), "^\ufeff", "").alias("header")
     )
     headers = headers.select(
         "file_name",
@@ -119,21 +112,22 @@ def ingest_export_lines(lines: DataFrame) -> DataFrame:
     """Typed purchase rows from the parseable data lines of export files."""
     ok = classify_lines(lines).where(F.col("kind") == "ingested")
     raw = ok.select("file_name", "line_no", *[_field(c).alias(c) for c in _SOURCE_FIELDS])
-    date = parse_day_first_date(F.col("date_purchase"))
-    return raw.select(
+    parsed = raw.select(
         "file_name",
         "line_no",
         "localizer_id",
         "fk_contact",
-        date.alias("purchase_date"),
-        parse_purchase_datetime(date, F.col("time_purchase")).alias("purchase_datetime"),
+        parse_day_first_date(F.col("date_purchase")).alias("purchase_date"),
+        parse_time_parts(F.col("time_purchase")).alias("_time"),
         route_key("place_origin_departure", "place_destination_departure").alias("route"),
         parse_amount("gmv_success").alias("gmv_success"),
         parse_count("total_tickets_quantity_success").alias("tickets"),
     )
+    typed = parsed.withColumn("purchase_datetime", timestamp_at(F.col("purchase_date"), F.col("_time")))
+    return typed.select(*EXPORT_COLUMNS)
 
 
 def quarantine_export_lines(lines: DataFrame) -> DataFrame:
     """Data lines that cannot be parsed, unchanged, with 'unclosed_quote' or 'field_count'."""
     bad = classify_lines(lines).where(F.col("kind").isin("unclosed_quote", "field_count"))
-    return bad.select("file_name", "line_no", "line", F.col("kind").alias("reason"))
+    return bad.withColumnRenamed("kind", "reason").select(*QUARANTINE_COLUMNS)

@@ -23,7 +23,7 @@ def brute_force(lines: list[tuple[str, int, str]]):
     kinds, fields = {}, {}
     for f, rows in files.items():
         rows.sort()
-        header = rows[0][1].removesuffix("\r").removeprefix("﻿")
+        header = rows[0][1].removesuffix("\r").removeprefix("\ufeff")
         sep = ";" if ";" in header else ","
         names = header.split(";") if sep == ";" else next(csv.reader([header]))
         for n, line in rows:
@@ -72,7 +72,7 @@ def test_handmade_lines(spark):
     # Made-up export lines covering a byte-order mark, CRLF endings, quoting,
     # reordered and extra columns, null tokens and broken lines.
     lines = [
-        ("a.csv", 1, "﻿fk_contact;localizer_id;gmv_success;date_purchase;time_purchase;place_origin_departure;"
+        ("a.csv", 1, "\ufefffk_contact;localizer_id;gmv_success;date_purchase;time_purchase;place_origin_departure;"
                      "place_destination_departure;total_tickets_quantity_success;channel\r"),
         ("a.csv", 2, "c1;L1;12.50;1/2/2024;8:05:00;A;B;2;web\r"),
         ("a.csv", 3, "   \r"),

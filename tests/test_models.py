@@ -167,3 +167,24 @@ def test_repurchase_one_class_training_predicts_that_class(spark):
     out = repurchase_forecast(ex, "label_7d").collect()
     assert len(out) == 4 and all(r["prediction"] == 0 and r["probability"] == 0.0 for r in out)
     assert binary_metrics(repurchase_forecast(ex, "label_7d")).collect()[0]["area_under_roc"] is None
+
+
+def test_segments_on_landed_data_satisfy_the_nearest_mean_law(spark):
+    from conftest import tables_dir
+    from tripwise.plans import tables as T
+    from tripwise.plans.segmentation import rfm_zscores
+
+    rfm_df = T.customer_rfm(spark, tables_dir("sf0.01"))
+    seg = segment_customers(rfm_df).join(rfm_zscores(rfm_df), "customer_id").collect()
+    names = {r["segment"] for r in seg}
+    assert len(names) <= 4
+    groups: dict[str, list] = {}
+    for r in seg:
+        groups.setdefault(r["segment"], []).append((r["recency_z"], r["frequency_z"], r["monetary_z"]))
+    means = {s: [sum(p[j] for p in pts) / len(pts) for j in range(3)] for s, pts in groups.items()}
+    for s, pts in groups.items():
+        for p in pts:
+            own = sum((p[j] - means[s][j]) ** 2 for j in range(3))
+            assert all(own <= sum((p[j] - m[j]) ** 2 for j in range(3)) + 1e-6 for m in means.values())
+    mean_money = {s: sum(r["monetary"] for r in seg if r["segment"] == s) / len(groups[s]) for s in groups}
+    assert max(mean_money, key=mean_money.get) == VIP

@@ -59,3 +59,22 @@ def test_purchase_csv_round_trip_reads_tokens_as_null(spark, scratch_dir):
     with_tokens.write.options(sep=";", header="true", nullValue="").csv(path)
     back = read_purchase_csv(spark, path).select(*RAW_PURCHASE_COLUMNS)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, raw.collect()), key=str)
+
+
+def test_jdbc_table_replace_round_trip(spark):
+    from tripwise.sources.sinks import replace_jdbc_table
+
+    url = "jdbc:derby:memory:tripwise_sink_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = _rows(spark)
+    replace_jdbc_table(df, url, "SEGMENTS", props)
+    replace_jdbc_table(df.where(F.col("frequency") > 1), url, "SEGMENTS", props)
+    back = spark.read.jdbc(url, "SEGMENTS", properties=props)
+    assert back.count() == 2
+
+
+def test_preview_is_a_total_order_top_n(spark):
+    from tripwise.operators.routes import preview
+
+    rows = [r["customer_id"] for r in preview(_rows(spark), ["customer_id"], 2).collect()]
+    assert rows == [" c1 ", "c2"]

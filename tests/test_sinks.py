@@ -78,3 +78,15 @@ def test_preview_is_a_total_order_top_n(spark):
 
     rows = [r["customer_id"] for r in preview(_rows(spark), ["customer_id"], 2).collect()]
     assert rows == [" c1 ", "c2"]
+
+
+def test_changelog_snapshot_keeps_the_current_table(spark, scratch_dir):
+    from tripwise.streaming.jobs import Changelog
+
+    log = Changelog(spark, os.path.join(scratch_dir, "log"), ["k"])
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    log.write(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    assert log.compact() == 1
+    log.write(spark.createDataFrame([("b", 3), ("c", 3)], "k string, v int"), 2)
+    assert sorted(map(tuple, log.current().collect())) == [("a", 2), ("b", 3), ("c", 3)]
+    assert sorted(map(tuple, log.current(1).collect())) == [("a", 2), ("b", 1)]

@@ -46,6 +46,7 @@ def approx_top_routes(
     target_hits: int = 40_000,
     pilot_rows: int = 200_000,
     margin: float = 0.03,
+    max_candidates: int = 10_000,
     seed: int = 42,
 ) -> DataFrame:
     """(route, purchases_estimate) for the ``k`` most purchased routes.
@@ -54,8 +55,9 @@ def approx_top_routes(
     ``k``-th route. The main sample is then drawn so that route expects about
     ``target_hits`` sampled rows (a relative standard error near 0.5 %);
     every route whose sampled count is within ``margin`` of the ``k``-th
-    sampled count becomes a candidate, and only the candidates are counted
-    exactly, in one filtered pass. The shuffle therefore carries sampled
+    sampled count becomes a candidate (at most ``max_candidates``, filtered on
+    the executors), and only the candidates are counted exactly, in one
+    filtered pass. The shuffle therefore carries sampled
     counts and a bounded candidate set instead of every distinct route.
     When the data is too small for sampling to help, counting is exact.
     """
@@ -68,10 +70,11 @@ def approx_top_routes(
     if fraction >= 1.0:
         counted = clean.groupBy("route").agg(F.count(F.lit(1)).cast("double").alias("purchases_estimate"))
         return counted.orderBy(F.desc("purchases_estimate"), F.asc("route")).limit(k)
-    sampled = _ranked(clean.sample(fraction=fraction, seed=seed + 1), None)
-    if len(sampled) > k:
-        floor = (1.0 - margin) * sampled[k - 1]["n"]
-        sampled = [r for r in sampled if r["n"] >= floor]
+    counts = clean.sample(fraction=fraction, seed=seed + 1).groupBy("route").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.orderBy(F.desc("n"), F.asc("route"))
+    cut = ranked.limit(k).collect()
+    floor = (1.0 - margin) * cut[-1]["n"] if len(cut) == k else 0
+    sampled = ranked.where(F.col("n") >= F.lit(floor)).limit(max_candidates).collect()
     names = [r["route"] for r in sampled]
     exact = clean.where(F.col("route").isin(names)).groupBy("route").agg(
         F.count(F.lit(1)).cast("double").alias("purchases_estimate")
@@ -79,6 +82,6 @@ def approx_top_routes(
     return exact.orderBy(F.desc("purchases_estimate"), F.asc("route")).limit(k)
 
 
-def _ranked(df: DataFrame, limit: int | None) -> list:
+def _ranked(df: DataFrame, limit: int) -> list:
     counts = df.groupBy("route").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("route"))
-    return (counts.limit(limit) if limit else counts).collect()
+    return counts.limit(limit).collect()

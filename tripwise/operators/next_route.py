@@ -46,9 +46,10 @@ class NextRouteModel:
     indicator.
     """
 
-    def __init__(self, C: float = 1.0, max_iter: int = 1000, encoding: str = "code"):
+    def __init__(self, C: float = 1.0, max_iter: int = 1000, encoding: str = "code", max_routes: int = 1000):
         if encoding not in ("code", "onehot"):
             raise ValueError("encoding must be 'code' or 'onehot'")
+        self.max_routes = max_routes
         self.C = C
         self.max_iter = max_iter
         self.encoding = encoding
@@ -57,17 +58,26 @@ class NextRouteModel:
         self.table: DataFrame | None = None
 
     def fit(self, train: DataFrame, route: str = "route", target: str = "next_route") -> "NextRouteModel":
+        """Fit on (route, next route) rows whose routes come from a bounded set, such as the top routes.
+
+        At most ``max_routes ** 2`` pair counts are fetched; a larger input
+        raises instead of pulling an unbounded table to the driver.
+        """
         spark = train.sparkSession
-        pairs = (
+        grouped = (
             train.where(F.col(route).isNotNull() & F.col(target).isNotNull())
             .groupBy(route, target)
             .agg(F.count(F.lit(1)).alias("weight"))
-            .collect()
         )
+        pairs = grouped.limit(self.max_routes**2 + 1).collect()
+        if len(pairs) > self.max_routes**2:
+            raise ValueError(f"more than {self.max_routes ** 2} (route, next route) pairs; restrict to top routes")
         self.routes = sorted({r[route] for r in pairs})
         self.labels = sorted({r[target] for r in pairs})
         if not pairs:
             raise ValueError("no training rows")
+        if max(len(self.routes), len(self.labels)) > self.max_routes:
+            raise ValueError(f"more than {self.max_routes} routes; restrict to top routes")
         n = sum(r["weight"] for r in pairs)
         code = {v: i for i, v in enumerate(self.routes)}
         label = {v: i for i, v in enumerate(self.labels)}

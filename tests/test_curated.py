@@ -31,7 +31,7 @@ def test_amendments_are_idempotent_and_order_free(spark, scratch_dir):
     corrections = spark.read.parquet(os.path.join(folder, "purchase_corrections.parquet"))
     once = AmendedPurchaseTable(spark, os.path.join(scratch_dir, "once"))
     once.initialize(purchases)
-    once.merge(corrections, "all")
+    once.merge(corrections, 0)
     expected = rows_of_spark(once.read())
 
     parts = AmendedPurchaseTable(spark, os.path.join(scratch_dir, "parts"))

@@ -12,23 +12,24 @@ Incremental load
     commit's id range (Parquet min/max statistics prune the rest).
 
 Amendments
-    The curated table keeps each purchase's loaded values and the deciding
-    amendment of its booking (the greatest ``(corrected_at, correction_id)``),
-    bucketed by booking. Merging a set of amendments rewrites only the
-    buckets it touches. Because the deciding amendment is a maximum, merging
-    is idempotent and independent of the order and grouping of amendments; a
-    cancelled purchase is kept as a tombstone so a later amendment can restore
-    it from its loaded values.
+    The curated table keeps each purchase's loaded values, written once, and
+    a log of deciding amendments per booking (the greatest ``(corrected_at,
+    correction_id)``), merged on read. A merge writes only the decisions of
+    the bookings it amends. Because the deciding amendment is a maximum,
+    merging is idempotent and independent of the order and grouping of
+    amendments; a cancelled purchase keeps its loaded values, so a later
+    amendment restores it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import parse_amount, parse_count
 from tripwise.plans.tables import TYPED_PURCHASES_CTE
 from tripwise.plans.workspace import run_dir
+from tripwise.sources.changelog import Changelog
 from tripwise.sources.purchases import TYPED_COLUMNS, read_table, typed_purchases
 
 CURATED_COLUMNS = (
@@ -163,8 +164,9 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("localizer_id").agg(F.max(decision).alias("decision"))
 
 
-def _newer(candidate: Column, current: Column) -> Column:
-    return F.when(candidate.isNotNull() & (current.isNull() | (candidate > current)), candidate).otherwise(current)
+_DECISION_TYPE = (
+    "struct<corrected_at: timestamp_ntz, correction_id: bigint, action: string, gmv_text: string, tickets_text: string>"
+)
 
 
 def curated_view(state: DataFrame) -> DataFrame:
@@ -182,25 +184,25 @@ def curated_view(state: DataFrame) -> DataFrame:
 
 
 class AmendedPurchaseTable:
-    """Curated purchases with booking amendments merged in, bucketed by booking."""
+    """Curated purchases with booking amendments merged on read.
+
+    The loaded purchases are written once under ``base``. Merging a set of
+    amendments appends only each amended booking's deciding amendment to a
+    changelog under ``decisions`` (one folder per merge, replaced if the same
+    merge runs again). Reading joins the loaded purchases with each booking's
+    greatest decision, so a merge writes in proportion to its amendments,
+    never to the table, and merging is idempotent and order-free.
+    ``compact()`` snapshots the decisions so reads stay bounded.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.state = f"{path}/state"
-        self.buckets = buckets
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("localizer_id"), F.lit(self.buckets)).cast("int")
+        self.base = f"{path}/base"
+        self.decisions = Changelog(spark, f"{path}/decisions", ["localizer_id"], combine="max")
 
     def initialize(self, purchases: DataFrame) -> None:
-        """Write the loaded purchases (one row per ``purchase_id``) with no amendment applied."""
-        decision_type = deciding_corrections(
-            self.spark.createDataFrame(
-                [], "localizer_id string, corrected_at timestamp_ntz, correction_id bigint, action string, "
-                "gmv_success string, total_tickets_quantity_success string"
-            )
-        ).schema["decision"].dataType
+        """Write the loaded purchases, one row per ``purchase_id``."""
         rows = purchases.dropDuplicates(["purchase_id"]).select(
             "purchase_id",
             "localizer_id",
@@ -209,40 +211,25 @@ class AmendedPurchaseTable:
             "route",
             F.col("gmv_success").alias("loaded_gmv"),
             F.col("tickets").alias("loaded_tickets"),
-            F.lit(None).cast(decision_type).alias("decision"),
-            self._bucket().alias("bucket"),
         )
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(self.state)
+        rows.write.mode("overwrite").parquet(self.base)
+
+    def merge(self, corrections: DataFrame, batch_id: int = 0) -> None:
+        """Record the deciding amendment of each booking in ``corrections`` as merge ``batch_id``."""
+        self.decisions.write(deciding_corrections(corrections), batch_id)
+
+    def compact(self) -> int | None:
+        return self.decisions.compact()
 
     def read_state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state)
+        base = self.spark.read.parquet(self.base)
+        if not self.decisions.exists():
+            return base.withColumn("decision", F.lit(None).cast(_DECISION_TYPE))
+        return base.join(self.decisions.current(), "localizer_id", "left")
 
     def read(self) -> DataFrame:
         return curated_view(self.read_state())
 
-    def merge(self, corrections: DataFrame, batch_id: int | str = "batch") -> None:
-        """Merge a set of amendments; only the buckets of the amended bookings are rewritten."""
-        decided = deciding_corrections(corrections).withColumn("bucket", self._bucket())
-        touched = sorted(r["bucket"] for r in decided.select("bucket").distinct().collect())
-        if not touched:
-            return
-        current = self.read_state().where(F.col("bucket").isin(touched))
-        merged = (
-            current.join(decided.withColumnRenamed("decision", "_incoming"), ["localizer_id", "bucket"], "left")
-            .withColumn("decision", _newer(F.col("_incoming"), F.col("decision")))
-            .drop("_incoming")
-        )
-        staging = f"{self.path}/staging/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .select(*self.read_state().columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.state)
-        )
-
 
 def purchase_corrections_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated purchases with every booking amendment merged in."""
@@ -250,7 +237,7 @@ def purchase_corrections_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     corrections = read_table(spark, tables_dir, "purchase_corrections")
     table = AmendedPurchaseTable(spark, run_dir(spark, "amended-purchases"))
     table.initialize(purchases)
-    table.merge(corrections, "all")
+    table.merge(corrections)
     return table.read()
 
 

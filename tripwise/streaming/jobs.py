@@ -11,8 +11,9 @@ Spark's checkpointed state store, and writes through ``foreachBatch``:
   changelog row of each key;
 * file ingestion parses each micro-batch of whole files and appends accepted
   and rejected lines to two tables, again one partition per batch;
-* amendments are merged batch by batch into the bucketed curated table,
-  which is idempotent and order-independent by construction.
+* amendments are merged batch by batch into the curated table, which keeps
+  them as a log of per-booking decisions merged on read; merging is
+  idempotent and order-independent by construction.
 
 All aggregates used are order-independent (count, sum, max), so the final
 tables do not depend on where batch boundaries fall or on late rows.
@@ -27,69 +28,11 @@ from pyspark.sql.types import StructType
 
 from tripwise.operators.rfm import rfm_from_state
 from tripwise.plans.curated import AmendedPurchaseTable
+from tripwise.sources.changelog import Changelog
 from tripwise.sources.exports import ingest_export_lines, quarantine_export_lines
 from tripwise.sources.purchases import clean_purchases, typed_purchases
 
 
-class Changelog:
-    """Rows written per micro-batch; the newest row per key is the current table.
-
-    Layout under ``path``: ``batches/batch_id=<n>`` holds the keys a
-    micro-batch changed; ``snapshots/upto=<n>`` holds the whole current table
-    as of batch ``n``, written by :meth:`compact`. Readers combine the newest
-    snapshot with the batches after it, so reads stay proportional to the
-    table plus recent changes however long the stream has run. Nothing is
-    deleted; a reader that started before a compaction still sees a
-    consistent table.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark = spark
-        self.path = path
-        self.keys = keys
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
-
-    def _ids(self, folder: str, prefix: str) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-        done = [n for n in names if n.startswith(prefix)]
-        if folder == "snapshots":
-            done = [n for n in done if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}/{n}/_SUCCESS"))]
-        return sorted(int(n[len(prefix):]) for n in done)
-
-    def current(self, upto: int | None = None) -> DataFrame:
-        """The newest row per key, over all batches or those up to batch ``upto``."""
-        snapshots = [n for n in self._ids("snapshots", "upto=") if upto is None or n <= upto]
-        batches = self.spark.read.parquet(f"{self.path}/batches")
-        if upto is not None:
-            batches = batches.where(F.col("batch_id") <= upto)
-        if snapshots:
-            base = snapshots[-1]
-            snap = self.spark.read.parquet(f"{self.path}/snapshots/upto={base}")
-            log = snap.withColumn("batch_id", F.lit(base)).unionByName(batches.where(F.col("batch_id") > base))
-        else:
-            log = batches
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        return log.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-    def compact(self) -> int | None:
-        """Write the current table as a snapshot of the newest batch; returns that batch id."""
-        ids = self._ids("batches", "batch_id=")
-        if not ids:
-            return None
-        upto = ids[-1]
-        if upto not in self._ids("snapshots", "upto="):
-            self.current(upto).write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
-        return upto
-
-
 def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """The landing folder as a stream of whole files, oldest first."""
     return (

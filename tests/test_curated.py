@@ -21,6 +21,7 @@ def test_partial_runs_and_reloads_equal_one_full_run(spark, scratch_dir):
     table.load(raw)
     again = table.load(raw)
     assert len(table.commits()) >= 3
+    assert table.loaded_batches() == sorted(r[0] for r in raw.select("exported_at").distinct().collect())
     assert rows_of_spark(again) == rows_of_spark(full)
     assert again.count() == again.select("purchase_id").distinct().count()
 

@@ -78,8 +78,12 @@ class IncrementalPurchaseTable:
             .select(*TYPED_COLUMNS)
         )
 
-    def pending_commits(self, raw: DataFrame) -> list[tuple]:
-        """(first, last) export times of each commit still to load, oldest first."""
+    def loaded_batches(self) -> list:
+        """Export times of every batch recorded as loaded, oldest first."""
+        return sorted(t for r in self.commits() for t in r["batches"])
+
+    def pending_commits(self, raw: DataFrame) -> list[list]:
+        """Export times of the batches of each commit still to load, oldest first."""
         done = self.commits()
         newest = max((r["last_exported_at"] for r in done), default=None)
         pending = raw if newest is None else raw.where(F.col("exported_at") > F.lit(newest))
@@ -87,25 +91,27 @@ class IncrementalPurchaseTable:
         groups, current, size = [], [], 0
         for b in batches:
             if current and size + b["count"] > self.commit_rows:
-                groups.append((current[0], current[-1]))
+                groups.append(current)
                 current, size = [], 0
             current.append(b["exported_at"])
             size += b["count"]
         if current:
-            groups.append((current[0], current[-1]))
+            groups.append(current)
         return groups
 
     def load(self, raw: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Load pending batches; ``stop_after`` commits at most that many (a partial run)."""
         done = self.commits()
         next_commit = max((r["commit"] for r in done), default=-1) + 1
-        for i, (first, last) in enumerate(self.pending_commits(raw)):
+        for i, batch_times in enumerate(self.pending_commits(raw)):
             if stop_after is not None and i >= stop_after:
                 break
-            self._commit(raw, next_commit + i, first, last, [r["commit"] for r in done] + list(range(next_commit, next_commit + i)))
+            loaded = [r["commit"] for r in done] + list(range(next_commit, next_commit + i))
+            self._commit(raw, next_commit + i, batch_times, loaded)
         return self.read()
 
-    def _commit(self, raw: DataFrame, commit: int, first, last, loaded: list[int]) -> None:
+    def _commit(self, raw: DataFrame, commit: int, batch_times: list, loaded: list[int]) -> None:
+        first, last = batch_times[0], batch_times[-1]
         rows = (
             typed_purchases(raw.where(F.col("exported_at").between(F.lit(first), F.lit(last))))
             .dropDuplicates(["purchase_id"])
@@ -124,7 +130,8 @@ class IncrementalPurchaseTable:
             .parquet(f"{self.data}/commit={commit}")
         )
         entry = self.spark.createDataFrame(
-            [(commit, first, last)], "commit int, first_exported_at timestamp_ntz, last_exported_at timestamp_ntz"
+            [(commit, first, last, batch_times)],
+            "commit int, first_exported_at timestamp_ntz, last_exported_at timestamp_ntz, batches array<timestamp_ntz>",
         )
         entry.coalesce(1).write.mode("overwrite").parquet(f"{self.log}/entry={commit}")
 

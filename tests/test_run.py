@@ -8,6 +8,7 @@ from conftest import tables_dir
 from tripwise.plans import tables
 from tripwise.plans.run import customer_analytics
 
+
 def test_rerun_replaces_every_output(spark, scratch_dir):
     folder = tables_dir("sf0.001")
     out = os.path.join(scratch_dir, "run")

@@ -75,7 +75,7 @@ def test_handmade_lines(spark):
         ("a.csv", 1, "\ufefffk_contact;localizer_id;gmv_success;date_purchase;time_purchase;place_origin_departure;"
                      "place_destination_departure;total_tickets_quantity_success;channel\r"),
         ("a.csv", 2, "c1;L1;12.50;1/2/2024;8:05:00;A;B;2;web\r"),
-        ("a.csv", 3, "   \r"),
+        ("a.csv", 3, " \t \r"),
         ("a.csv", 4, "fk_contact;localizer_id;gmv_success;date_purchase;time_purchase;place_origin_departure;"
                      "place_destination_departure;total_tickets_quantity_success;channel\r"),
         ("a.csv", 5, "NA;L2;12,50;31/02/2024;25:00:00;A;;x;app\r"),

@@ -93,7 +93,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
-        .when((F.trim(F.col("text")) == "") | (F.col("text") == F.col("header")), F.lit("skipped"))
+        .when(F.col("text").rlike(r"(?U)^\s*$") | (F.col("text") == F.col("header")), F.lit("skipped"))
         .when(comma & (F.col("_rebuilt") != F.col("text")) & (quotes % 2 == 1), F.lit("unclosed_quote"))
         .when(F.col("_rebuilt") != F.col("text"), F.lit("field_count"))
         .when(F.size("fields") != F.size("names"), F.lit("field_count"))

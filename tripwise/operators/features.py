@@ -98,13 +98,21 @@ def standardize(df: DataFrame, stats: dict[str, tuple[float, float]], suffix: st
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it, in memory and on local disk, for several actions.
+    """Compute ``df`` once and keep it for several actions, cutting its lineage.
 
     Used for per-customer tables that feed several jobs (split counts,
-    scaling statistics, fits, scoring). Their lineage is a scan and one
-    aggregation, so blocks lost with an executor are recomputed cheaply by
-    Spark; nothing here iterates on its own output, so no lineage grows.
+    scaling statistics, fits, scoring). With a checkpoint folder configured
+    (``spark.checkpoint.dir``, shared storage on a cluster) the rows are
+    written there: a lost executor then costs a re-read of its partitions,
+    not a re-scan of the landed data. The table is cached first, so writing
+    the checkpoint reads the cache instead of recomputing. Without a
+    checkpoint folder the rows stay persisted in memory and on local disk.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        kept = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return kept
+    cached.count()
+    return cached

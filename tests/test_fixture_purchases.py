@@ -99,3 +99,13 @@ def test_successors_across_id_blocks_equal_a_plain_window(spark):
     expected = df.select("purchase_id", F.lead("route").over(w), F.lead("purchase_date").over(w)).collect()
     got = R.next_in_sequence(df, block_bits=4).select("purchase_id", "next_route", "next_purchase_date").collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)
+
+
+def test_one_grouping_gives_rfm_and_examples(spark):
+    from tripwise.plans.repurchase import rfm_and_examples
+
+    typed = typed_purchases(dirty_purchases(spark))
+    rfm_df, examples = rfm_and_examples(typed, "2025-09-10", "2024-01-01")
+    assert sorted(map(tuple, rfm_df.collect()), key=str) == sorted(map(tuple, rfm(typed, "2025-09-10").collect()), key=str)
+    alone = repurchase_examples(typed, "2024-01-01").collect()
+    assert sorted(map(tuple, examples.collect()), key=str) == sorted(map(tuple, alone), key=str)

@@ -64,6 +64,51 @@ def repurchase_examples(typed: DataFrame, cutoff: str = CUTOFF, horizons: tuple[
     )
 
 
+def rfm_and_examples(
+    typed: DataFrame, as_of: str = "2025-09-10", cutoff: str = CUTOFF, horizons: tuple[int, ...] = HORIZONS
+) -> tuple[DataFrame, DataFrame]:
+    """RFM at ``as_of`` and repurchase examples at ``cutoff`` from one grouping.
+
+    Both are per-customer aggregates over the same rows, so one scan and one
+    shuffle serve both; the shared table is checkpointed and each result is
+    a projection of it, equal to :func:`tripwise.operators.rfm.rfm` and
+    :func:`repurchase_examples` run alone.
+    """
+    ref = as_of_timestamp(as_of)
+    start = dt.datetime.fromisoformat(cutoff)
+    cut = as_of_timestamp(start)
+    ts = F.col("purchase_datetime")
+    history = ts < cut
+    aggs = [
+        F.max(ts).alias("_latest"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("gmv_success").alias("_money"),
+        F.max(F.when(history, ts)).alias("_h_latest"),
+        F.count(F.when(history, F.lit(1))).alias("_h_rows"),
+        F.sum(F.when(history, F.col("gmv_success"))).alias("_h_money"),
+    ]
+    for h in horizons:
+        in_period = (ts >= cut) & (ts < as_of_timestamp(start + dt.timedelta(days=h)))
+        aggs.append(F.max(F.when(in_period, 1).otherwise(0)).cast("int").alias(f"label_{h}d"))
+    measures = materialize(
+        typed.where(F.col("fk_contact").isNotNull()).groupBy(F.col("fk_contact").alias("customer_id")).agg(*aggs)
+    )
+    rfm_df = measures.select(
+        "customer_id",
+        floor_days_between(F.col("_latest"), ref).alias("recency"),
+        F.col("_rows").cast("bigint").alias("frequency"),
+        F.coalesce(F.col("_money"), F.lit(0)).cast("double").alias("monetary"),
+    )
+    examples = measures.where(F.col("_h_rows") > 0).select(
+        "customer_id",
+        floor_days_between(F.col("_h_latest"), cut).alias("recency"),
+        F.col("_h_rows").cast("bigint").alias("frequency"),
+        F.coalesce(F.col("_h_money"), F.lit(0)).cast("double").alias("monetary"),
+        *[f"label_{h}d" for h in horizons],
+    )
+    return rfm_df, examples
+
+
 def repurchase_forecast(
     examples: DataFrame,
     label: str,

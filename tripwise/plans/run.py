@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import routes as R
 from tripwise.operators.features import materialize
-from tripwise.operators.rfm import rfm
 from tripwise.plans.next_trip import TRIP_COLUMNS, TRIP_FORECAST_FILE, NextTripForecast
-from tripwise.plans.repurchase import repurchase_examples, repurchase_forecast
+from tripwise.plans.repurchase import repurchase_forecast, rfm_and_examples
 from tripwise.plans.segmentation import SEGMENT_TABLE, publish_segments, segment_customers
 from tripwise.plans.workspace import run_dir
 from tripwise.sources.purchases import clean_purchases, read_ticket_purchases, require_inputs, table_path, typed_purchases
@@ -43,7 +42,8 @@ def customer_analytics(
     typed = typed_purchases(read_ticket_purchases(spark, tables_dir))
     written = []
 
-    segments = materialize(segment_customers(rfm(typed, as_of), k=k, seed=seed))
+    rfm_df, examples = rfm_and_examples(typed, as_of, cutoff)
+    segments = materialize(segment_customers(rfm_df, k=k, seed=seed))
     publish_segments(segments, out_dir, segment_table)
     written.append(("segments", segments.count()))
 
@@ -52,7 +52,6 @@ def customer_analytics(
     write_delimited(trips, os.path.join(out_dir, TRIP_FORECAST_FILE))
     written.append(("next_trip", trips.count()))
 
-    examples = materialize(repurchase_examples(typed, cutoff))
     for h in (7, 30):
         forecast = materialize(repurchase_forecast(examples, f"label_{h}d", test_share, seed))
         write_delimited(forecast, os.path.join(out_dir, f"repurchase_{h}d"))

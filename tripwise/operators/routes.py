@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 DEFAULT_TOP = 50
 
 
+def sort_purchases(df: DataFrame) -> DataFrame:
+    """Purchases in (customer, purchase date, purchase id) order, as a range-partitioned sort."""
+    return df.orderBy("fk_contact", "purchase_date", "purchase_id")
+
+
 def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in a total order: a top-``n`` report, not a sample."""
     return df.orderBy(*order_by).limit(n)

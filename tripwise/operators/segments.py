@@ -1,8 +1,9 @@
 """Customer segments: k-means on standardised RFM and profile-based names.
 
 Spark's k-means is made repeatable whatever the input partitioning by
-hash-partitioning the points on the customer key into a fixed number of
-partitions and sorting inside them before the fit. After the fit, Lloyd
+hash-partitioning the points on the customer key into a number of partitions
+that depends only on how many points there are, and sorting inside them
+before the fit. After the fit, Lloyd
 steps run until no customer changes cluster, so every customer ends nearest
 to the mean of its own cluster. Each step moves at most ``k`` centres
 through the driver.

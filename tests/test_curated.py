@@ -42,3 +42,17 @@ def test_amendments_are_idempotent_and_order_free(spark, scratch_dir):
     parts.merge(early, 2)
     parts.merge(corrections, 3)
     assert rows_of_spark(parts.read()) == expected
+
+
+def test_amendments_over_an_incremental_table(spark, scratch_dir):
+    folder = tables_dir("sf0.01")
+    raw = spark.read.parquet(os.path.join(folder, "ticket_purchases.parquet"))
+    corrections = spark.read.parquet(os.path.join(folder, "purchase_corrections.parquet"))
+    loaded = IncrementalPurchaseTable(spark, os.path.join(scratch_dir, "loaded")).load(raw)
+    from_loaded = AmendedPurchaseTable(spark, os.path.join(scratch_dir, "a"))
+    from_loaded.initialize(loaded, deduplicated=True)
+    from_loaded.merge(corrections)
+    from_raw = AmendedPurchaseTable(spark, os.path.join(scratch_dir, "b"))
+    from_raw.initialize(typed_purchases(raw))
+    from_raw.merge(corrections)
+    assert rows_of_spark(from_loaded.read()) == rows_of_spark(from_raw.read())

@@ -208,9 +208,16 @@ class AmendedPurchaseTable:
         self.base = f"{path}/base"
         self.decisions = Changelog(spark, f"{path}/decisions", ["localizer_id"], combine="max")
 
-    def initialize(self, purchases: DataFrame) -> None:
-        """Write the loaded purchases, one row per ``purchase_id``."""
-        rows = purchases.dropDuplicates(["purchase_id"]).select(
+    def initialize(self, purchases: DataFrame, deduplicated: bool = False) -> None:
+        """Write the loaded purchases, one row per ``purchase_id``.
+
+        Pass ``deduplicated=True`` for input that already holds one row per
+        id, such as an :class:`IncrementalPurchaseTable`; that skips the
+        shuffle on ``purchase_id`` that deduplication needs.
+        """
+        if not deduplicated:
+            purchases = purchases.dropDuplicates(["purchase_id"])
+        rows = purchases.select(
             "purchase_id",
             "localizer_id",
             "fk_contact",

@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import tables_dir
 from tripwise.plans import curated as C
+from tripwise.plans import exports as X
 from tripwise.plans import next_trip as N
 from tripwise.plans import repurchase as P
 from tripwise.plans import segmentation as S
@@ -33,6 +34,8 @@ JOBS = [
     ("next_route_baseline_report", N.next_route_baseline_report, N.NEXT_ROUTE_BASELINE_REPORT_SQL),
     ("rfm_zscores", S.rfm_zscores_job, S.RFM_ZSCORES_SQL),
     ("transition_holdout_split", N.transition_holdout_split, N.TRANSITION_HOLDOUT_SPLIT_SQL),
+    ("export_files_ingest", X.export_files_ingest, X.EXPORT_FILES_INGEST_SQL),
+    ("export_line_quarantine", X.export_line_quarantine, X.EXPORT_LINE_QUARANTINE_SQL),
 ]
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

@@ -56,3 +56,14 @@ def test_amendments_over_an_incremental_table(spark, scratch_dir):
     from_raw.initialize(typed_purchases(raw))
     from_raw.merge(corrections)
     assert rows_of_spark(from_loaded.read()) == rows_of_spark(from_raw.read())
+
+
+def test_restart_after_a_crash_inside_a_commit(spark, scratch_dir):
+    raw = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "ticket_purchases.parquet"))
+    full = IncrementalPurchaseTable(spark, os.path.join(scratch_dir, "full"), commit_rows=500).load(raw)
+    table = IncrementalPurchaseTable(spark, os.path.join(scratch_dir, "crashed"), commit_rows=500)
+    table.load(raw, stop_after=1)
+    # A made-up half-finished commit: rows written, log entry never written.
+    typed_purchases(raw).limit(7).write.parquet(f"{table.data}/commit=1")
+    assert len(table.commits()) == 1
+    assert rows_of_spark(table.load(raw)) == rows_of_spark(full)

@@ -64,9 +64,21 @@ class IncrementalPurchaseTable:
         self.commit_rows = commit_rows
 
     def commits(self) -> list:
+        """Log entries of completed commits; an entry counts only once its write succeeded."""
         if not _exists(self.spark, self.log):
             return []
-        return sorted(self.spark.read.parquet(self.log).collect(), key=lambda r: r["commit"])
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.log)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = [
+            st.getPath().toString()
+            for st in fs.listStatus(hpath)
+            if st.getPath().getName().startswith("entry=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        ]
+        if not done:
+            return []
+        return sorted(self.spark.read.parquet(*done).collect(), key=lambda r: r["commit"])
 
     def read(self) -> DataFrame:
         done = [r["commit"] for r in self.commits()]

@@ -8,9 +8,9 @@ all rows (an agency account):
 * "last two rows per customer" is ``row_number() <= 2``, which Spark plans as
   a partial ``WindowGroupLimit`` ahead of the exchange;
 * "next row of the same customer" runs a window per (customer, day, id
-  block) and links blocks through a table with one row per block, so no
-  window group holds more than a bounded range of purchase ids, however many
-  rows one customer has.
+  block) and links blocks through a second window over the first and last
+  row of each block, so no window group holds more than a bounded range of
+  purchase ids, however many rows one customer has.
 """
 
 from __future__ import annotations
@@ -80,40 +80,35 @@ def next_in_sequence(
     row.
 
     The order is cut into segments of (customer, day, block), where the block
-    is ``tiebreak >> block_bits``, which follows the order inside a day. A
-    window partitioned by segment gives each row's successor inside its
-    segment; a second window over one row per segment (its first row),
-    partitioned by customer, links each segment to the next. So a window
-    group holds at most ``2 ** block_bits`` ids, however many rows one
-    customer has, and the per-customer table holds one row per segment.
+    is ``tiebreak >> block_bits``, which follows the order inside a day. One
+    window partitioned by segment gives every row but the segment's last its
+    successor. The first and last row of each segment (at most two per
+    segment) then go through a second window partitioned by customer, where
+    each last row's successor is the next segment's first row. Both parts
+    come from the same shuffle and are unioned, with no join. A window group
+    holds at most ``2 ** block_bits`` ids however many rows one customer has,
+    and the per-customer window sees two rows per segment.
     """
     block = F.shiftright(F.col(tiebreak).cast("bigint"), block_bits)
-    seg = [key, day, "_block"]
-    in_segment = Window.partitionBy(*seg).orderBy(tiebreak)
+    in_segment = Window.partitionBy(key, day, "_block").orderBy(tiebreak)
     stepped = df.withColumn("_block", block).withColumns(
         {
-            "_next_in_segment": F.lead(F.col(value)).over(in_segment),
-            "_last_of_segment": F.lead(F.lit(True), 1, False).over(in_segment) == F.lit(False),
+            "_next": F.lead(F.col(value)).over(in_segment),
+            "_pos": F.row_number().over(in_segment),
+            "_last": F.lead(F.lit(True), 1, False).over(in_segment) == F.lit(False),
         }
     )
-    firsts = (
-        df.withColumn("_block", block)
-        .groupBy(*seg)
-        .agg(F.min_by(F.col(value), F.col(tiebreak)).alias("_first_value"))
+    inner = stepped.where(~F.col("_last")).select(
+        *df.columns, F.col("_next").alias(f"next_{value}"), F.col(day).alias(f"next_{day}")
     )
-    by_segment = Window.partitionBy(key).orderBy(day, "_block")
-    links = firsts.select(
-        *seg,
-        F.lead(F.col(day)).over(by_segment).alias("_next_day"),
-        F.lead(F.col("_first_value")).over(by_segment).alias("_next_segment_value"),
-    )
-    joined = stepped.join(links, seg, "left")
-    last = F.col("_last_of_segment")
-    return joined.select(
+    by_customer = Window.partitionBy(key).orderBy(day, "_block", "_pos")
+    edges = stepped.where((F.col("_pos") == 1) | F.col("_last")).select(
         *df.columns,
-        F.when(last, F.col("_next_segment_value")).otherwise(F.col("_next_in_segment")).alias(f"next_{value}"),
-        F.when(last, F.col("_next_day")).otherwise(F.col(day)).alias(f"next_{day}"),
+        "_last",
+        F.lead(F.col(value)).over(by_customer).alias(f"next_{value}"),
+        F.lead(F.col(day)).over(by_customer).alias(f"next_{day}"),
     )
+    return inner.unionByName(edges.where(F.col("_last")).drop("_last"))
 
 
 def purchase_successors(top_purchases: DataFrame) -> DataFrame:

@@ -117,6 +117,13 @@ def read_purchase_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     return text.select(*cols)
 
 
+def _as_bigint(df: DataFrame, name: str) -> Column:
+    """``name`` as BIGINT, without a cast (and so without a new column) when it already is one."""
+    if df.schema[name].dataType.typeName() == "long":
+        return F.col(name)
+    return F.col(name).cast("bigint").alias(name)
+
+
 def typed_purchases(raw: DataFrame) -> DataFrame:
     """One typed row per landed row, repeated rows included.
 
@@ -128,7 +135,7 @@ def typed_purchases(raw: DataFrame) -> DataFrame:
     second combines them, so no parse is repeated within a row.
     """
     parsed = raw.select(
-        F.col("purchase_id").cast("bigint").alias("purchase_id"),
+        _as_bigint(raw, "purchase_id"),
         F.col("localizer_id"),
         F.col("fk_contact"),
         parse_day_first_date(F.col("date_purchase")).alias("purchase_date"),

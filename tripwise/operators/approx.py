@@ -3,7 +3,7 @@
 Each estimate is a mergeable sketch built map-side, so the shuffle carries
 one small sketch per route and partition instead of the rows:
 
-* distinct customers per route: HyperLogLog++ (``approx_count_distinct``);
+* distinct customers per route: a DataSketches HLL sketch (``hll_sketch_agg``);
 * purchases per route among the most popular: a sample sized from a pilot
   ranks the routes, and only the routes near or above the cut are counted
   exactly;
@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def route_reach(clean: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """(route, customers_estimate): approximate distinct customers per route."""
-    return clean.groupBy("route").agg(
-        F.approx_count_distinct("fk_contact", relative_sd).cast("double").alias("customers_estimate")
-    )
+def route_reach(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """(route, customers_estimate): approximate distinct customers per route.
+
+    A DataSketches HLL sketch per route (``2 ** lg_config_k`` registers,
+    relative standard error about 0.8 % at the default). Sketches of small
+    routes stay in their compact exact list form, so memory follows each
+    route's customers instead of a dense register array per route.
+    """
+    sketch = F.hll_sketch_agg(F.col("fk_contact"), lg_config_k)
+    return clean.groupBy("route").agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate"))
 
 
 def days_to_next_quantiles(successors: DataFrame, accuracy: int = 10_000) -> DataFrame:

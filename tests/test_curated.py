@@ -67,3 +67,18 @@ def test_restart_after_a_crash_inside_a_commit(spark, scratch_dir):
     typed_purchases(raw).limit(7).write.parquet(f"{table.data}/commit=1")
     assert len(table.commits()) == 1
     assert rows_of_spark(table.load(raw)) == rows_of_spark(full)
+
+
+def test_compacted_amendments_read_the_same(spark, scratch_dir):
+    folder = tables_dir("sf0.001")
+    purchases = typed_purchases(spark.read.parquet(os.path.join(folder, "ticket_purchases.parquet")))
+    corrections = spark.read.parquet(os.path.join(folder, "purchase_corrections.parquet"))
+    once = AmendedPurchaseTable(spark, os.path.join(scratch_dir, "once"))
+    once.initialize(purchases)
+    once.merge(corrections)
+    table = AmendedPurchaseTable(spark, os.path.join(scratch_dir, "compacted"))
+    table.initialize(purchases)
+    table.merge(corrections.where(F.col("correction_id") % 2 == 0), 1)
+    assert table.compact() == 1
+    table.merge(corrections.where(F.col("correction_id") % 2 == 1), 2)
+    assert rows_of_spark(table.read()) == rows_of_spark(once.read())

@@ -24,22 +24,38 @@ TOP_ROUTES = 50
 
 
 def purchases_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed purchase row, typed; no row dropped."""
+    """Every landed purchase row, typed; no row dropped.
+
+    The common typed view all other jobs start from, so every job reads dates,
+    times, amounts and routes by the same rules.
+    """
     return typed_purchases(read_ticket_purchases(spark, tables_dir))
 
 
 def purchases_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows usable by the route models, with their route."""
+    """Typed rows usable by the route models, with their route.
+
+    Rows need a customer, a readable date, both places and a readable amount;
+    repeated rows stay, since they are real purchases loaded twice.
+    """
     return clean_purchases(purchases_typed(spark, tables_dir))
 
 
 def purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed rows that cleaning drops, with the first failing rule."""
+    """Landed rows that cleaning drops, with the first failing rule.
+
+    A validation side output: together with the clean rows it accounts for
+    every landed row, so data problems can be traced to their source.
+    """
     return _purchase_rejects(read_ticket_purchases(spark, tables_dir))
 
 
 def customer_rfm(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """RFM per customer over all landed rows."""
+    """Recency, frequency and monetary value per customer over all landed rows.
+
+    The basis of the segmentation; rows with unreadable fields still count
+    towards frequency, as the purchase happened.
+    """
     return rfm(purchases_typed(spark, tables_dir), as_of)
 
 
@@ -49,7 +65,7 @@ def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_routes(spark: SparkSession, tables_dir: str, k: int = TOP_ROUTES) -> DataFrame:
-    """The ``k`` most purchased routes with their rank."""
+    """The ``k`` most purchased routes with their rank; they bound the route models' classes."""
     return R.top_routes(purchases_clean(spark, tables_dir), k)
 
 
@@ -59,12 +75,12 @@ def top_route_purchases(spark: SparkSession, tables_dir: str, k: int = TOP_ROUTE
 
 
 def purchase_successors(spark: SparkSession, tables_dir: str, k: int = TOP_ROUTES) -> DataFrame:
-    """Each top-route purchase with the customer's next top-route purchase."""
+    """Each top-route purchase with the customer's next top-route purchase and the gap in days."""
     return R.purchase_successors(top_route_purchases(spark, tables_dir, k))
 
 
 def last_transitions(spark: SparkSession, tables_dir: str, k: int = TOP_ROUTES) -> DataFrame:
-    """One route-to-route training example per customer."""
+    """One route-to-route training example per customer: the second-to-last top-route purchase."""
     return R.last_transitions(top_route_purchases(spark, tables_dir, k))
 
 

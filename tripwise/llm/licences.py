@@ -37,7 +37,7 @@ SENTENCES = {
     "cc-by-nd": r"(?:this work is )?licensed under (?:cc|creative commons) by-nd[ -]?(?P<v>\d+(?:\.\d+)?)",
     "mpl": r".*subject to the terms of the mozilla public licen[cs]e, v(?:\.|ersion) ?(?P<v>\d+(?:\.\d+)?)",
     "spdx": r".*spdx-licen[cs]e-identifier: (?P<v>[\w.+-]+)",
-}
+}
 
 #: Licences by the sentences that make them up, tried from the top.
 RULES = (

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripwise.llm.components import connected_components
 from tripwise.llm.storage import settled
@@ -66,16 +67,17 @@ def _majority(hashes: np.ndarray) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprinted(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs``, the 64 bits as a long."""
+def fingerprinted(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fingerprint) of every row of ``docs``, the 64 bits as a long, and the columns ``keep``."""
+    kept = docs.select("doc_id", *keep).schema.fields
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             marks = pa.array(fingerprints(batch.column("text"), shingle).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), marks], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), marks], [*names, "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, fingerprint long")
+    names = [f.name for f in kept]
+    return docs.select(*names, "text").mapInArrow(hashed, StructType([*kept, StructField("fingerprint", LongType())]))
 
 
 def wildcard_masks(max_bits: int) -> list[int]:
@@ -174,7 +176,9 @@ def _forest(marks: np.ndarray, max_bits: int) -> np.ndarray:
     return np.concatenate(links or [np.zeros((2, 0), np.uint64)], axis=1)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 3, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The group of near-duplicates of every row of ``docs`` (doc_id, text).
 
     Returns (doc_id, fingerprint, component_id): the fingerprint as 16
@@ -182,8 +186,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     that are null or have no words share fingerprint 0 and link like any
     other; rows without an id join groups but never name one, unless none of
     a group has an id; repeated rows are returned as often as they occur.
+    The columns ``keep`` are carried along.
     """
-    marked = settled(fingerprinted(docs, shingle))
+    marked = settled(fingerprinted(docs, shingle, keep))
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = settled(fingerprint_links(distinct.select("fingerprint"), max_bits))
     roots = connected_components(links)
@@ -194,10 +199,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(names, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", *keep
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each group of near-duplicates in ``docs``: the one with the smallest doc_id.
+
+    Rows that share that id go by their text's hash, and equal rows count once.
+    """
+    key = F.xxhash64("doc_id", "text")
+    grouped = near_duplicates(docs.withColumn("text_key", key), shingle, max_bits, keep=("text_key",))
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))["text_key"].alias("text_key"))
+    kept = docs.withColumn("text_key", key).join(first.select("text_key").distinct(), "text_key")
+    return kept.dropDuplicates(["text_key"]).select(*docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups over all documents."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -22,7 +22,7 @@ from tripwise.llm.storage import settled
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one window group, about.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 2_000
 
 #: Weight schedules given to the sources in turn: relative weight at the start,
 #: in the middle and at the end of training, linear between. Integrals 1, 2, 3.

@@ -73,7 +73,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     keys = np.zeros(n, np.uint64)
     for k in range(depth):
         keys = (keys << np.uint64(9)) | symbols[k : k + n]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     begins = np.concatenate([[True], keys[1:] != keys[:-1]])[:n]
     rank = np.full(n + 1, -1)  # the last one stands for the end of the text
@@ -82,7 +82,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     while len(tied):
         members = order[tied]
         group, following = rank[members], rank[np.minimum(members + depth, n)]
-        by = np.lexsort((following, group))
+        by = np.argsort(group * (n + 1) + following)
         members, group, following = members[by], group[by], following[by]
         begins = np.concatenate([[True], (group[1:] != group[:-1]) | (following[1:] != following[:-1])])
         order[tied] = members
@@ -114,6 +114,7 @@ def repeated_windows(text: np.ndarray, first: np.ndarray, counts: np.ndarray, wi
     before = np.full(n + 1, -1)
     before[order[1:]] = order[:-1]
     padded = np.concatenate([text, np.zeros(window + 8, np.uint8)])
+    eights = np.ndarray(n + window, "<u8", padded, strides=(1,))  # the 8 bytes from each place on
     repeated = np.zeros(n, bool)
     length, other = np.zeros(len(first), np.int64), np.full(len(first), -1)
     for step in range(int(counts.max(initial=0))):
@@ -125,10 +126,10 @@ def repeated_windows(text: np.ndarray, first: np.ndarray, counts: np.ndarray, wi
         length = np.where(carried & (other >= 0), np.maximum(length - 1, 0), 0)
         open_ = np.flatnonzero((other >= 0) & (length < window))
         while len(open_):
-            same = padded[here[open_] + length[open_]] == padded[other[open_] + length[open_]]
-            open_ = open_[same]
-            length[open_] += 1
-            open_ = open_[length[open_] < window]
+            differing = eights[here[open_] + length[open_]] ^ eights[other[open_] + length[open_]]
+            lowest = differing & (~differing + np.uint64(1))
+            length[open_] += np.where(differing == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8)
+            open_ = open_[(differing == 0) & (length[open_] < window)]
         full = length >= window
         repeated[here[full]] = repeated[other[full]] = True
     return repeated, order
@@ -183,11 +184,11 @@ def build_shard(anchors: list[int], contexts: list[int], pieces: list[bytes], wi
 
 
 def _anchored(docs: DataFrame, window: int) -> DataFrame:
-    """(row, anchor, context, start, size): every anchor's windows by place and by hash."""
+    """(_row, anchor, context, start, size): every anchor's windows by place and by hash."""
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = batch.column("row").to_numpy()
+            rows = batch.column("_row").to_numpy()
             columns: list[list[np.ndarray]] = [[], [], [], [], []]
             for row, data in zip(rows, batch.column("text").cast(pa.binary()).to_pylist()):
                 found = find_anchors(data or b"", window)
@@ -200,10 +201,10 @@ def _anchored(docs: DataFrame, window: int) -> DataFrame:
                     column.append(values)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(c).astype(np.int64 if k < 3 else np.int32)) for k, c in enumerate(columns)],
-                ["row", "anchor", "context", "start", "size"],
+                ["_row", "anchor", "context", "start", "size"],
             )
 
-    return docs.select("row", "text").mapInArrow(anchored, "row long, anchor long, context long, start int, size int")
+    return docs.select("_row", "text").mapInArrow(anchored, "_row long, anchor long, context long, start int, size int")
 
 
 def _compared(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -245,28 +246,31 @@ def _compared(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
 
 
 def _pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of one place for each context in ``wanted`` (row, start, size, anchor, context)."""
+    """The text of one place for each context in ``wanted`` (_row, start, size, anchor, context).
+
+    All columns of ``docs`` go along, so that Spark reuses the same shuffle of
+    the texts when the spans are joined back to them.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             rows = [
                 (w["anchor"], w["context"], data[w["start"] : w["start"] + w["size"]])
-                for data, places in zip(texts, batch.column("places").to_pylist())
+                for data, places in zip(texts, batch.column("_places").to_pylist())
                 for w in places
             ]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["anchor", "context", "piece"])
 
-    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor", "context")).alias("places"))
-    one_each = docs.select("row", "text").join(by_row, "row").select("text", "places")
-    return one_each.mapInArrow(cut, "anchor long, context long, piece binary")
+    by_row = wanted.groupBy("_row").agg(F.collect_list(F.struct("start", "size", "anchor", "context")).alias("_places"))
+    return docs.join(by_row, "_row").mapInArrow(cut, "anchor long, context long, piece binary")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Spans of bytes covered by repeated windows: (row, spans), for rows that have any.
+    """Spans of bytes covered by repeated windows: (_row, _spans), for rows that have any.
 
-    ``docs`` has (row, text), where equal rows hold equal texts. Spans may
+    ``docs`` has (_row, text), where equal rows hold equal texts. Spans may
     overlap and come in any order.
     """
     anchored = _anchored(docs, window)
@@ -280,16 +284,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, shard_bytes: int = SHA
     contexts = (
         places.where("differs")
         .groupBy("anchor", "context")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "size")).alias("at"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_row", "start", "size")).alias("at"))
     )
     compared = _compared(_pieces(docs, contexts.select("at.*", "anchor", "context")), window, shard_bytes)
     twice = contexts.where("n > 1").select("anchor", "context", F.lit(0).cast("long").alias("low"), F.col("at.size").cast("long").alias("high"))
     covers = compared.unionByName(twice).groupBy("anchor", "context").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    same = places.where("not differs").select("row", "start", (F.col("start") + F.col("size")).alias("end"))
+    same = places.where("not differs").select("_row", "start", (F.col("start") + F.col("size")).alias("end"))
     partly = places.where("differs").join(covers, ["anchor", "context"]).select(
-        "row", (F.col("start") + F.col("low")).cast("int").alias("start"), (F.col("start") + F.col("high")).cast("int").alias("end")
+        "_row", (F.col("start") + F.col("low")).cast("int").alias("start"), (F.col("start") + F.col("high")).cast("int").alias("end")
     )
-    return same.unionByName(partly).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return same.unionByName(partly).groupBy("_row").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
 
 
 def without_spans(data: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int]:
@@ -311,10 +315,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, shard_bytes: int = SH
     corpus, the same document included. Repeated rows are texts like any
     other. Null and short texts have nothing to remove; a null text leaves no bytes.
     """
-    docs = docs.drop("rest", "n_removed", "n_spans", "_row", "_spans")
-    row = F.xxhash64("doc_id", "text")
-    spans = repeated_spans(docs.select(row.alias("row"), "text"), window, shard_bytes).withColumnsRenamed({"row": "_row", "spans": "_spans"})
-    joined = docs.withColumn("_row", row).join(spans, "_row", "left").drop("_row")
+    docs = docs.drop("rest", "n_removed", "n_spans", "_row", "_spans", "_places")
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    joined = keyed.join(repeated_spans(keyed, window, shard_bytes), "_row", "left")
     shape = docs.select("*", F.lit(b"").alias("rest"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans")).schema
     names = docs.columns
 

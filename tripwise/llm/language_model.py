@@ -37,7 +37,7 @@ FINENESS = 8
 ROUNDS = 60
 END = b""
 #: What a ratio of zero is cut to.
-NEVER = -(1 << 20)
+NEVER = -1000
 
 
 class Counts(NamedTuple):
@@ -60,10 +60,15 @@ class Pairs(NamedTuple):
 
 
 class Stream(NamedTuple):
-    """The words of some texts, each text closed by an end: text, hash, place among common words or -1."""
+    """The words of some texts, each text closed by an end.
+
+    For each word its text, its place in ``hashes``, and the places of itself and
+    the word before among common words, or -1.
+    """
 
     text: np.ndarray
-    word: np.ndarray
+    code: np.ndarray
+    hashes: np.ndarray
     place: np.ndarray
     before: np.ndarray
 
@@ -88,14 +93,14 @@ def stream(texts: pa.Array, common: np.ndarray) -> Stream:
     places = np.where(common[at] == hashes, at, -1) if len(common) else np.full(len(hashes), -1)
     place = places[codes]
     # A text begins after the end of the one before.
-    return Stream(text, hashes[codes], place, np.concatenate([places[-1:], place[:-1]]))
+    return Stream(text, codes, hashes, place, np.concatenate([places[-1:], place[:-1]]))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, fit, every) of the hashed words and ends of ``docs`` (text, left_out)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 64 << 20):
+        for batch in slices(batches, "text"):
             text, codes, hashes = _hashed_words(batch.column("text"))
             fits = ~batch.column("left_out").to_numpy(zero_copy_only=False).astype(bool)
             fit = np.bincount(codes[fits[text]], minlength=len(hashes))
@@ -129,16 +134,24 @@ def common_pairs(docs: DataFrame, counts: Counts) -> Pairs:
 
     def counter(known: np.ndarray | None):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text", 64 << 20):
+            for batch in slices(batches, "text"):
                 own = stream(batch.column("text"), words)
                 both = (own.place >= 0) & (own.before >= 0)
                 pairs = own.before[both] * size + own.place[both]
-                fits = ~batch.column("left_out").to_numpy(zero_copy_only=False).astype(bool)[own.text[both]]
-                found, at, every = np.unique(pairs, return_inverse=True, return_counts=True)
-                fit = np.bincount(at[fits], minlength=len(found))
-                keep = every >= COMMON_PAIR / 2 * len(own.text) if known is None else np.isin(found, known)
-                arrays = [pa.array(x[keep].astype(np.int64)) for x in (found, fit, every)]
-                yield pa.RecordBatch.from_arrays(arrays, ["pair", "fit", "every"])
+                if known is None:
+                    found, every = np.unique(pairs, return_counts=True)
+                    enough = every >= COMMON_PAIR / 2 * len(own.text)
+                    found, every = found[enough], every[enough]
+                    fit = np.zeros(len(found), np.int64)
+                elif len(known):
+                    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+                    fits = ~batch.column("left_out").to_numpy(zero_copy_only=False).astype(bool)[own.text[both]]
+                    match = known[at] == pairs
+                    found, every = known, np.bincount(at[match], minlength=len(known))
+                    fit = np.bincount(at[match & fits], minlength=len(known))
+                else:
+                    continue
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, fit, every)], ["pair", "fit", "every"])
 
         return count
 
@@ -188,11 +201,15 @@ def learn_mixture(left_out: DataFrame, counts: Counts, pairs: Pairs, vocabulary:
         for batch in slices(batches, "text"):
             own = stream(batch.column("text"), counts.words)
             found = estimates(own, counts, pairs, fit=True)
+            # Rare words wait for their counts; of common ones only the ratios matter.
             rare = own.place < 0
-            keys = [found.bucket, cut(found.pair / equal), np.where(rare, 0, cut(found.word / equal))]
-            keys.append(np.where(rare, own.word.view(np.int64), 0))
-            rows, n = np.unique(np.stack([*keys, rare.astype(np.int64)]), axis=1, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(r) for r in (*rows, n)], ["bucket", "pair", "share", "word", "rare", "n"])
+            shares = np.where(rare, own.code, cut(found.word / equal) - NEVER)
+            keys = (found.bucket * 2 + rare) << 48 | (cut(found.pair / equal) - NEVER) << 32 | shares
+            keys, n = np.unique(keys, return_counts=True)
+            rare, shares = keys >> 48 & 1, keys & 0xFFFFFFFF
+            words = np.where(rare, own.hashes[np.where(rare, shares, 0)].view(np.int64), 0)
+            columns = (keys >> 49, (keys >> 32 & 0xFFFF) + NEVER, np.where(rare, 0, shares + NEVER), words, rare, n)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "pair", "share", "word", "rare", "n"])
 
     rows = left_out.select("text").mapInArrow(compared, "bucket long, pair long, share long, word long, rare long, n long")
     rows = rows.groupBy("bucket", "pair", "share", "word", "rare").agg(F.sum("n").alias("n"))
@@ -260,10 +277,11 @@ def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
             sums = [np.bincount(own.text[common], x[common], size) for x in (base, np.log10(parts.sum(axis=1)))]
             whole = [ids, ids, np.full(size, -1), n, n]
             yield _rows([*whole, *sums], batch.column("doc_id"))
-            keys = np.stack([own.text, own.word.view(np.int64), found.bucket])[:, ~common]
-            rare, n = np.unique(keys, axis=1, return_counts=True)
-            none = np.zeros(len(n))
-            yield _rows([ids[rare[0]], rare[1], rare[2], n, none, none, none], pa.nulls(len(n), batch.column("doc_id").type))
+            keys = (own.text[~common] << 5 | found.bucket[~common]) << 32 | own.code[~common]
+            keys, n = np.unique(keys, return_counts=True)
+            words, none = own.hashes[keys & 0xFFFFFFFF].view(np.int64), np.zeros(len(n))
+            rare = [ids[keys >> 37], words, keys >> 32 & 31, n, none, none, none]
+            yield _rows(rare, pa.nulls(len(n), batch.column("doc_id").type))
 
     def _rows(columns: list[np.ndarray], ids: pa.Array) -> pa.RecordBatch:
         arrays = [pa.array(c.astype(np.int64 if k < len(numbers) else np.float64)) for k, c in enumerate(columns)]

@@ -18,23 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 #: Sentences as patterns over normalised text (lower case, single blanks, no quotes), by identifier.
 #: A group named v is the licence's version.
 SENTENCES = {
-    "apache-by": r"licensed under the apache licen[cs]e,? version (?P<v>\d+(?:\.\d+)?)(?: \(the licen[cs]e\))?",
+    "apache-by": r"(?:.* (?:is|are) )?licensed under the apache licen[cs]e,? version (?P<v>\d+(?:\.\d+)?)(?: \(the licen[cs]e\))?",
     "apache-use": r"you may not use this file except in compliance with the licen[cs]e",
     "apache-asis": r"unless required by applicable law or agreed to in writing, software distributed .* as is basis.*",
-    "gpl-by": r"(?:this work is )?licensed under the gnu general public licen[cs]e,? version (?P<v>\d+(?:\.\d+)?)",
+    "gpl-by": r"(?:.* (?:is|are) )?licensed under the gnu general public licen[cs]e,? version (?P<v>\d+(?:\.\d+)?)",
     "gpl-free": r".*you can redistribute it and/or modify it under the terms of the gnu general public licen[cs]e.*",
     "gpl-version": r"either version (?P<v>\d+(?:\.\d+)?) of the licen[cs]e, or (?:\(at your option\) )?any later version",
     "lgpl-free": r".*under the terms of the gnu (?:lesser|library) general public licen[cs]e.*",
-    "mit-by": r"(?:released|licensed) under the mit licen[cs]e",
+    "mit-by": r"(?:.* (?:is|are) )?(?:released|licensed) under the mit licen[cs]e",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies.*",
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted.*",
     "bsd-endorse": r".*may be used to endorse or promote products derived from this software.*",
     "asis": r"(?:the|this) software is provided (?:by .* )?as is.*",
-    "cc-by": r"(?:this work is )?licensed under (?:cc|creative commons) by[ -]?(?P<v>\d+(?:\.\d+)?)",
-    "cc-by-sa": r"(?:this work is )?licensed under (?:cc|creative commons) by-sa[ -]?(?P<v>\d+(?:\.\d+)?)",
-    "cc-by-nc": r"(?:this work is )?licensed under (?:cc|creative commons) by-nc[ -]?(?P<v>\d+(?:\.\d+)?)",
-    "cc-by-nd": r"(?:this work is )?licensed under (?:cc|creative commons) by-nd[ -]?(?P<v>\d+(?:\.\d+)?)",
+    "cc-by": r"(?:.* (?:is|are) )?licensed under (?:cc|creative commons) by[ -]?(?P<v>\d+(?:\.\d+)?)",
+    "cc-by-sa": r"(?:.* (?:is|are) )?licensed under (?:cc|creative commons) by-sa[ -]?(?P<v>\d+(?:\.\d+)?)",
+    "cc-by-nc": r"(?:.* (?:is|are) )?licensed under (?:cc|creative commons) by-nc[ -]?(?P<v>\d+(?:\.\d+)?)",
+    "cc-by-nd": r"(?:.* (?:is|are) )?licensed under (?:cc|creative commons) by-nd[ -]?(?P<v>\d+(?:\.\d+)?)",
     "mpl": r".*subject to the terms of the mozilla public licen[cs]e, v(?:\.|ersion) ?(?P<v>\d+(?:\.\d+)?)",
     "spdx": r".*spdx-licen[cs]e-identifier: (?P<v>[\w.+-]+)",
 }
@@ -64,7 +64,7 @@ RULES = (
 GAP = 4
 
 _CUE = re.compile(r"licen[cs]e|permission|redistribut|warrant|as is|endorse|copies", re.I)
-_END = re.compile(r"(?<=[.;!?:])\s+|\n\s*\n|\n(?=[A-Z0-9])")
+_END = re.compile(r"(?<=[.;!?:])(?<!dentifier:)\s+|\n\s*\n|\n(?=[A-Z0-9])")
 _PATTERNS = {name: re.compile(p) for name, p in SENTENCES.items()}
 
 
@@ -90,7 +90,9 @@ def known_sentences(text: str) -> list[Known]:
             plain = normalised(sentence)
             for name, pattern in _PATTERNS.items():
                 if match := pattern.fullmatch(plain):
-                    found.append(Known(place, name, match.groupdict().get("v") or ""))
+                    version = match.groupdict().get("v") or ""
+                    as_written = re.search(re.escape(version), sentence, re.I)
+                    found.append(Known(place, name, as_written[0] if as_written else version))
                     break
     return found
 

@@ -129,7 +129,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), *lists], ["doc_id", "label", "numbers", "values"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chosen = docs.join(F.broadcast(labels), "doc_id").select("doc_id", "label", "text")
+    chosen = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("doc_id", "label", "text")
     rows = chosen.mapInArrow(listed, f"doc_id {kind}, label int, numbers array<int>, values array<float>").toArrow()
     if not rows.num_rows:
         return FactorisationMachine(0.0, np.zeros((FEATURES, RANK + 1), np.float32))

@@ -219,7 +219,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Of ``docs`` only the text is looked at. Without labels of both kinds the
     model is empty and every score 0.
     """
-    texts = settled(docs.join(F.broadcast(labels), "doc_id").select("doc_id", "text", "label"))
+    texts = settled(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("doc_id", "text", "label"))
     terms = learn_terms(texts)
     rows = with_hits(texts, terms).join(F.broadcast(labels), "doc_id").toPandas()
     if not terms:

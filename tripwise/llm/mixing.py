@@ -131,7 +131,11 @@ def mix(
         .select("d.*", "source_size", "documents", "turn", "target", order.alias("place"))
         .withColumn("bucket", F.pmod("place", F.ceil(F.col("documents") / BUCKET_ROWS)))
     )
-    in_bucket = Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "size")
+    in_bucket = (
+        Window.partitionBy("source", "bucket")
+        .orderBy("place", "doc_id", "size")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     bucket_ends = Window.partitionBy("source").orderBy("bucket")
     starts = (
         placed.groupBy("source", "bucket")

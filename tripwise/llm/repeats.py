@@ -7,7 +7,8 @@ are dealt out by anchor. Where everything around an anchor is the same in all
 places, nothing is left to compare. The rest forms shards of bounded size: each
 gets a suffix array, by Larsson-Sadakane refinement, and the common prefixes of
 neighbours in it, by Kasai's method. An anchor whose surroundings fill several
-shards has them merged by binary search.
+shards has them merged by binary search. Those of an anchor in very many places
+are too much for one task: their windows are dealt out by their own hashes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ WINDOW = 200
 #: Bytes of an anchor.
 ANCHOR = 32
 SHARD_BYTES = 1 << 20
+#: Places of an anchor from which its surroundings no longer go to one task.
+MANY = 1 << 14
 _SHUFFLED = np.random.default_rng(1).integers(1, 1 << 32, 256, np.uint64).astype(np.uint32)
 
 
@@ -245,6 +248,25 @@ def _compared(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     return dealt.mapInArrow(compared, "anchor long, context long, low long, high long")
 
 
+def _dealt_by_window(pieces: DataFrame, window: int) -> DataFrame:
+    """The same as ``_compared``, for anchors in any number of places."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = batch.column("piece").to_pylist()
+            counts = np.array([len(d) - window + 1 for d in data], np.int64)
+            windows = [xxhash.xxh3_64_intdigest(d[i : i + window]) for d in data for i in range(len(d) - window + 1)]
+            row = np.repeat(np.arange(len(data)), counts)
+            low = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            own = [batch.column(c).take(pa.array(row)) for c in ("anchor", "context")]
+            hashes = pa.array(np.array(windows, np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*own, pa.array(low), hashes], ["anchor", "context", "low", "window"])
+
+    windows = pieces.mapInArrow(cut, "anchor long, context long, low long, window long")
+    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    return windows.join(twice, "window").select("anchor", "context", "low", (F.col("low") + window).alias("high"))
+
+
 def _pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of one place for each context in ``wanted`` (_row, start, size, anchor, context).
 
@@ -267,7 +289,9 @@ def _pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(by_row, "_row").mapInArrow(cut, "anchor long, context long, piece binary")
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES, many: int = MANY
+) -> DataFrame:
     """Spans of bytes covered by repeated windows: (_row, _spans), for rows that have any.
 
     ``docs`` has (_row, text), where equal rows hold equal texts. Spans may
@@ -278,15 +302,18 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, shard_bytes: int = SHA
         anchored.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("context") != F.max("context")).alias("differs"))
         .where("n > 1")
-        .select("anchor", "differs")
+        .select("anchor", "differs", (F.col("n") > many).alias("crowded"))
     )
     places = settled(anchored.join(repeated, "anchor"))
     contexts = (
         places.where("differs")
-        .groupBy("anchor", "context")
+        .groupBy("anchor", "context", "crowded")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_row", "start", "size")).alias("at"))
     )
-    compared = _compared(_pieces(docs, contexts.select("at.*", "anchor", "context")), window, shard_bytes)
+    wanted = contexts.select("at.*", "anchor", "context", "crowded")
+    compared = _compared(_pieces(docs, wanted.where("not crowded")), window, shard_bytes).unionByName(
+        _dealt_by_window(_pieces(docs, wanted.where("crowded")), window)
+    )
     twice = contexts.where("n > 1").select("anchor", "context", F.lit(0).cast("long").alias("low"), F.col("at.size").cast("long").alias("high"))
     covers = compared.unionByName(twice).groupBy("anchor", "context").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     same = places.where("not differs").select("_row", "start", (F.col("start") + F.col("size")).alias("end"))
@@ -307,7 +334,9 @@ def without_spans(data: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int]
     return b"".join([*kept, data[at:]]), runs
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES, many: int = MANY
+) -> DataFrame:
     """``docs`` with the columns rest (binary), n_removed and n_spans, replacing any of those names.
 
     ``rest`` is what remains of the text's UTF-8 bytes without every byte
@@ -317,7 +346,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, shard_bytes: int = SH
     """
     docs = docs.drop("rest", "n_removed", "n_spans", "_row", "_spans", "_places")
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    joined = keyed.join(repeated_spans(keyed, window, shard_bytes), "_row", "left")
+    joined = keyed.join(repeated_spans(keyed, window, shard_bytes, many), "_row", "left")
     shape = docs.select("*", F.lit(b"").alias("rest"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans")).schema
     names = docs.columns
 

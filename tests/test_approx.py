@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from landed import tables_dir
 from tripwise.operators import approx
 from tripwise.operators import routes as R
 from tripwise.plans import tables as T

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import tables_dir
+from landed import tables_dir
 from tripwise.__main__ import main
 
 

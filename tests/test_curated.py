@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from conftest import tables_dir
+from landed import tables_dir
 from tripwise.plans.curated import AmendedPurchaseTable, IncrementalPurchaseTable
 from tripwise.sources.purchases import typed_purchases
 

@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables_dir
+from landed import tables_dir
 from tripwise.sources.exports import classify_lines, ingest_export_lines, quarantine_export_lines
 
 NULLS = {"", "NA", "NULL", "null", "N/A"}

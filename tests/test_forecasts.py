@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from landed import tables_dir
 from tripwise.operators.features import holdout_size
 from tripwise.operators.metrics import binary_metrics, classification_report
 from tripwise.plans import next_trip, repurchase, tables

@@ -170,7 +170,7 @@ def test_repurchase_one_class_training_predicts_that_class(spark):
 
 
 def test_segments_on_landed_data_satisfy_the_nearest_mean_law(spark):
-    from conftest import tables_dir
+    from landed import tables_dir
     from tripwise.plans import tables as T
     from tripwise.plans.segmentation import rfm_zscores
 

@@ -9,7 +9,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import tables_dir
+from landed import tables_dir
 from tripwise.functions import parse_amount, parse_day_first_date, parse_purchase_datetime
 from tripwise.operators import routes as R
 from tripwise.operators.rfm import rfm

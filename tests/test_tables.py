@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from conftest import tables_dir
+from landed import tables_dir
 from tripwise.plans import curated as C
 from tripwise.plans import exports as X
 from tripwise.plans import next_trip as N

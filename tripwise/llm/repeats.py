@@ -29,7 +29,7 @@ from tripwise.llm.words import slices
 WINDOW = 200
 #: Bytes of an anchor.
 ANCHOR = 32
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 #: Places of an anchor from which its surroundings no longer go to one task.
 MANY = 1 << 14
 _SHUFFLED = np.random.default_rng(1).integers(1, 1 << 32, 256, np.uint64).astype(np.uint32)

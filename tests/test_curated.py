@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import os
 
 from pyspark.sql import functions as F
@@ -82,3 +85,32 @@ def test_compacted_amendments_read_the_same(spark, scratch_dir):
     assert table.compact() == 1
     table.merge(corrections.where(F.col("correction_id") % 2 == 1), 2)
     assert rows_of_spark(table.read()) == rows_of_spark(once.read())
+
+
+def test_amendments_of_every_merge_count(spark, scratch_dir):
+    """Made-up bookings: cancelled then updated, amended twice at one time, unreadable values, merged bit by bit."""
+    at = [dt.datetime(2025, 1, d) for d in range(1, 6)]
+    purchases = spark.createDataFrame(
+        [(i, f"b{i}", "c", None, "A - B", Decimal("10.00"), 1) for i in range(1, 7)],
+        "purchase_id bigint, localizer_id string, fk_contact string, purchase_date date, route string, "
+        "gmv_success decimal(18,2), tickets int",
+    )
+    merges = [
+        [(1, "b1", at[0], "cancel", None, None), (2, "b2", at[3], "update", "7.50", "3")],
+        [(3, "b1", at[1], "update", "8.00", None), (4, "b2", at[2], "cancel", None, None)],
+        [(5, "b3", at[0], "update", "1.00", "1"), (6, "b3", at[0], "update", "2.00", "2")],
+        [(7, "b4", at[4], "update", "1,5", "x"), (8, "b5", at[0], "cancel", None, None)],
+    ]
+    table = AmendedPurchaseTable(spark, f"{scratch_dir}/amended")
+    table.initialize(purchases)
+    for i, rows in enumerate(merges):
+        table.merge(spark.createDataFrame(
+            rows, "correction_id bigint, localizer_id string, corrected_at timestamp_ntz, action string, "
+            "gmv_success string, total_tickets_quantity_success string"))
+        if i % 2:
+            table.compact()
+    found = {r.localizer_id: (r.gmv_success, r.tickets, r.last_correction_id) for r in table.read().collect()}
+    assert found == {
+        "b1": (Decimal("8.00"), 1, 3), "b2": (Decimal("7.50"), 3, 2), "b3": (Decimal("2.00"), 2, 6),
+        "b4": (None, 1, 7), "b6": (Decimal("10.00"), 1, None),
+    }

@@ -240,8 +240,12 @@ class AmendedPurchaseTable:
         )
         rows.write.mode("overwrite").parquet(self.base)
 
-    def merge(self, corrections: DataFrame, batch_id: int = 0) -> None:
-        """Record the deciding amendment of each booking in ``corrections`` as merge ``batch_id``."""
+    def merge(self, corrections: DataFrame, batch_id: int | None = None) -> None:
+        """Record the deciding amendment of each booking in ``corrections``.
+
+        Every merge adds to those before. A stream passes its ``batch_id``, so
+        that a replayed micro-batch replaces itself.
+        """
         self.decisions.write(deciding_corrections(corrections), batch_id)
 
     def compact(self) -> int | None:

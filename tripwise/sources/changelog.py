@@ -7,6 +7,8 @@ aggregates and for booking amendments merged on read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ class Changelog:
     """Rows written per batch; per key, the newest row (or the greatest) is the current table.
 
     Layout under ``path``: ``batches/batch_id=<n>`` holds the keys a
-    micro-batch changed; ``snapshots/upto=<n>`` holds the whole current table
-    as of batch ``n``, written by :meth:`compact`. Readers combine the newest
-    snapshot with the batches after it, so reads stay proportional to the
-    table plus recent changes however long the stream has run. Nothing is
-    deleted; a reader that started before a compaction still sees a
-    consistent table.
+    micro-batch changed; ``snapshots/number=<n>`` holds the whole current table
+    as :meth:`compact` found it, and ``covered/number=<n>`` which batches went
+    into it. Readers combine the newest snapshot with every batch it does not
+    cover, whatever that batch's id, so reads stay proportional to the table
+    plus recent changes however long the stream has run. Nothing is deleted; a
+    reader that started before a compaction still sees a consistent table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], combine: str = "newest"):
@@ -37,7 +39,12 @@ class Changelog:
     def exists(self) -> bool:
         return bool(self._ids("batches", "batch_id="))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch. An id given again replaces its batch, as in a replay; without one the batch is always new."""
+        if batch_id is None:
+            if self.combine == "newest":
+                raise ValueError("batches whose order matters need an id")
+            batch_id = uuid.uuid4().int >> 66
         batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
 
     def _ids(self, folder: str, prefix: str) -> list[int]:
@@ -54,16 +61,23 @@ class Changelog:
 
     def current(self, upto: int | None = None) -> DataFrame:
         """The newest row per key, over all batches or those up to batch ``upto``."""
-        snapshots = [n for n in self._ids("snapshots", "upto=") if upto is None or n <= upto]
+        ids = [n for n in self._ids("batches", "batch_id=") if upto is None or n <= upto]
+        return self._reduced(ids)
+
+    def _covered(self, number: int) -> set[int]:
+        return {r[0] for r in self.spark.read.parquet(f"{self.path}/covered/number={number}").collect()}
+
+    def _reduced(self, ids: list[int]) -> DataFrame:
+        """The current table from batches ``ids``, by way of the newest snapshot that covers no others."""
         batches = self.spark.read.parquet(f"{self.path}/batches")
-        if upto is not None:
-            batches = batches.where(F.col("batch_id") <= upto)
-        if snapshots:
-            base = snapshots[-1]
-            snap = self.spark.read.parquet(f"{self.path}/snapshots/upto={base}")
-            log = snap.withColumn("batch_id", F.lit(base)).unionByName(batches.where(F.col("batch_id") > base))
-        else:
-            log = batches
+        log = batches.where(F.col("batch_id").isin(ids))
+        for number in reversed(self._ids("snapshots", "number=")):
+            covered = self._covered(number)
+            if covered <= set(ids):
+                snapshot = self.spark.read.parquet(f"{self.path}/snapshots/number={number}")
+                later = batches.where(F.col("batch_id").isin([n for n in ids if n not in covered]))
+                log = snapshot.withColumn("batch_id", F.lit(max(covered))).unionByName(later)
+                break
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         if self.combine == "newest":
             pick = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
@@ -72,11 +86,14 @@ class Changelog:
         return log.groupBy(*self.keys).agg(pick).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def compact(self) -> int | None:
-        """Write the current table as a snapshot of the newest batch; returns that batch id."""
+        """Write the current table as a snapshot, if there are new batches; returns the greatest batch id."""
         ids = self._ids("batches", "batch_id=")
         if not ids:
             return None
-        upto = ids[-1]
-        if upto not in self._ids("snapshots", "upto="):
-            self.current(upto).write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
-        return upto
+        done = self._ids("snapshots", "number=")
+        if not done or self._covered(done[-1]) != set(ids):
+            number = done[-1] + 1 if done else 0
+            covered = self.spark.createDataFrame([(n,) for n in ids], "batch_id bigint")
+            covered.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/covered/number={number}")
+            self._reduced(ids).write.mode("overwrite").parquet(f"{self.path}/snapshots/number={number}")
+        return ids[-1]

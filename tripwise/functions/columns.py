@@ -15,10 +15,10 @@ NULL_TOKENS = ("NA", "NULL", "null", "N/A")
 
 MICROS_PER_DAY = 86_400_000_000
 
-_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_COUNT_PATTERN = r"^[0-9]+$"
+_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_COUNT_PATTERN = r"^[0-9]+\z"
 
 MONEY = "decimal(18,2)"
 

@@ -100,3 +100,17 @@ def test_handmade_lines(spark):
         ("b.csv", 3): ("unclosed_quote", 'L5,c5,03/03/2023,10:00:00,"Cut off,B'),
         ("b.csv", 4): ("field_count", "L6,c6,03/03/2023,10:00:00,A,B,10,1,extra"),
     }
+
+
+def test_long_and_stray_quotes(spark):
+    """Made-up lines with very long fields, quotes within words and repeated carriage returns."""
+    long_text = "x" * 1_000_000
+    lines = [
+        ("a,b,c", "header"), (f'"{long_text}",2,3', "ingested"), (f'"{long_text},2,3', "unclosed_quote"),
+        ('"' + '""' * 100_000 + '",2,3', "ingested"), ("," * 100_000 + '"', "unclosed_quote"),
+        ('5" pipe,c,"abc', "unclosed_quote"), ('5" pipe,c,d', "ingested"), ('"a"b,c,d', "field_count"),
+        ("1,2,3\r", "ingested"), ("a,b,c\r\r", "ingested"), ("a,b,c\r", "skipped"),
+    ]
+    rows = spark.createDataFrame([("f", i + 1, line) for i, (line, _) in enumerate(lines)], "file_name string, line_no bigint, line string")
+    found = {r.line_no: r.kind for r in classify_lines(rows).select("line_no", "kind").collect()}
+    assert [found[i + 1] for i in range(len(lines))] == [kind for _, kind in lines]

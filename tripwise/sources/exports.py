@@ -36,7 +36,11 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 # One comma-separated field, preceded by its comma: a quoted field with
 # doubled inner quotes, an unquoted field not starting with a quote, or empty.
-_COMMA_FIELD = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+# Runs are possessive, so that fields of any length match without backtracking.
+_OPEN_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_COMMA_FIELD = rf',({_OPEN_QUOTED}"|[^,"][^,]*+|)'
+# Whole fields, and then one whose quote is never closed.
+_UNCLOSED = rf'^(?:{_COMMA_FIELD}(?=,|\z))*+,{_OPEN_QUOTED}\z'
 
 _SOURCE_FIELDS = (
     "localizer_id",
@@ -62,7 +66,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'unclosed_quote' or 'field_count'; ``fields`` holds the unquoted field
     texts of parseable data lines.
     """
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.select("file_name", "line_no", "line", text.alias("text"))
     headers = base.where(F.col("line_no") == 1).select(
         "file_name", F.regexp_replace(F.col("text"), "^\ufeff", "").alias("header")
@@ -80,7 +84,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     joined = base.join(headers, "file_name", "left")
     comma = F.col("sep") == ","
     raw_tokens = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(_COMMA_FIELD), 1)
-    quotes = F.length(F.col("text")) - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
+    unclosed = F.concat(F.lit(","), F.col("text")).rlike(_UNCLOSED)
     parsed = joined.withColumns(
         {
             "_tokens": F.when(comma, raw_tokens).otherwise(F.split(F.col("text"), ";", -1)),
@@ -94,7 +98,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("text").rlike(r"(?U)^\s*$") | (F.col("text") == F.col("header")), F.lit("skipped"))
-        .when(comma & (F.col("_rebuilt") != F.col("text")) & (quotes % 2 == 1), F.lit("unclosed_quote"))
+        .when(comma & (F.col("_rebuilt") != F.col("text")) & unclosed, F.lit("unclosed_quote"))
         .when(F.col("_rebuilt") != F.col("text"), F.lit("field_count"))
         .when(F.size("fields") != F.size("names"), F.lit("field_count"))
         .otherwise(F.lit("ingested"))
@@ -102,16 +106,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("kind", kind).drop("_tokens", "_rebuilt")
 
 
-def _field(name: str) -> Column:
+def export_field(name: str) -> Column:
+    """The text under header ``name`` of a classified line; null if it is missing or stands for a missing value."""
     pos = F.array_position(F.col("names"), F.lit(name))
-    value = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
-    return null_if_token(value, NULL_TOKENS)
+    return null_if_token(F.get(F.col("fields"), (pos - 1).cast("int")), NULL_TOKENS)
 
 
-def ingest_export_lines(lines: DataFrame) -> DataFrame:
-    """Typed purchase rows from the parseable data lines of export files."""
+def ingest_export_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed purchase rows from the parseable data lines of export files, with further fields ``keep`` as text."""
     ok = classify_lines(lines).where(F.col("kind") == "ingested")
-    raw = ok.select("file_name", "line_no", *[_field(c).alias(c) for c in _SOURCE_FIELDS])
+    raw = ok.select("file_name", "line_no", *[export_field(c).alias(c) for c in (*_SOURCE_FIELDS, *keep)])
     parsed = raw.select(
         "file_name",
         "line_no",
@@ -122,9 +126,10 @@ def ingest_export_lines(lines: DataFrame) -> DataFrame:
         route_key("place_origin_departure", "place_destination_departure").alias("route"),
         parse_amount("gmv_success").alias("gmv_success"),
         parse_count("total_tickets_quantity_success").alias("tickets"),
+        *keep,
     )
     typed = parsed.withColumn("purchase_datetime", timestamp_at(F.col("purchase_date"), F.col("_time")))
-    return typed.select(*EXPORT_COLUMNS)
+    return typed.select(*EXPORT_COLUMNS, *keep)
 
 
 def quarantine_export_lines(lines: DataFrame) -> DataFrame:

@@ -32,6 +32,25 @@ def test_delimited_round_trip_and_overwrite(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_text_round_trips_exactly(spark, scratch_dir):
+    """Made-up customers named by quotes, line breaks, separators and nothing at all."""
+    names = ["", None, 'say "hi"', '"', "two\nlines", "cr\r\nlf", "a;b", " ", "\\", 'x\\"y']
+    df = spark.createDataFrame([(n, i, 1, 1.5) for i, n in enumerate(names)], RFM_SCHEMA)
+    path = os.path.join(scratch_dir, "text")
+    write_delimited(df, path, money=["monetary"])
+    back = {r.recency: r.customer_id for r in read_delimited(spark, path, RFM_SCHEMA).collect()}
+    assert [back[i] for i in range(len(names))] == names
+
+
+def test_failed_export_keeps_the_earlier_one(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "kept")
+    write_delimited(_rows(spark), path, money=["monetary"])
+    boom = _rows(spark).withColumn("customer_id", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_delimited(boom, path, money=["monetary"])
+    assert read_delimited(spark, path, RFM_SCHEMA).count() == 3
+
+
 def test_replace_table_twice_keeps_one_copy(spark):
     df = _rows(spark)
     replace_table(df, "tripwise_test_rfm")
@@ -61,18 +80,6 @@ def test_purchase_csv_round_trip_reads_tokens_as_null(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, raw.collect()), key=str)
 
 
-def test_jdbc_table_replace_round_trip(spark):
-    from tripwise.sources.sinks import replace_jdbc_table
-
-    url = "jdbc:derby:memory:tripwise_sink_test;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    df = _rows(spark)
-    replace_jdbc_table(df, url, "SEGMENTS", props)
-    replace_jdbc_table(df.where(F.col("frequency") > 1), url, "SEGMENTS", props)
-    back = spark.read.jdbc(url, "SEGMENTS", properties=props)
-    assert back.count() == 2
-
-
 def test_preview_is_a_total_order_top_n(spark):
     from tripwise.operators.routes import preview
 

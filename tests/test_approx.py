@@ -35,20 +35,17 @@ def _check_top(got: dict, counts: dict, k: int = 50) -> None:
 
 def test_top_routes_estimates_and_membership(clean):
     counts = {r["route"]: r["purchases"] for r in R.route_counts(clean).collect()}
-    got = {r["route"]: r["purchases_estimate"] for r in approx.approx_top_routes(clean, 50, rows_hint=20_000).collect()}
+    got = {r["route"]: r["purchases_estimate"] for r in approx.approx_top_routes(clean, 50).collect()}
     _check_top(got, counts)
 
 
-def test_top_routes_sampled_path(spark):
-    # Made-up purchases over 400 routes with counts falling off as 1 / rank.
-    n = 3_000_000
-    ranks = F.floor(F.lit(400.0) ** (F.rand(5)) ).cast("int")
-    rows = spark.range(n).select(F.concat(F.lit("r"), ranks.cast("string")).alias("route")).persist()
+def test_top_routes_among_many_near_equal_ones(spark):
+    """Made-up purchases over 60,000 routes, of which the first 60 are a little more frequent."""
+    rare = spark.range(600_000).select(F.concat(F.lit("r"), (F.col("id") % 60_000).cast("string")).alias("route"))
+    often = spark.range(60 * 200).select(F.concat(F.lit("r"), (F.col("id") % 60).cast("string")).alias("route"))
+    rows = rare.unionByName(often)
     counts = {r["route"]: r["n"] for r in rows.groupBy("route").agg(F.count(F.lit(1)).alias("n")).collect()}
-    got = {r["route"]: r["purchases_estimate"]
-           for r in approx.approx_top_routes(rows, 50, rows_hint=n, target_hits=20_000, pilot_rows=50_000).collect()}
-    _check_top(got, counts)
-    rows.unpersist()
+    _check_top({r["route"]: r["purchases_estimate"] for r in approx.approx_top_routes(rows).collect()}, counts)
 
 
 def test_gap_quantiles_rank_within_one_percent(clean):

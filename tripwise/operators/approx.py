@@ -4,9 +4,8 @@ Each estimate is a mergeable sketch built map-side, so the shuffle carries
 one small sketch per route and partition instead of the rows:
 
 * distinct customers per route: a DataSketches HLL sketch (``hll_sketch_agg``);
-* purchases per route among the most popular: a sample sized from a pilot
-  ranks the routes, and only the routes near or above the cut are counted
-  exactly;
+* purchases per route among the most popular: a frequent-items sketch
+  (``approx_top_k``);
 * gap quantiles per route: Greenwald-Khanna summaries (``percentile_approx``).
 """
 
@@ -24,7 +23,8 @@ def route_reach(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
     routes stay in their compact exact list form, so memory follows each
     route's customers instead of a dense register array per route.
     """
-    sketch = F.hll_sketch_agg(F.col("fk_contact"), lg_config_k)
+    # Sketches skip empty text, so every key gets a mark in front.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col("fk_contact")), lg_config_k)
     return clean.groupBy("route").agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate"))
 
 
@@ -44,49 +44,15 @@ def days_to_next_quantiles(successors: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def approx_top_routes(
-    clean: DataFrame,
-    k: int = 50,
-    rows_hint: int | None = None,
-    target_hits: int = 40_000,
-    pilot_rows: int = 200_000,
-    margin: float = 0.03,
-    max_candidates: int = 10_000,
-    seed: int = 42,
-) -> DataFrame:
+def approx_top_routes(clean: DataFrame, k: int = 50, tracked: int = 500_000) -> DataFrame:
     """(route, purchases_estimate) for the ``k`` most purchased routes.
 
-    A pilot sample of about ``pilot_rows`` rows estimates the count of the
-    ``k``-th route. The main sample is then drawn so that route expects about
-    ``target_hits`` sampled rows (a relative standard error near 0.5 %);
-    every route whose sampled count is within ``margin`` of the ``k``-th
-    sampled count becomes a candidate (at most ``max_candidates``, filtered on
-    the executors), and only the candidates are counted exactly, in one
-    filtered pass. The shuffle therefore carries sampled
-    counts and a bounded candidate set instead of every distinct route.
-    When the data is too small for sampling to help, counting is exact.
+    Each task keeps a frequent-items sketch of at most ``tracked`` routes and
+    the sketches are merged, so the rows are read once and never shuffled.
+    Counts are exact while there are fewer routes than that; beyond, the error
+    is at most 3.5 / ``tracked`` of all purchases.
     """
-    fraction = 1.0
-    if rows_hint and rows_hint > pilot_rows:
-        pilot_fraction = pilot_rows / rows_hint
-        pilot = _ranked(clean.sample(fraction=pilot_fraction, seed=seed), k)
-        if len(pilot) == k and pilot[-1]["n"] > 0:
-            fraction = min(1.0, target_hits / (pilot[-1]["n"] / pilot_fraction))
-    if fraction >= 1.0:
-        counted = clean.groupBy("route").agg(F.count(F.lit(1)).cast("double").alias("purchases_estimate"))
-        return counted.orderBy(F.desc("purchases_estimate"), F.asc("route")).limit(k)
-    counts = clean.sample(fraction=fraction, seed=seed + 1).groupBy("route").agg(F.count(F.lit(1)).alias("n"))
-    ranked = counts.orderBy(F.desc("n"), F.asc("route"))
-    cut = ranked.limit(k).collect()
-    floor = (1.0 - margin) * cut[-1]["n"] if len(cut) == k else 0
-    sampled = ranked.where(F.col("n") >= F.lit(floor)).limit(max_candidates).collect()
-    names = [r["route"] for r in sampled]
-    exact = clean.where(F.col("route").isin(names)).groupBy("route").agg(
-        F.count(F.lit(1)).cast("double").alias("purchases_estimate")
+    top = clean.agg(F.expr(f"approx_top_k(route, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("route"), F.col("t.count").cast("double").alias("purchases_estimate")
     )
-    return exact.orderBy(F.desc("purchases_estimate"), F.asc("route")).limit(k)
-
-
-def _ranked(df: DataFrame, limit: int) -> list:
-    counts = df.groupBy("route").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("route"))
-    return counts.limit(limit).collect()

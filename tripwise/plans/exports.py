@@ -27,8 +27,7 @@ def approx_route_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_routes_approx(spark: SparkSession, tables_dir: str, k: int = tables.TOP_ROUTES) -> DataFrame:
     """About the ``k`` most purchased routes, ranked from a sample and counted exactly."""
-    rows_hint = spark.read.parquet(table_path(tables_dir, "ticket_purchases")).count()
-    return approx.approx_top_routes(tables.purchases_clean(spark, tables_dir), k, rows_hint=rows_hint)
+    return approx.approx_top_routes(tables.purchases_clean(spark, tables_dir), k)
 
 
 def approx_days_to_next_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ through the driver.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -55,7 +57,6 @@ def kmeans_clusters(
     seed: int = 42,
     max_iter: int = 300,
     partitions: int | None = None,
-    max_refine: int = 100,
     tol: float = 1e-4,
 ) -> DataFrame:
     """(key, cluster): Euclidean k-means with at most ``k`` clusters.
@@ -65,7 +66,8 @@ def kmeans_clusters(
     input, seed and ``partitions`` give the same clusters however ``points``
     is partitioned.
     Spark's fit stops when no centre moves more than ``tol``; the Lloyd steps
-    that follow then settle the last assignments exactly.
+    that follow then settle the last assignments exactly. Both together take
+    at most ``max_iter`` iterations; a warning says if customers still moved.
     """
     points = points.select(key, *cols)
     if partitions is None:
@@ -82,12 +84,14 @@ def kmeans_clusters(
         ).fit(features)
         centres = [(i, list(map(float, c))) for i, c in enumerate(model.clusterCenters())]
         base = features.drop("_features")
-        for _ in range(max_refine):
+        for _ in range(max_iter - model.summary.numIter):
             means = _means(base.withColumn("_cluster", _nearest(centres, cols)), "_cluster", cols)
             changed = base.where(_nearest(centres, cols) != _nearest(means, cols)).count()
             centres = means
             if changed == 0:
                 break
+        else:
+            warnings.warn(f"segments had not settled after {max_iter} iterations", stacklevel=2)
         return base.select(key, _nearest(centres, cols).cast("int").alias("cluster"))
     finally:
         features.unpersist()

@@ -10,12 +10,13 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tripwise.plans.run import customer_analytics
+from tripwise.plans.run import analyse_purchases, customer_analytics
+from tripwise.sources.purchases import read_purchase_csv, typed_purchases
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tripwise", description=__doc__.splitlines()[0])
-    parser.add_argument("tables_dir", help="folder holding ticket_purchases.parquet")
+    parser.add_argument("tables_dir", help="folder holding ticket_purchases.parquet, or delimited files with --sep")
     parser.add_argument("out_dir", help="folder for the segment, next-trip and repurchase outputs")
     parser.add_argument("--as-of", default="2025-09-10", help="reference date for RFM and segments")
     parser.add_argument("--cutoff", default="2024-01-01", help="cutoff date for the repurchase forecasts")
@@ -24,12 +25,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--test-share", type=float, default=0.2, help="share of customers held out")
     parser.add_argument("--seed", type=int, default=42, help="seed of the holdout split and k-means")
     parser.add_argument("--segment-table", default="segmentacao_clientes", help="catalog table for segments")
+    parser.add_argument("--sep", help="read tables_dir as text files with a header and this separator, such as ';'")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tripwise").getOrCreate()
-    summary = customer_analytics(
-        spark,
-        args.tables_dir,
-        args.out_dir,
+    options = dict(
         as_of=args.as_of,
         cutoff=args.cutoff,
         k=args.k,
@@ -38,6 +37,11 @@ def main(argv: list[str] | None = None) -> None:
         seed=args.seed,
         segment_table=args.segment_table,
     )
+    if args.sep:
+        purchases = typed_purchases(read_purchase_csv(spark, args.tables_dir, args.sep))
+        summary = analyse_purchases(purchases, args.out_dir, **options)
+    else:
+        summary = customer_analytics(spark, args.tables_dir, args.out_dir, **options)
     for row in summary.collect():
         print(f"{row['output']}\t{row['rows']}")
 

@@ -43,10 +43,11 @@ class NextRouteModel:
     Spark's averaged loss with ``n`` training rows; the intercept is not
     penalised. ``encoding='code'`` feeds the route's 0-based code-point rank as
     one number; ``encoding='onehot'`` gives each training route its own
-    indicator.
+    indicator. ``max_routes`` is the number of top routes the purchases were
+    restricted to; it bounds what the fit fetches.
     """
 
-    def __init__(self, C: float = 1.0, max_iter: int = 1000, encoding: str = "code", max_routes: int = 1000):
+    def __init__(self, C: float = 1.0, max_iter: int = 1000, encoding: str = "code", max_routes: int = 50):
         if encoding not in ("code", "onehot"):
             raise ValueError("encoding must be 'code' or 'onehot'")
         self.max_routes = max_routes

@@ -19,7 +19,7 @@ from tripwise.operators.features import holdout_split, materialize
 from tripwise.operators.metrics import classification_report, mean_absolute_error
 from tripwise.operators.next_route import NextRouteModel, knn_days
 from tripwise.plans import tables
-from tripwise.plans.workspace import run_dir
+from tripwise.plans.workspace import export_dir
 from tripwise.sources.purchases import require_inputs, table_path
 from tripwise.sources.sinks import write_delimited
 
@@ -39,11 +39,12 @@ class NextTripForecast:
         max_iter: int = 1000,
         n_neighbors: int = 5,
         encoding: str = "code",
+        top: int = tables.TOP_ROUTES,
     ):
-        self.split = materialize(holdout_split(transitions, "fk_contact", test_share, seed))
+        self.split = holdout_split(materialize(transitions), "fk_contact", test_share, seed)
         self.train = self.split.where(~F.col("is_test"))
         self.test = self.split.where(F.col("is_test"))
-        self.model = NextRouteModel(C=C, max_iter=max_iter, encoding=encoding).fit(self.train)
+        self.model = NextRouteModel(C=C, max_iter=max_iter, encoding=encoding, max_routes=top).fit(self.train)
         self.n_neighbors = n_neighbors
 
     def routes(self) -> DataFrame:
@@ -89,13 +90,13 @@ def _forecast(spark: SparkSession, tables_dir: str, **kw) -> NextTripForecast:
 
 def transition_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 80/20 split of the transition customers."""
-    return holdout_split(tables.last_transitions(spark, tables_dir).select("fk_contact"), "fk_contact")
+    return holdout_split(materialize(tables.last_transitions(spark, tables_dir).select("fk_contact")), "fk_contact")
 
 
 def next_route_forecast_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out next-route forecast, published as ``previsoes_trecho_final.csv``."""
     routes = _forecast(spark, tables_dir).routes()
-    write_delimited(routes, os.path.join(run_dir(spark, "next-route"), ROUTE_FORECAST_FILE))
+    write_delimited(routes, os.path.join(export_dir(spark), ROUTE_FORECAST_FILE))
     return routes
 
 
@@ -107,16 +108,16 @@ def next_route_forecast_onehot(spark: SparkSession, tables_dir: str) -> DataFram
 def next_trip_forecast_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out route and days forecasts, scored, published as ``previsoes_finais.csv``."""
     trips = materialize(_forecast(spark, tables_dir).trips())
-    out = run_dir(spark, "next-trip")
+    out = export_dir(spark)
     write_delimited(trips.select(*TRIP_COLUMNS), os.path.join(out, TRIP_FORECAST_FILE))
-    write_delimited(route_report(trips), os.path.join(out, "route_report"))
-    write_delimited(days_mae(trips), os.path.join(out, "days_mae"))
+    write_delimited(route_report(trips), os.path.join(out, "next_trip_route_report"))
+    write_delimited(days_mae(trips), os.path.join(out, "next_trip_days_mae"))
     return trips.select(*TRIP_COLUMNS)
 
 
 def next_route_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-route precision, recall, F1 and support of the learned forecast."""
-    return route_report(_forecast(spark, tables_dir).trips())
+    return route_report(_forecast(spark, tables_dir).routes())
 
 
 def next_trip_days_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,10 +132,13 @@ def next_route_baseline_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 def next_route_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's latest top route and the model's suggested next route."""
-    forecast = _forecast(spark, tables_dir)
-    latest = R.latest_purchase(tables.top_route_purchases(spark, tables_dir)).select(
-        "fk_contact", F.col("latest_route").alias("last_route")
-    )
+    return recommend_routes(tables.top_route_purchases(spark, tables_dir))
+
+
+def recommend_routes(popular: DataFrame, top: int = tables.TOP_ROUTES) -> DataFrame:
+    """(fk_contact, last_route, recommended_route) for every customer of ``popular``, purchases on ``top`` routes."""
+    forecast = NextTripForecast(R.last_transitions(popular), top=top)
+    latest = R.latest_purchase(popular).select("fk_contact", F.col("latest_route").alias("last_route"))
     return forecast.model.predict(latest, route="last_route", out="recommended_route").select(
         "fk_contact", "last_route", "recommended_route"
     )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import floor_days_between
@@ -109,6 +109,61 @@ def rfm_and_examples(
     return rfm_df, examples
 
 
+class RepurchaseModel:
+    """Logistic regression from RFM to the chance of buying.
+
+    Features are standardised with training means and population deviations.
+    The L2 penalty has weight ``C`` on the summed loss; the default keeps it
+    light, enough to keep the fit finite on separable data without pulling
+    boundary customers across the 0.5 cut. A one-class training set predicts
+    that class for everyone.
+    """
+
+    def __init__(self, train: DataFrame, C: float = 100.0, max_iter: int = 100):
+        """Fit on ``train`` (recency, frequency, monetary, label)."""
+        self.stats = fit_standardizer(train, list(FEATURES))
+        self.model = None
+        counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+        self.constant = float(next(iter(counts), 0))
+        if len(counts) == 2:
+            n = sum(counts.values())
+            prepared = (
+                self._features(train)
+                .withColumn("label_d", F.col("label").cast("double"))
+                .coalesce(partitions_for(n))
+                .persist()
+            )
+            try:
+                self.model = LogisticRegression(
+                    featuresCol="features",
+                    labelCol="label_d",
+                    family="binomial",
+                    regParam=1.0 / (C * n),
+                    elasticNetParam=0.0,
+                    standardization=False,
+                    maxIter=max_iter,
+                ).fit(prepared)
+            finally:
+                prepared.unpersist()
+
+    def _features(self, df: DataFrame) -> DataFrame:
+        assemble = VectorAssembler(inputCols=[f"{c}_z" for c in FEATURES], outputCol="features")
+        return assemble.transform(standardize(df, self.stats))
+
+    def with_probability(self, df: DataFrame, name: str = "probability") -> DataFrame:
+        """``df`` with the chance of buying as column ``name``."""
+        if self.model is None:
+            return df.withColumn(name, F.lit(self.constant))
+        scored = self.model.transform(self._features(df))
+        return scored.withColumn(name, vector_to_array("probability").getItem(1)).select(*df.columns, name)
+
+
+def _split(examples: DataFrame, label: str, test_share: float, seed: int) -> DataFrame:
+    """``examples``, computed already, with one label and whether each customer is held out."""
+    data = examples.select("customer_id", *FEATURES, F.col(label).cast("int").alias("label"))
+    return holdout_split(data, "customer_id", test_share, seed)
+
+
 def repurchase_forecast(
     examples: DataFrame,
     label: str,
@@ -117,57 +172,53 @@ def repurchase_forecast(
     C: float = 100.0,
     max_iter: int = 100,
 ) -> DataFrame:
-    """Held-out customers with the probability of buying and a 0/1 prediction.
-
-    Features are standardised with training means and population
-    deviations. The model is an L2 logistic regression with weight ``C`` on
-    the summed loss; the default keeps the penalty light, enough to keep the
-    fit finite on separable data without pulling boundary customers across
-    the 0.5 cut. A one-class training set predicts that class for everyone.
-    Prediction is 1 when the probability exceeds 0.5.
-    """
-    data = examples.select("customer_id", *FEATURES, F.col(label).cast("int").alias("label"))
-    split = materialize(holdout_split(data, "customer_id", test_share, seed))
-    train = split.where(~F.col("is_test"))
-    test = split.where(F.col("is_test"))
-    stats = fit_standardizer(train, list(FEATURES))
-    z_cols = [f"{c}_z" for c in FEATURES]
-    assemble = VectorAssembler(inputCols=z_cols, outputCol="features")
-    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-    n = sum(counts.values())
-    if len(counts) < 2:
-        constant = float(next(iter(counts))) if counts else 0.0
-        probability = F.lit(constant)
-        scored = test.withColumn("probability", probability)
-    else:
-        prepared = (
-            assemble.transform(standardize(train, stats))
-            .withColumn("label_d", F.col("label").cast("double"))
-            .coalesce(partitions_for(n))
-            .persist()
-        )
-        try:
-            model = LogisticRegression(
-                featuresCol="features",
-                labelCol="label_d",
-                family="binomial",
-                regParam=1.0 / (C * n),
-                elasticNetParam=0.0,
-                standardization=False,
-                maxIter=max_iter,
-            ).fit(prepared)
-        finally:
-            prepared.unpersist()
-        scored = model.transform(assemble.transform(standardize(test, stats))).withColumn(
-            "probability", vector_to_array("probability").getItem(1)
-        )
-    return scored.select(
-        "customer_id", "recency", "frequency", "monetary", "label",
-        F.col("probability").cast("double").alias("probability"),
+    """Held-out customers with the probability of buying and a prediction, 1 when it exceeds 0.5."""
+    split = _split(materialize(examples), label, test_share, seed)
+    model = RepurchaseModel(split.where(~F.col("is_test")), C, max_iter)
+    return model.with_probability(split.where("is_test")).select(
+        "customer_id", "recency", "frequency", "monetary", "label", "probability",
         (F.col("probability") > 0.5).cast("int").alias("prediction"),
     )
 
 
+def current_scores(typed: DataFrame, as_of: str = tables.AS_OF, cutoff: str = CUTOFF) -> DataFrame:
+    """Every customer's RFM at ``as_of`` and chance of buying within 7 and 30 days from then.
+
+    The models are those of the held-out forecasts, fitted on their training
+    customers at ``cutoff``.
+    """
+    examples = materialize(repurchase_examples(typed, cutoff))
+    scored = repurchase_examples(typed, as_of, ())
+    for h in HORIZONS:
+        train = _split(examples, f"label_{h}d", 0.2, 42).where(~F.col("is_test"))
+        scored = RepurchaseModel(train).with_probability(scored, f"probability_{h}d")
+    return scored
+
+
+def calibration(forecasts: dict[int, DataFrame]) -> DataFrame:
+    """Predicted and observed repurchase rate by tenth of the held-out customers, for each horizon in days.
+
+    Customers are counted by probability first, so that the ranking window
+    sees each probability once.
+    """
+    report = None
+    for days, forecast in forecasts.items():
+        counts = forecast.groupBy("probability").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bought"))
+        lower = F.sum("n").over(Window.orderBy("probability")) - F.col("n")
+        total = F.sum("n").over(Window.partitionBy())
+        own = (
+            counts.withColumn("decile", (F.floor(lower * 10 / total) + 1).cast("int"))
+            .groupBy(F.lit(days).alias("horizon_days"), "decile")
+            .agg(
+                F.sum("n").alias("customers"),
+                (F.sum(F.col("probability") * F.col("n")) / F.sum("n")).alias("predicted_rate"),
+                (F.sum("bought") / F.sum("n")).alias("observed_rate"),
+            )
+        )
+        report = own if report is None else report.unionByName(own)
+    return report
+
+
 def repurchase_examples_job(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """RFM at the cutoff with 7- and 30-day labels."""
     return repurchase_examples(tables.purchases_typed(spark, tables_dir), cutoff)
@@ -193,6 +244,17 @@ def repurchase_30d_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
     return binary_metrics(materialize(repurchase_30d_forecast(spark, tables_dir)))
 
 
+def repurchase_current_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who is likely to buy in the coming week and month."""
+    return current_scores(tables.purchases_typed(spark, tables_dir))
+
+
+def repurchase_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the forecast probabilities can be taken at their word."""
+    examples = materialize(repurchase_examples_job(spark, tables_dir))
+    return calibration({h: repurchase_forecast(examples, f"label_{h}d") for h in HORIZONS})
+
+
 # Reference SQL (DuckDB dialect) for the examples at the default cutoff.
 REPURCHASE_EXAMPLES_SQL = f"""WITH {tables.TYPED_PURCHASES_CTE},
 r AS (SELECT * FROM typed WHERE fk_contact IS NOT NULL AND purchase_datetime IS NOT NULL)

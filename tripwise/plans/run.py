@@ -9,18 +9,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tripwise.operators import routes as R
 from tripwise.operators.features import materialize
 from tripwise.plans.next_trip import TRIP_COLUMNS, TRIP_FORECAST_FILE, NextTripForecast
 from tripwise.plans.repurchase import repurchase_forecast, rfm_and_examples
 from tripwise.plans.segmentation import SEGMENT_TABLE, publish_segments, segment_customers
-from tripwise.plans.workspace import run_dir
-from tripwise.sources.purchases import clean_purchases, read_ticket_purchases, require_inputs, table_path, typed_purchases
+from tripwise.plans.workspace import export_dir
+from tripwise.sources.exports import ingest_export_lines
+from tripwise.sources.purchases import (
+    clean_purchases,
+    read_table,
+    read_ticket_purchases,
+    require_inputs,
+    table_path,
+    typed_purchases,
+)
 from tripwise.sources.sinks import write_delimited
 
 
+FILES_TABLE = f"{SEGMENT_TABLE}_arquivos"
+
+
 def customer_analytics(
     spark: SparkSession,
     tables_dir: str,
@@ -40,6 +52,22 @@ def customer_analytics(
     """
     require_inputs(spark, [table_path(tables_dir, "ticket_purchases")])
     typed = typed_purchases(read_ticket_purchases(spark, tables_dir))
+    return analyse_purchases(typed, out_dir, as_of, cutoff, k, top, test_share, seed, segment_table)
+
+
+def analyse_purchases(
+    typed: DataFrame,
+    out_dir: str,
+    as_of: str = "2025-09-10",
+    cutoff: str = "2024-01-01",
+    k: int = 4,
+    top: int = 50,
+    test_share: float = 0.2,
+    seed: int = 42,
+    segment_table: str = SEGMENT_TABLE,
+) -> DataFrame:
+    """The same for typed purchases from any source."""
+    spark = typed.sparkSession
     written = []
 
     rfm_df, examples = rfm_and_examples(typed, as_of, cutoff)
@@ -48,17 +76,31 @@ def customer_analytics(
     written.append(("segments", segments.count()))
 
     transitions = R.last_transitions(R.top_route_purchases(clean_purchases(typed), top))
-    trips = materialize(NextTripForecast(transitions, test_share, seed).trips().select(*TRIP_COLUMNS))
+    trips = materialize(NextTripForecast(transitions, test_share, seed, top=top).trips().select(*TRIP_COLUMNS))
     write_delimited(trips, os.path.join(out_dir, TRIP_FORECAST_FILE))
     written.append(("next_trip", trips.count()))
 
     for h in (7, 30):
         forecast = materialize(repurchase_forecast(examples, f"label_{h}d", test_share, seed))
-        write_delimited(forecast, os.path.join(out_dir, f"repurchase_{h}d"))
+        write_delimited(forecast, os.path.join(out_dir, f"repurchase_{h}d"), money=["monetary"])
         written.append((f"repurchase_{h}d", forecast.count()))
     return spark.createDataFrame(written, "output string, rows bigint")
 
 
 def customer_analytics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full run with the default parameters, into a fresh output folder."""
-    return customer_analytics(spark, tables_dir, run_dir(spark, "customer-analytics"))
+    """The full run with the default parameters, replacing the last run's outputs."""
+    return customer_analytics(spark, tables_dir, os.path.join(export_dir(spark), "customer_analytics"))
+
+
+def customer_analytics_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full run straight from delimited export files; returns the segments.
+
+    The files name no purchase id, so a row's place in them stands for it:
+    files by name, then lines.
+    """
+    lines = read_table(spark, tables_dir, "export_lines")
+    files = lines.select("file_name").distinct().withColumn("_file", F.row_number().over(Window.orderBy("file_name")))
+    rows = ingest_export_lines(lines).join(files, "file_name")
+    numbered = rows.withColumn("purchase_id", F.shiftleft(F.col("_file").cast("bigint"), 40) + F.col("line_no"))
+    analyse_purchases(numbered, os.path.join(export_dir(spark), "customer_analytics_from_files"), segment_table=FILES_TABLE)
+    return spark.table(FILES_TABLE)

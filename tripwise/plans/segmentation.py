@@ -10,9 +10,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tripwise.operators.features import fit_standardizer, materialize, standardize
 from tripwise.operators.rfm import RFM_COLUMNS
-from tripwise.operators.segments import kmeans_clusters, name_segments
+from tripwise.operators.segments import AT_RISK, CASUAL, LOYAL, VIP, kmeans_clusters, name_segments
 from tripwise.plans import tables
-from tripwise.plans.workspace import run_dir
+from tripwise.plans.workspace import export_dir
 from tripwise.sources.purchases import require_inputs, table_path
 from tripwise.sources.sinks import read_delimited, replace_table, write_delimited
 
@@ -47,6 +47,16 @@ def segment_customers(
     return named.select(*RFM_COLUMNS, "segment")
 
 
+def customer_segments_given_names(
+    spark: SparkSession, tables_dir: str, names: tuple[str, ...] = (AT_RISK, LOYAL, VIP, CASUAL)
+) -> DataFrame:
+    """RFM with each customer's cluster and the name an analyst gave that cluster, one for each number."""
+    kept = materialize(tables.customer_rfm(spark, tables_dir))
+    clusters = kmeans_clusters(rfm_zscores(kept), k=len(names))
+    segment = F.get(F.array(*[F.lit(n) for n in names]), F.col("cluster"))
+    return kept.join(clusters, "customer_id", "left").select(*RFM_COLUMNS, "cluster", segment.alias("segment"))
+
+
 def publish_segments(segments: DataFrame, out_dir: str, table: str = SEGMENT_TABLE) -> DataFrame:
     """Write the segments as a ';' file folder and replace the SQL table; return the table."""
     write_delimited(segments, os.path.join(out_dir, SEGMENT_FILE), money=["monetary"])
@@ -55,13 +65,12 @@ def publish_segments(segments: DataFrame, out_dir: str, table: str = SEGMENT_TAB
 
 def rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(customer_id, cluster) by k-means with k = 4 on the RFM z-scores."""
-    z = rfm_zscores(tables.customer_rfm(spark, tables_dir))
-    return kmeans_clusters(z)
+    return kmeans_clusters(rfm_zscores(materialize(tables.customer_rfm(spark, tables_dir))))
 
 
 def rfm_zscores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardised RFM at 2025-09-10."""
-    return rfm_zscores(tables.customer_rfm(spark, tables_dir))
+    return rfm_zscores(materialize(tables.customer_rfm(spark, tables_dir)))
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +82,7 @@ def customer_segmentation_export(spark: SparkSession, tables_dir: str) -> DataFr
     """Segment customers and publish them as ``clientes_segmentados.csv`` and a SQL table."""
     require_inputs(spark, [table_path(tables_dir, "ticket_purchases")])
     segments = customer_segments(spark, tables_dir)
-    return publish_segments(segments, run_dir(spark, "segments"))
+    return publish_segments(segments, export_dir(spark))
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def segment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_rfm_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish RFM as a ';' file folder for BI tools and return it as read back."""
-    path = os.path.join(run_dir(spark, "rfm-export"), "customer_rfm")
+    path = os.path.join(export_dir(spark), "customer_rfm")
     write_delimited(tables.customer_rfm(spark, tables_dir), path, money=["monetary"])
     return read_delimited(spark, path, RFM_SCHEMA)
 

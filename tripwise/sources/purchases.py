@@ -90,7 +90,8 @@ def read_purchase_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     Every column is read as text by header name (never by position), the
     missing-value tokens and empty fields become ``NULL``, and the required
     columns are checked. ``purchase_id`` and ``exported_at`` are optional in
-    such files and come back null when absent.
+    such files: rows without an id are numbered in file order, which then
+    decides between purchases of one day, and export times come back null.
     """
     require_inputs(spark, [path])
     text = (
@@ -99,6 +100,9 @@ def read_purchase_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -108,7 +112,7 @@ def read_purchase_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     cols = []
     for c in RAW_PURCHASE_COLUMNS:
         if c == "purchase_id":
-            value = F.col(c).try_cast("bigint") if c in text.columns else F.lit(None).cast("bigint")
+            value = F.col(c).try_cast("bigint") if c in text.columns else F.monotonically_increasing_id()
         elif c == "exported_at":
             value = F.col(c).try_cast("timestamp_ntz") if c in text.columns else F.lit(None).cast("timestamp_ntz")
         else:
@@ -124,12 +128,13 @@ def _as_bigint(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("bigint").alias(name)
 
 
-def typed_purchases(raw: DataFrame) -> DataFrame:
+def typed_purchases(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per landed row, repeated rows included.
 
     Dates are day-first with a four-digit year, times 24-hour ``H:m:s``,
     amounts plain decimals with at most two places, ticket counts digits only,
-    and the route is ``origin - destination`` exactly as written.
+    and the route is ``origin - destination`` exactly as written. Raw columns
+    named in ``keep`` are carried along.
 
     Two projections: the first parses the date and splits the time once, the
     second combines them, so no parse is repeated within a row.
@@ -144,6 +149,7 @@ def typed_purchases(raw: DataFrame) -> DataFrame:
         parse_amount("gmv_success").alias("gmv_success"),
         parse_count("total_tickets_quantity_success").alias("tickets"),
         F.col("exported_at"),
+        *keep,
     )
     return parsed.select(
         "purchase_id",
@@ -155,6 +161,7 @@ def typed_purchases(raw: DataFrame) -> DataFrame:
         "gmv_success",
         "tickets",
         "exported_at",
+        *keep,
     )
 
 

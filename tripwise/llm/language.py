@@ -93,19 +93,19 @@ class Profiles(NamedTuple):
 def learn_profiles(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) -> Profiles:
     """Profiles from the text and lang of those rows of ``docs`` that ``may_learn`` allows.
 
-    Each language is learned from at most ``sample`` documents, the same ones
-    on every run, whole texts each. Rows without a language are left out.
+    Each language is learned from about ``sample`` documents, all if it has no
+    more, the same ones on every run, whole texts each. Rows without a language are left out.
     """
-    by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where(may_learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", "lang")
-        .withColumn("turn", F.row_number().over(by_chance))
-        .where(F.col("turn") <= sample)
-        .select("doc_id", "lang")
-        .distinct()
+    known = docs.where(may_learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    # One row for each language, of which there are a few thousand at most.
+    sizes = known.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_documents"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    texts = (
+        known.select("doc_id", "lang", "text")
+        .join(F.broadcast(sizes), F.col("lang") == F.col("_lang"))
+        .where(chance * F.col("_documents") < sample)
+        .select("lang", "text")
     )
-    texts = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -298,7 +298,8 @@ def repeated_spans(
     overlap and come in any order.
     """
     anchored = _anchored(docs, window)
-    repeated = (
+    # Computed by itself, so that the join below can divide a very common anchor.
+    repeated = settled(
         anchored.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("context") != F.max("context")).alias("differs"))
         .where("n > 1")

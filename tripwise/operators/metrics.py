@@ -8,7 +8,7 @@ Every score is an aggregate. The classification report first counts
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ("label", "precision", "recall", "f1", "support")
@@ -121,3 +121,72 @@ def binary_metrics(df: DataFrame, label: str = "label", probability: str = "prob
         "rows bigint, positives bigint, accuracy double, precision double, recall double, f1 double, "
         "area_under_roc double",
     )
+
+
+def with_counts_below(counts: DataFrame, groups: list[str], probability: str, measures: list[str]) -> DataFrame:
+    """Add ``<measure>_below``, each measure's sum over the group's rows with a lower probability, and ``<measure>_total``.
+
+    ``counts`` holds one row per group and probability. Rows are dealt out by
+    steps of the log-odds, so a large group is ordered by many tasks; only the
+    sums per step, a few thousand a group, are accumulated in one.
+    """
+    p, tiny = F.col(probability), F.lit(1e-300)
+    log_odds = F.log(F.greatest(p, tiny)) - F.log(F.greatest(1 - p, tiny))
+    stepped = counts.withColumn("_step", F.floor(log_odds * 64))
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (
+        stepped.groupBy(*groups, "_step")
+        .agg(*[F.sum(m).alias(f"_{m}") for m in measures])
+        .select(
+            *groups,
+            "_step",
+            *[F.coalesce(F.sum(f"_{m}").over(before), F.lit(0)).alias(f"_{m}_before") for m in measures],
+            *[F.sum(f"_{m}").over(group).alias(f"{m}_total") for m in measures],
+        )
+    )
+    within = Window.partitionBy(*groups, "_step").orderBy(probability).rowsBetween(Window.unboundedPreceding, -1)
+    lower = {f"{m}_below": F.coalesce(F.sum(m).over(within), F.lit(0)) for m in measures}
+    return (
+        stepped.withColumns(lower)
+        .join(steps, [*groups, "_step"])
+        .select(
+            *counts.columns,
+            *[(F.col(f"{m}_below") + F.col(f"_{m}_before")).alias(f"{m}_below") for m in measures],
+            *[f"{m}_total" for m in measures],
+        )
+    )
+
+
+def binary_metrics_by_group(df: DataFrame, groups: list[str], label: str = "label", probability: str = "probability") -> DataFrame:
+    """Per group: rows, positives, precision, recall and area under ROC, all groups in one job.
+
+    A row is predicted positive when its probability exceeds 0.5. The figures
+    are those of :func:`binary_metrics`.
+    """
+    counts = df.groupBy(*groups, probability).agg(
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg"),
+    )
+    chosen = F.col(probability) > 0.5
+    return (
+        with_counts_below(counts, groups, probability, ["pos", "neg"])
+        .groupBy(*groups)
+        .agg(
+            F.sum(F.col("pos") + F.col("neg")).alias("rows"),
+            F.sum("pos").alias("positives"),
+            F.sum(F.when(chosen, F.col("pos"))).alias("_tp"),
+            F.sum(F.when(chosen, F.col("pos") + F.col("neg"))).alias("_chosen"),
+            F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2)).alias("_wins"),
+        )
+        .select(
+            *groups,
+            "rows",
+            "positives",
+            _ratio(F.col("_tp"), F.col("_chosen")).alias("precision"),
+            _ratio(F.col("_tp"), F.col("positives")).alias("recall"),
+            F.try_divide(
+                F.col("_wins"), F.col("positives").cast("double") * (F.col("rows") - F.col("positives"))
+            ).alias("area_under_roc"),
+        )
+    )

@@ -8,16 +8,17 @@ The split, the scaling statistics and the model see training customers only.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import floor_days_between
 from tripwise.operators.features import fit_standardizer, holdout_split, materialize, partitions_for, standardize
-from tripwise.operators.metrics import binary_metrics
+from tripwise.operators.metrics import binary_metrics, with_counts_below
 from tripwise.operators.rfm import as_of_timestamp
 from tripwise.plans import tables
 
@@ -181,42 +182,45 @@ def repurchase_forecast(
     )
 
 
+def fitted_models(examples: DataFrame) -> dict[int, RepurchaseModel]:
+    """The model of each horizon in days, as the held-out forecasts fit it; ``examples`` are computed already."""
+    return {h: RepurchaseModel(_split(examples, f"label_{h}d", 0.2, 42).where(~F.col("is_test"))) for h in HORIZONS}
+
+
 def current_scores(typed: DataFrame, as_of: str = tables.AS_OF, cutoff: str = CUTOFF) -> DataFrame:
     """Every customer's RFM at ``as_of`` and chance of buying within 7 and 30 days from then.
 
     The models are those of the held-out forecasts, fitted on their training
     customers at ``cutoff``.
     """
-    examples = materialize(repurchase_examples(typed, cutoff))
     scored = repurchase_examples(typed, as_of, ())
-    for h in HORIZONS:
-        train = _split(examples, f"label_{h}d", 0.2, 42).where(~F.col("is_test"))
-        scored = RepurchaseModel(train).with_probability(scored, f"probability_{h}d")
+    for h, model in fitted_models(materialize(repurchase_examples(typed, cutoff))).items():
+        scored = model.with_probability(scored, f"probability_{h}d")
     return scored
 
 
 def calibration(forecasts: dict[int, DataFrame]) -> DataFrame:
     """Predicted and observed repurchase rate by tenth of the held-out customers, for each horizon in days.
 
-    Customers are counted by probability first, so that the ranking window
-    sees each probability once.
+    Customers are counted by probability first, so that ranking sees each
+    probability once, and no task ranks a whole horizon.
     """
-    report = None
-    for days, forecast in forecasts.items():
-        counts = forecast.groupBy("probability").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bought"))
-        lower = F.sum("n").over(Window.orderBy("probability")) - F.col("n")
-        total = F.sum("n").over(Window.partitionBy())
-        own = (
-            counts.withColumn("decile", (F.floor(lower * 10 / total) + 1).cast("int"))
-            .groupBy(F.lit(days).alias("horizon_days"), "decile")
-            .agg(
-                F.sum("n").alias("customers"),
-                (F.sum(F.col("probability") * F.col("n")) / F.sum("n")).alias("predicted_rate"),
-                (F.sum("bought") / F.sum("n")).alias("observed_rate"),
-            )
+    scored = [f.select(F.lit(days).alias("horizon_days"), "probability", "label") for days, f in forecasts.items()]
+    counts = (
+        reduce(DataFrame.unionByName, scored)
+        .groupBy("horizon_days", "probability")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bought"))
+    )
+    return (
+        with_counts_below(counts, ["horizon_days"], "probability", ["n"])
+        .withColumn("decile", (F.floor(F.col("n_below") * 10 / F.col("n_total")) + 1).cast("int"))
+        .groupBy("horizon_days", "decile")
+        .agg(
+            F.sum("n").alias("customers"),
+            (F.sum(F.col("probability") * F.col("n")) / F.sum("n")).alias("predicted_rate"),
+            (F.sum("bought") / F.sum("n")).alias("observed_rate"),
         )
-        report = own if report is None else report.unionByName(own)
-    return report
+    )
 
 
 def repurchase_examples_job(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:

@@ -316,9 +316,13 @@ def repeated_spans(
         _dealt_by_window(_pieces(docs, wanted.where("crowded")), window)
     )
     twice = contexts.where("n > 1").select("anchor", "context", F.lit(0).cast("long").alias("low"), F.col("at.size").cast("long").alias("high"))
-    # Computed by itself too, so that the last join can divide a passage found in very many places.
-    covers = settled(
-        compared.unionByName(twice).groupBy("anchor", "context").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    # Dealt out once more, in another order of keys than the grouping's, so that the last join
+    # reads a shuffle on both sides and can divide a passage found in very many places.
+    covers = (
+        compared.unionByName(twice)
+        .groupBy("anchor", "context")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .repartition("context", "anchor")
     )
     same = places.where("not differs").select("_row", "start", (F.col("start") + F.col("size")).alias("end"))
     partly = places.where("differs").join(covers, ["anchor", "context"]).select(

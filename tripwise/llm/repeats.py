@@ -316,16 +316,17 @@ def repeated_spans(
         _dealt_by_window(_pieces(docs, wanted.where("crowded")), window)
     )
     twice = contexts.where("n > 1").select("anchor", "context", F.lit(0).cast("long").alias("low"), F.col("at.size").cast("long").alias("high"))
-    # Dealt out once more, in another order of keys than the grouping's, so that the last join
-    # reads a shuffle on both sides and can divide a passage found in very many places.
+    # Joined by one key that the grouping does not have, so that the join shuffles both sides
+    # and can divide a passage found in very many places.
+    passage = F.struct("anchor", "context").alias("passage")
     covers = (
         compared.unionByName(twice)
         .groupBy("anchor", "context")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .repartition("context", "anchor")
+        .select(passage, "low", "high")
     )
     same = places.where("not differs").select("_row", "start", (F.col("start") + F.col("size")).alias("end"))
-    partly = places.where("differs").join(covers, ["anchor", "context"]).select(
+    partly = places.where("differs").select("_row", "start", passage).join(covers, "passage").select(
         "_row", (F.col("start") + F.col("low")).cast("int").alias("start"), (F.col("start") + F.col("high")).cast("int").alias("end")
     )
     return same.unionByName(partly).groupBy("_row").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))

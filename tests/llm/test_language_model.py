@@ -67,6 +67,18 @@ def test_rare_words_meet_their_counts(documents, monkeypatch):
     check_base(documents(rows), rows, lambda i: i % 5 != 0)
 
 
+def test_rare_pairs_count_as_common_ones_do(documents, monkeypatch):
+    """What is sent to all tasks changes no score, so a larger corpus loses no pair."""
+    rows, scores = sentences(5, 200), []
+    for share in (0.0, 0.02, 2.0):
+        monkeypatch.setattr(language_model, "COMMON_WORD", share)
+        monkeypatch.setattr(language_model, "COMMON_PAIR", share)
+        found = language_model.score_texts(documents(rows), F.col("doc_id") % 5 != 0).collect()
+        scores.append([r.score for r in sorted(found, key=lambda r: r.doc_id)])
+    assert scores[1] == pytest.approx(scores[0])
+    assert scores[2] == pytest.approx(scores[0])
+
+
 def test_odd_rows(documents, odd_rows):
     docs = documents(odd_rows).selectExpr("*", "1 as row", "2 as word", "3 as bucket", "4 as left_out")
     check_base(docs, odd_rows, lambda i: i is not None and i % 5 != 0)

@@ -2,14 +2,16 @@
 
 The probability of a word after another mixes three estimates: how often the
 pair follows from its first word, how often the word occurs at all, and an equal
-share for every word. The mixture depends on how frequent the first word is
+share for every word. The mixture depends on how often the first word occurs
 (deleted interpolation); its weights are learned by expectation-maximisation
 on documents whose words the estimates have not seen.
 
-Counts cover every word of the corpus and stay distributed. Only what is common
-is sent to all tasks, and common means a share of all words, so its number has
-a bound that no corpus exceeds. Rare words meet their counts in an equality
-join, which has no hot keys, as hot words are not rare.
+Every pair of the corpus is counted, and the counts stay distributed, whatever
+its size. All that a text's score needs hangs on its pairs, so each pair gets
+its probability once, and texts meet it in an equality join keyed by the pair.
+Only what is common is sent to all tasks, as it would be a hot key there.
+Common means a share of all words, so its number has a bound that no corpus
+exceeds. Results do not depend on what is common.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from tripwise.llm.storage import stored
 from tripwise.llm.words import slices, split_words, word_codes
 
 #: Shares of all words from which a word and a pair of words are common: at most
-#: a million words and a hundred thousand pairs can be.
-COMMON_WORD, COMMON_PAIR = 1e-6, 1e-5
+#: a hundred thousand words and a million pairs can be.
+COMMON_WORD, COMMON_PAIR = 1e-5, 1e-6
 #: Training documents left out of the estimates while their mixture is learned: one fold of these.
 FOLDS = 10
 #: Steps of a factor of two into which ratios of estimates are cut for learning the mixture.
@@ -40,152 +42,99 @@ END = b""
 NEVER = -1000
 
 
-class Counts(NamedTuple):
-    """Counts of common words by sorted hash, and totals; ``fit`` leaves the left-out fold away."""
+class Totals(NamedTuple):
+    """Words learned from, without and with the left-out fold, distinct ones, and words of all texts."""
 
-    words: np.ndarray
-    fit: np.ndarray
-    every: np.ndarray
-    total_fit: int
-    total: int
+    fit: int
+    every: int
     distinct: int
+    seen: int
 
 
-class Pairs(NamedTuple):
-    """Counts of common pairs by sorted number (first word's place times the words, plus the second's)."""
-
-    pairs: np.ndarray
-    fit: np.ndarray
-    every: np.ndarray
-
-
-class Stream(NamedTuple):
+class Words(NamedTuple):
     """The words of some texts, each text closed by an end.
 
-    For each word its text, its place in ``hashes``, and the places of itself and
-    the word before among common words, or -1.
+    For each word its text and its pair's place among the distinct pairs, of
+    which there are the hashes of both words.
     """
 
     text: np.ndarray
-    code: np.ndarray
-    hashes: np.ndarray
-    place: np.ndarray
+    pair: np.ndarray
     before: np.ndarray
+    word: np.ndarray
+
+    def numbers(self) -> np.ndarray:
+        """A hash for each distinct pair."""
+        return ((self.before << np.uint64(1) | self.before >> np.uint64(63)) ^ self.word).view(np.int64)
 
 
 def hashed(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word, 42)
 
 
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's text and its place in the distinct hashes, an end after each text; those hashes."""
+def paired_words(texts: pa.Array) -> Words:
     words, starts = split_words(texts)
     codes, distinct = word_codes(words) if len(words) else (np.zeros(0, np.int64), [])
     codes = np.insert(codes.astype(np.int64), starts[1:], len(distinct))
-    return np.repeat(np.arange(len(texts)), np.diff(starts) + 1), codes, np.array(
-        [hashed(w) for w in (*distinct, END)], np.uint64
-    )
-
-
-def stream(texts: pa.Array, common: np.ndarray) -> Stream:
-    text, codes, hashes = _hashed_words(texts)
-    at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
-    places = np.where(common[at] == hashes, at, -1) if len(common) else np.full(len(hashes), -1)
-    place = places[codes]
+    hashes = np.array([hashed(w) for w in (*distinct, END)], np.uint64)
     # A text begins after the end of the one before.
-    return Stream(text, codes, hashes, place, np.concatenate([places[-1:], place[:-1]]))
+    pairs, at = np.unique(np.roll(codes, 1) * len(hashes) + codes, return_inverse=True)
+    text = np.repeat(np.arange(len(texts)), np.diff(starts) + 1)
+    return Words(text, at, hashes[pairs // len(hashes)], hashes[pairs % len(hashes)])
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, fit, every) of the hashed words and ends of ``docs`` (text, left_out)."""
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(pair, before, word, fit, every, seen) of all pairs of words in ``docs`` (text, learned, left_out).
+
+    ``seen`` counts all texts, ``every`` those learned from, ``fit`` those
+    without the left-out fold.
+    """
+    names = ["pair", "before", "word", "fit", "every", "seen"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, codes, hashes = _hashed_words(batch.column("text"))
-            fits = ~batch.column("left_out").to_numpy(zero_copy_only=False).astype(bool)
-            fit = np.bincount(codes[fits[text]], minlength=len(hashes))
-            every = np.bincount(codes, minlength=len(hashes))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(fit), pa.array(every)], ["word", "fit", "every"]
-            )
-
-    counts = docs.select("text", "left_out").mapInArrow(counted, "word long, fit long, every long")
-    return counts.groupBy("word").agg(F.sum("fit").alias("fit"), F.sum("every").alias("every"))
-
-
-def common_words(counts: DataFrame) -> Counts:
-    fit, total, distinct = counts.agg(F.sum("fit"), F.sum("every"), F.count(F.lit(1))).first()
-    rows = counts.where(F.col("every") >= COMMON_WORD * (total or 0)).toArrow()
-    words = rows["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    return Counts(
-        words[order], rows["fit"].to_numpy()[order], rows["every"].to_numpy()[order], fit or 0, total or 0, distinct
+            own = paired_words(batch.column("text"))
+            learned, left_out = (batch.column(c).to_numpy(zero_copy_only=False).astype(bool) for c in ("learned", "left_out"))
+            counts = [
+                np.bincount(own.pair[rows[own.text]], minlength=len(own.word))
+                for rows in (learned & ~left_out, learned, np.ones(len(learned), bool))
+            ]
+            columns = [own.numbers(), own.before.view(np.int64), own.word.view(np.int64), *counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    counts = docs.select("text", "learned", "left_out").mapInArrow(counted, ", ".join(f"{c} long" for c in names))
+    return counts.groupBy("pair").agg(*[F.min(c).alias(c) for c in names[1:3]], *[F.sum(c).alias(c) for c in names[3:]])
+
+
+def with_word_counts(pairs: DataFrame, words: DataFrame, column: str, common: Column) -> DataFrame:
+    """``pairs`` with the counts of the word in ``column``, as columns of its name with _fit and _every."""
+    counts = F.struct("fit", "every")
+    sent = words.where(common).select(F.col("word").alias("sent_word"), counts.alias("sent"))
+    kept = words.where(~common).select(F.col("word").alias("kept_word"), counts.alias("kept"))
+    # Pairs that have their counts already are dealt out by their own number and meet nothing.
+    key = F.when(F.col("sent").isNull(), F.col(column)).otherwise(F.col("pair"))
+    found = (
+        pairs.join(F.broadcast(sent), F.col(column) == F.col("sent_word"), "left")
+        .withColumn("key", key)
+        .join(kept, (F.col("key") == F.col("kept_word")) & F.col("sent").isNull(), "left")
     )
-
-
-def common_pairs(docs: DataFrame, counts: Counts) -> Pairs:
-    """Exact counts of all common pairs of ``docs``.
-
-    What is common among all words is at least half as common within some
-    batches that hold half of its occurrences. A first pass gathers those
-    candidates, a second counts them everywhere.
-    """
-    size, words = len(counts.words), counts.words
-
-    def counter(known: np.ndarray | None):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                own = stream(batch.column("text"), words)
-                both = (own.place >= 0) & (own.before >= 0)
-                pairs = own.before[both] * size + own.place[both]
-                if known is None:
-                    found, every = np.unique(pairs, return_counts=True)
-                    enough = every >= COMMON_PAIR / 2 * len(own.text)
-                    found, every = found[enough], every[enough]
-                    fit = np.zeros(len(found), np.int64)
-                elif len(known):
-                    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-                    fits = ~batch.column("left_out").to_numpy(zero_copy_only=False).astype(bool)[own.text[both]]
-                    match = known[at] == pairs
-                    found, every = known, np.bincount(at[match], minlength=len(known))
-                    fit = np.bincount(at[match & fits], minlength=len(known))
-                else:
-                    continue
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, fit, every)], ["pair", "fit", "every"])
-
-        return count
-
-    def counted(known: np.ndarray | None, share: float) -> Pairs:
-        rows = docs.select("text", "left_out").mapInArrow(counter(known), "pair long, fit long, every long")
-        rows = rows.groupBy("pair").agg(F.sum("fit").alias("fit"), F.sum("every").alias("every"))
-        found = rows.where(F.col("every") >= share * counts.total).orderBy("pair").toArrow()
-        return Pairs(*(found[c].to_numpy() for c in ("pair", "fit", "every")))
-
-    return counted(counted(None, COMMON_PAIR / 2).pairs, COMMON_PAIR)
+    count = F.coalesce("sent", "kept")
+    return found.select(*pairs.columns, count["fit"].alias(f"{column}_fit"), count["every"].alias(f"{column}_every"))
 
 
 class Estimates(NamedTuple):
-    """Estimates for a stream: bucket of the word before, share of the pair, share of the word (common ones)."""
+    """Estimates for some pairs: bucket of the word before, share of the pair, share of the word."""
 
     bucket: np.ndarray
     pair: np.ndarray
     word: np.ndarray
 
 
-def estimates(own: Stream, counts: Counts, pairs: Pairs, fit: bool) -> Estimates:
-    words, total = (counts.fit, counts.total_fit) if fit else (counts.every, counts.total)
-    followed = np.where(own.before >= 0, words[own.before] if len(words) else 0, 0)
-    number = own.before * len(words) + own.place
-    at = np.minimum(np.searchsorted(pairs.pairs, number), max(len(pairs.pairs) - 1, 0))
-    if len(pairs.pairs):
-        both = (own.place >= 0) & (own.before >= 0) & (pairs.pairs[at] == number)
-        pair = np.where(both, (pairs.fit if fit else pairs.every)[at] / np.maximum(followed, 1), 0.0)
-    else:
-        pair = np.zeros(len(number))
-    share = np.where(own.place >= 0, words[own.place] / max(total, 1), 0.0) if len(words) else np.zeros(len(number))
-    # Buckets follow the share of the word before, so that they mean the same in any corpus.
-    bucket = np.ceil(np.log2(np.maximum(followed, 1) / max(total, 1) / COMMON_WORD)).clip(0).astype(np.int64) + 1
-    return Estimates(np.where(followed > 0, bucket, 0), pair, share)
+def estimates(counts: pa.RecordBatch, total: int, kind: str) -> Estimates:
+    """From the counts of one ``kind``, fit or every."""
+    pair, before, word = (counts.column(c).to_numpy() for c in (kind, f"before_{kind}", f"word_{kind}"))
+    # 0 for a word never seen, then one for each doubling.
+    return Estimates(np.frexp(before.astype(float))[1].astype(np.int64), pair / np.maximum(before, 1), word / max(total, 1))
 
 
 def cut(ratio: np.ndarray) -> np.ndarray:
@@ -193,37 +142,25 @@ def cut(ratio: np.ndarray) -> np.ndarray:
         return np.where(ratio > 0, np.round(np.log2(np.maximum(ratio, 1e-300)) * FINENESS), NEVER).astype(np.int64)
 
 
-def learn_mixture(left_out: DataFrame, counts: Counts, pairs: Pairs, vocabulary: DataFrame) -> np.ndarray:
+def learn_mixture(pairs: DataFrame, totals: Totals) -> np.ndarray:
     """Weights of (pair, word, equal share) for every bucket, from the words of the fold left out."""
-    equal = 1 / (counts.distinct + 1)
+    names, equal = ["bucket", "pair", "share", "n"], 1 / (totals.distinct + 1)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            own = stream(batch.column("text"), counts.words)
-            found = estimates(own, counts, pairs, fit=True)
-            # Rare words wait for their counts; of common ones only the ratios matter.
-            rare = own.place < 0
-            shares = np.where(rare, own.code, cut(found.word / equal) - NEVER)
-            keys = (found.bucket * 2 + rare) << 48 | (cut(found.pair / equal) - NEVER) << 32 | shares
-            keys, n = np.unique(keys, return_counts=True)
-            rare, shares = keys >> 48 & 1, keys & 0xFFFFFFFF
-            words = np.where(rare, own.hashes[np.where(rare, shares, 0)].view(np.int64), 0)
-            columns = (keys >> 49, (keys >> 32 & 0xFFFF) + NEVER, np.where(rare, 0, shares + NEVER), words, rare, n)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "pair", "share", "word", "rare", "n"])
-
-    rows = left_out.select("text").mapInArrow(compared, "bucket long, pair long, share long, word long, rare long, n long")
-    rows = rows.groupBy("bucket", "pair", "share", "word", "rare").agg(F.sum("n").alias("n"))
-    common = rows.where("rare = 0").select("bucket", "pair", "share", "n")
-    ratio = F.col("fit") / F.lit(float(max(counts.total_fit, 1)) * equal)
-    share = F.when(F.col("fit") > 0, F.round(F.log2(ratio) * FINENESS)).otherwise(NEVER).cast("long")
-    rare = rows.where("rare = 1").join(vocabulary.select("word", "fit"), "word", "left")
-    seen = common.unionByName(rare.select("bucket", "pair", share.alias("share"), "n"))
-    table = seen.groupBy("bucket", "pair", "share").agg(F.sum("n").alias("n")).orderBy("bucket", "pair", "share").toArrow()
-    columns = [table[c].to_numpy().astype(float) for c in ("bucket", "pair", "share", "n")]
+        for batch in batches:
+            found = estimates(batch, totals.fit, "fit")
+            n = batch.column("every").to_numpy() - batch.column("fit").to_numpy()
+            columns = [found.bucket, cut(found.pair / equal), cut(found.word / equal), n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    rows = pairs.where("every > fit").select("fit", "every", "before_fit", "word_fit")
+    rows = rows.mapInArrow(compared, ", ".join(f"{c} long" for c in names))
+    table = rows.groupBy(*names[:3]).agg(F.sum("n").alias("n")).orderBy(*names[:3]).toArrow()
+    columns = [table[c].to_numpy().astype(float) for c in names]
     return maximise(columns[0].astype(int), np.stack([columns[1], columns[2]]), columns[3])
 
 
-def maximise(bucket: np.ndarray, cuts: np.ndarray, n: np.ndarray, buckets: int = 24) -> np.ndarray:
+def maximise(bucket: np.ndarray, cuts: np.ndarray, n: np.ndarray, buckets: int = 64) -> np.ndarray:
     """Mixture weights by expectation-maximisation, a row for each bucket.
 
     ``cuts`` are the logarithms of the pair's and the word's estimates over the
@@ -245,6 +182,22 @@ def maximise(bucket: np.ndarray, cuts: np.ndarray, n: np.ndarray, buckets: int =
     return weights
 
 
+def pair_scores(pairs: DataFrame, totals: Totals, mixture: np.ndarray) -> DataFrame:
+    """(pair, seen, known, base, model): whether the second word is known, and its log probabilities."""
+    names, equal = ["pair", "seen", "known", "base", "model"], 1 / (totals.distinct + 1)
+    unseen = totals.every + 0.1 * (totals.distinct + 1)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, word = estimates(batch, totals.every, "every"), batch.column("word_every").to_numpy()
+            parts = np.stack([found.pair, found.word, np.full(len(word), equal)], axis=1) * mixture[found.bucket]
+            columns = [(word > 0).astype(np.int64), np.log10((word + 0.1) / unseen), np.log10(parts.sum(axis=1))]
+            yield pa.RecordBatch.from_arrays([batch.column("pair"), batch.column("seen"), *map(pa.array, columns)], names)
+
+    rows = pairs.select("pair", "seen", "every", "before_every", "word_every")
+    return rows.mapInArrow(scored, "pair long, seen long, known long, base double, model double")
+
+
 def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
     """Log probabilities of every text of ``docs`` (doc_id, text), learned from those ``may_learn`` allows.
 
@@ -255,56 +208,54 @@ def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
     one; repeated rows are scored each. Rows for which ``may_learn`` is null
     are not learned from.
     """
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(FOLDS)) == 0
-    known = docs.where(may_learn).select("text", chance.alias("left_out"))
-    vocabulary = stored(word_counts(known), "words")
-    counts = common_words(vocabulary)
-    pairs = common_pairs(known, counts)
-    mixture = learn_mixture(known.where("left_out"), counts, pairs, vocabulary)
-    equal = 1 / (counts.distinct + 1)
-    unseen = counts.total + 0.1 * (counts.distinct + 1)
-    numbers = ["row", "word", "bucket", "n_tokens", "n_known"]
-    scores = ["base_score", "score"]
+    left_out = F.pmod(F.xxhash64("doc_id", "text"), F.lit(FOLDS)) == 0
+    learned = F.coalesce(may_learn, F.lit(False))
+    counts = stored(pair_counts(docs.select("text", learned.alias("learned"), left_out.alias("left_out"))), "pairs")
+    words = stored(counts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("fit", "every", "seen")]), "words")
+    known = F.count(F.when(F.col("every") > 0, 1))
+    totals = Totals(*(n or 0 for n in words.agg(F.sum("fit"), F.sum("every"), known, F.sum("seen")).first()))
+    common = F.col("seen") >= COMMON_WORD * totals.seen
+    for column in ("before", "word"):
+        counts = with_word_counts(counts, words, column, common)
+    counts = stored(counts.drop("before", "word"), "counted-pairs")
+    scores = stored(pair_scores(counts, totals, learn_mixture(counts, totals)), "scores")
+    sent = scores.where(F.col("seen") >= COMMON_PAIR * totals.seen).orderBy("pair").toArrow()
+    pairs, *values = (sent[c].to_numpy() for c in ("pair", "known", "base", "model"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            own, size = stream(batch.column("text"), counts.words), batch.num_rows
-            found = estimates(own, counts, pairs, fit=False)
-            ids, common = batch.column("row").to_numpy(), own.place >= 0
-            parts = np.stack([found.pair, found.word, np.full(len(found.pair), equal)], axis=1) * mixture[found.bucket]
-            base = np.log10((found.word * counts.total + 0.1) / unseen)
-            n = np.bincount(own.text[common], minlength=size)
-            sums = [np.bincount(own.text[common], x[common], size) for x in (base, np.log10(parts.sum(axis=1)))]
-            whole = [ids, ids, np.full(size, -1), n, n]
-            yield _rows([*whole, *sums], batch.column("doc_id"))
-            keys = (own.text[~common] << 5 | found.bucket[~common]) << 32 | own.code[~common]
-            keys, n = np.unique(keys, return_counts=True)
-            words, none = own.hashes[keys & 0xFFFFFFFF].view(np.int64), np.zeros(len(n))
-            rare = [ids[keys >> 37], words, keys >> 32 & 31, n, none, none, none]
+            own, size = paired_words(batch.column("text")), batch.num_rows
+            numbers, ids = own.numbers(), batch.column("row").to_numpy()
+            at = np.minimum(np.searchsorted(pairs, numbers), max(len(pairs) - 1, 0))
+            common = pairs[at] == numbers if len(pairs) else np.zeros(len(numbers), bool)
+            here = common[own.pair]
+            text, place = own.text[here], at[own.pair[here]]
+            sums = [np.bincount(text, v[place], size) for v in values]
+            # Whole texts go by their row, and count no pair.
+            yield _rows([ids, ids, np.zeros(size), np.bincount(own.text, minlength=size), *sums], batch.column("doc_id"))
+            keys, n = np.unique(own.text[~here] * len(numbers) + own.pair[~here], return_counts=True)
+            rare = [ids[keys // len(numbers)], numbers[keys % len(numbers)], n, *[np.zeros(len(n))] * 4]
             yield _rows(rare, pa.nulls(len(n), batch.column("doc_id").type))
 
+    names = ["row", "pair", "n", "n_tokens", "n_known", "base_score", "score"]
+    kinds = ["long"] * 5 + ["double"] * 2
+
     def _rows(columns: list[np.ndarray], ids: pa.Array) -> pa.RecordBatch:
-        arrays = [pa.array(c.astype(np.int64 if k < len(numbers) else np.float64)) for k, c in enumerate(columns)]
-        return pa.RecordBatch.from_arrays([*arrays, ids], names=[*numbers, *scores, "doc_id"])
+        arrays = [pa.array(c.astype(np.int64 if k == "long" else np.float64)) for k, c in zip(kinds, columns)]
+        return pa.RecordBatch.from_arrays([*arrays, ids], names=[*names, "doc_id"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    shape = ", ".join([*(f"{c} long" for c in numbers), *(f"{c} double" for c in scores), f"doc_id {kind}"])
+    shape = ", ".join(f"{c} {k}" for c, k in zip([*names, "doc_id"], [*kinds, docs.schema["doc_id"].dataType.simpleString()]))
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(scored, shape)
-    count, rare = F.coalesce("every", F.lit(0)), F.col("bucket") >= 0
-    weights = F.array(*[F.array(*[F.lit(float(w)) for w in row]) for row in mixture])
-    own = F.element_at(weights, (F.greatest("bucket", F.lit(0)) + 1).cast("int"))
-    chance = own[1] * count / F.lit(float(max(counts.total, 1))) + own[2] * F.lit(equal)
+    added = {"n_known": "known", "base_score": "base", "score": "model"}
     return (
-        rows.join(vocabulary.select("word", "every"), "word", "left")
+        rows.join(scores.drop("seen"), "pair", "left")
         .select(
             "row", "doc_id", "n_tokens",
-            F.when(rare, F.when(count > 0, F.col("n_tokens")).otherwise(0)).otherwise(F.col("n_known")).alias("n_known"),
-            F.when(rare, F.col("n_tokens") * F.log10((count + 0.1) / F.lit(unseen))).otherwise(F.col("base_score")).alias("base_score"),
-            F.when(rare, F.col("n_tokens") * F.log10(chance)).otherwise(F.col("score")).alias("score"),
+            *[(F.col(c) + F.when(F.col("n") > 0, F.col("n") * F.col(v)).otherwise(0)).alias(c) for c, v in added.items()],
         )
         .groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-        .select("doc_id", "n_tokens", "n_known", F.lit(counts.total).cast("long").alias("train_tokens"), "base_score", "score")
+        .agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", *added)])
+        .select("doc_id", "n_tokens", "n_known", F.lit(totals.every).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
 

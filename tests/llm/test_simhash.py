@@ -132,7 +132,17 @@ def test_one_document_of_each_group_stays(documents, odd_rows):
     odd = documents(odd_rows)
     kept = simhash.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
-    assert kept.count() == simhash.near_duplicates(odd).select("component_id").distinct().count()
+    # Texts 1 to 3 have no words and are one group.
+    assert sorted((r.doc_id or 0, r.text) for r in kept.where("doc_id is null or doc_id > 3").collect()) == sorted(
+        {(r[0] or 0, r[1]) for r in odd_rows if r[0] not in (1, 2, 3)}
+    )
+    assert kept.where("doc_id <= 3").count() == 1
+
+
+def test_unrelated_texts_without_an_id_stay(documents):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("river", "stone", "cloud")]
+    docs = documents([(None, text, "en", "web") for text in [*texts, texts[0]]])
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted(texts)
 
 
 def test_empty_table(documents):

@@ -182,12 +182,22 @@ def near_duplicates(
     """The group of near-duplicates of every row of ``docs`` (doc_id, text).
 
     Returns (doc_id, fingerprint, component_id): the fingerprint as 16
-    hexadecimal digits and the smallest doc_id reachable over links. Texts
+    hexadecimal digits and the smallest doc_id reachable over links. That id
+    names a group but need not be its own: see ``rooted_groups``. Texts
     that are null or have no words share fingerprint 0 and link like any
     other; rows without an id join groups but never name one, unless none of
     a group has an id; repeated rows are returned as often as they occur.
     The columns ``keep`` are carried along.
     """
+    return rooted_groups(docs, shingle, max_bits, keep).drop("root")
+
+
+def rooted_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``near_duplicates`` with the column root, a fingerprint that only one group has.
+
+    Groups without any id share component_id null, and different texts under
+    one id can lie in several groups of that name.
+    """
     marked = settled(fingerprinted(docs, shingle, keep))
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = settled(fingerprint_links(distinct.select("fingerprint"), max_bits))
@@ -197,9 +207,9 @@ def near_duplicates(
     )
     grouped = settled(grouped)
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(names, "root").select("fingerprint", "component_id")
+    named = grouped.join(names, "root").select("fingerprint", "component_id", "root")
     return marked.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", *keep
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "root", *keep
     )
 
 
@@ -209,8 +219,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     Rows that share that id go by their text's hash, and equal rows count once.
     """
     key = F.xxhash64("doc_id", "text")
-    grouped = near_duplicates(docs.withColumn("text_key", key), shingle, max_bits, keep=("text_key",))
-    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))["text_key"].alias("text_key"))
+    grouped = rooted_groups(docs.withColumn("text_key", key), shingle, max_bits, keep=("text_key",))
+    first = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))["text_key"].alias("text_key"))
     kept = docs.withColumn("text_key", key).join(first.select("text_key").distinct(), "text_key")
     return kept.dropDuplicates(["text_key"]).select(*docs.columns)
 

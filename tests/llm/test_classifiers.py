@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tripwise.llm import fitting, language, quality, toxicity
@@ -107,7 +108,26 @@ def test_automata_find_the_fewest_edits():
             word = word or ["a"]
         word = "".join(word)
         near = [d for t in terms if "*" not in t and (d := distance(word, t)) <= toxicity.allowed_edits(t)]
-        assert lexicon.edits(word) == (0 if word.startswith("stem") else min(near, default=-1)), word
+        near += [d for k in range(len(word) + 1) if (d := distance(word[:k], "stem")) <= toxicity.allowed_edits("stem*")]
+        assert lexicon.edits(word) == min(near, default=-1), word
+
+
+def test_short_terms_and_stems_are_found_misspelled():
+    lexicon = toxicity.FuzzyLexicon(("snarf", "blem", "grum*"), frozenset(["scarf"]))
+    assert [lexicon.edits(w) for w in ("snarf", "sn4rf", "bl3m", "gr0mbling", "grumbling", "scarf")] == [0, 1, 1, 1, 0, -1]
+
+
+def test_words_end_at_punctuation_of_any_script():
+    """Insults here are invented words."""
+    lexicon = toxicity.FuzzyLexicon(("snarf",))
+    texts = ["such a \u201csnarf\u201d here", "so\u2014snarf\u2014it is", "\u00a1snarf!", "\u00e9snarfing"]
+    assert toxicity.hit_weights(pa.array(texts), lexicon)[:, 0].tolist() == [0.25, 1.0, 1.0, 0.0]
+
+
+def test_ordinary_words_near_a_term_are_no_misspellings(spark):
+    """Insults here are invented words."""
+    rows = [("a warm scarf", 0), ("my scarf is red", 0), ("you sn4rf", 1), ("you snarf", 1), ("he wrote sn4rf", 0)]
+    assert toxicity.ordinary_words(spark.createDataFrame(rows, "text string, label int"), ("snarf",)) == {"scarf"}
 
 
 def test_good_texts_are_told_from_bad_ones(spark, documents):

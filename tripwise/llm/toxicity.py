@@ -4,7 +4,8 @@ The lexicon holds the words, and the stems of inflected words, that labelled
 toxic documents use and clean ones do not, in whatever languages they come.
 Every word is run through the lexicon's trie intersected with Levenshtein
 automata: one automaton that accepts whatever lies within the allowed edits of
-a term, built as words need it. The words around each hit then tell abuse from
+a term, built as words need it. Ordinary words that come as close are told
+apart by how often clean labelled documents use them. The words around each hit then tell abuse from
 quotation, and a logistic regression turns the weighed hits into a score.
 """
 
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,20 +44,31 @@ TERM_LETTERS = (4, 12)
 TERM_SHARE, TERM_DOCUMENTS = 0.01, 4
 #: Times more frequent among toxic documents than among clean ones.
 TERM_RATIO = 50.0
+#: Clean documents in which a word near a term occurs at least if it is an ordinary one.
+ORDINARY_DOCUMENTS = 2
 
 
 def allowed_edits(term: str) -> int:
-    """Short words are too close to one another to forgive an edit, stems too open."""
-    return 0 if term.endswith("*") or len(term) < 6 else 1 if len(term) < 10 else 2
+    """One edit, and two in long words; stems stand for words of many endings and forgive one."""
+    return 1 if term.endswith("*") or len(term) < 10 else 2
+
+
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Letters and digits between blanks, punctuation and symbols of any script; see ``split_words``."""
+    if not pc.all(pc.string_is_ascii(texts)).as_py():
+        texts = pc.replace_substring_regex(texts, r"[\p{P}\p{S}\p{Z}]+", " ")
+    return split_words(texts, ALPHANUMERIC)
 
 
 class FuzzyLexicon:
     """Finds the fewest edits that lead from a word to a term of the lexicon.
 
     A term that ends in ``*`` is a stem and matches every word it begins.
+    ``ordinary`` words match only exactly.
     """
 
-    def __init__(self, terms: tuple[str, ...]) -> None:
+    def __init__(self, terms: tuple[str, ...], ordinary: frozenset[str] = frozenset()) -> None:
+        self._ordinary = ordinary
         self._children: list[dict[str, int]] = [{}]
         self._term: list[str | None] = [None]
         self._budget: list[int] = [0]  # the most edits that any term below a node allows
@@ -75,7 +88,7 @@ class FuzzyLexicon:
         self._known: dict[frozenset[tuple[int, int]], int] = {}
         self._moves: list[dict[str, int]] = []
         self._accepts: list[int] = []
-        self._stems: list[bool] = []
+        self._stems: list[int] = []
         self._start = self._state({(0, 0)})
 
     def _state(self, places: set[tuple[int, int]]) -> int:
@@ -97,7 +110,8 @@ class FuzzyLexicon:
             self._moves.append({})
             done = [e for n, e in key if self._term[n] is not None and e <= allowed_edits(self._term[n])]
             self._accepts.append(min(done, default=-1))
-            self._stems.append(any(e == 0 and (self._term[n] or "").endswith("*") for n, e in key))
+            stems = [e for n, e in key if (self._term[n] or "").endswith("*") and e <= allowed_edits(self._term[n])]
+            self._stems.append(min(stems, default=-1))
         return self._known[key]
 
     def _move(self, state: int, char: str) -> int:
@@ -114,15 +128,19 @@ class FuzzyLexicon:
 
     def edits(self, word: str) -> int:
         """Edits to the nearest term that allows so many, or -1."""
-        state = self._start
+        state, found = self._start, []
         for char in word:
             following = self._moves[state].get(char)
             state = self._move(state, char) if following is None else following
             if state < 0:
-                return -1
-            if self._stems[state]:
+                break
+            if self._stems[state] == 0:
                 return 0
-        return self._accepts[state]
+            found.append(self._stems[state])
+        else:
+            found.append(self._accepts[state])
+        fewest = min((e for e in found if e >= 0), default=-1)
+        return -1 if fewest > 0 and word in self._ordinary else fewest
 
 
 def context_weight(text: str, start: int, end: int) -> float:
@@ -136,7 +154,7 @@ def context_weight(text: str, start: int, end: int) -> float:
 
 def hit_weights(texts: pa.Array, lexicon: FuzzyLexicon) -> np.ndarray:
     """For each text the weight of its exact hits and of its misspelled ones."""
-    words, starts = split_words(texts, ALPHANUMERIC)
+    words, starts = cut_words(texts)
     weights = np.zeros((len(texts), 2))
     if not len(words):
         return weights
@@ -154,6 +172,7 @@ def hit_weights(texts: pa.Array, lexicon: FuzzyLexicon) -> np.ndarray:
 class ToxicityModel(NamedTuple):
     terms: tuple[str, ...]
     weights: np.ndarray
+    ordinary: frozenset[str] = frozenset()
 
     def scores(self, hits: np.ndarray) -> np.ndarray:
         return sigmoid(np.log1p(hits) @ self.weights[:-1] + self.weights[-1])
@@ -170,7 +189,7 @@ def learn_terms(texts: DataFrame) -> tuple[str, ...]:
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words, starts = split_words(batch.column("text"), ALPHANUMERIC)
+            words, starts = cut_words(batch.column("text"))
             words, labels = words.to_pylist(), batch.column("label").to_pylist()
             for i, label in enumerate(labels):
                 own = {w.lower() for w in words[starts[i] : starts[i + 1]] if len(w) >= low}
@@ -198,11 +217,42 @@ def learn_terms(texts: DataFrame) -> tuple[str, ...]:
     return tuple(chosen)
 
 
-def with_hits(docs: DataFrame, terms: tuple[str, ...]) -> DataFrame:
+def ordinary_words(texts: DataFrame, terms: tuple[str, ...]) -> frozenset[str]:
+    """Words of ``texts`` (text, label) that look like misspelled ``terms`` but are common in clean documents."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = FuzzyLexicon(terms)
+        for batch in slices(batches, "text"):
+            words, starts = cut_words(batch.column("text"))
+            codes, distinct = word_codes(words) if len(words) else (np.zeros(0, int), [])
+            distinct = [w.decode().lower() for w in distinct]
+            close = np.array([lexicon.edits(w) > 0 for w in distinct], bool)
+            found = [
+                (distinct[c], label)
+                for i, label in enumerate(batch.column("label").to_pylist())
+                for c in np.unique(codes[starts[i] : starts[i + 1]])
+                if close[c]
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([w for w, _ in found], pa.string()), pa.array([k for _, k in found], pa.int32())], ["word", "label"]
+            )
+
+    texts = settled(texts.select("text", F.col("label").cast("int").alias("label")).distinct())
+    toxic, clean = (texts.where(F.col("label") == k).count() for k in (1, 0))
+    counts = texts.mapInArrow(near, "word string, label int").groupBy("word").agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    )
+    ratio = (F.col("toxic") / max(toxic, 1)) / (F.col("clean") / max(clean, 1))
+    # Only what is near a term in a bounded sample of documents.
+    rows = counts.where(F.col("clean") >= ORDINARY_DOCUMENTS).where(ratio < TERM_RATIO).select("word").collect()
+    return frozenset(r.word for r in rows)
+
+
+def with_hits(docs: DataFrame, terms: tuple[str, ...], ordinary: frozenset[str] = frozenset()) -> DataFrame:
     """(doc_id, exact, misspelled): the weighed hits of every row of ``docs``."""
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = FuzzyLexicon(terms)
+        lexicon = FuzzyLexicon(terms, ordinary)
         for batch in slices(batches, "text"):
             hits = hit_weights(batch.column("text"), lexicon)
             yield pa.RecordBatch.from_arrays(
@@ -221,14 +271,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     texts = settled(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("doc_id", "text", "label"))
     terms = learn_terms(texts)
-    rows = with_hits(texts, terms).join(F.broadcast(labels), "doc_id").toPandas()
     if not terms:
         return ToxicityModel(terms, np.array([0.0, 0.0, -35.0]))
+    ordinary = ordinary_words(texts, terms)
+    rows = with_hits(texts, terms, ordinary).join(F.broadcast(labels), "doc_id").toPandas()
     hits, toxic = np.log1p(rows[["exact", "misspelled"]].to_numpy(float)), rows["label"].to_numpy(float)
-    weights = fit_logistic(hits, toxic)
-    if weights[1] < 0:  # what looks misspelled here is ordinary vocabulary, which clears nobody
-        weights = fit_logistic(hits * [1, 0], toxic)
-    return ToxicityModel(terms, weights)
+    # A misspelled hit weighs as much as an exact one, but for what the labels say of the difference.
+    both, more, base = fit_logistic(np.column_stack([hits.sum(axis=1), hits[:, 1]]), toxic)
+    if both + more <= 0:
+        (both, base), more = fit_logistic(hits.sum(axis=1, keepdims=True), toxic), 0.0
+    return ToxicityModel(terms, np.array([both, both + more, base]), ordinary)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -237,7 +289,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         (F.log1p(F.col(c)) * F.lit(float(w)) for c, w in zip(("exact", "misspelled"), model.weights)),
         F.lit(float(model.weights[-1])),
     )
-    return with_hits(docs, model.terms).withColumn("score", 1 / (1 + F.exp(-logit)))
+    return with_hits(docs, model.terms, model.ordinary).withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,67 @@ BSD = """Redistribution and use in source and binary forms, with or without modi
 {}This software is provided by the authors "as is" and any warranties are disclaimed."""
 
 
+BSD_2_CLAUSE = """Copyright (c) 2020, The Authors
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+BSD_3_CLAUSE = BSD_2_CLAUSE.format("""
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+""")
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+LGPL_2_1 = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+
+
+@pytest.mark.parametrize(
+    "text,named",
+    [
+        (BSD_2_CLAUSE.format(""), ["BSD-2-Clause"]),
+        (BSD_3_CLAUSE, ["BSD-3-Clause"]),
+        (BSD_3_CLAUSE.replace('CONTRIBUTORS "AS IS"\n', '\nCONTRIBUTORS "AS IS" '), ["BSD-3-Clause"]),
+        (GPL_3, ["GPL-3"]),
+        (GPL_3.replace("GNU General", "GNU Lesser General"), ["LGPL-3"]),
+        (LGPL_2_1, ["LGPL-2.1"]),
+    ],
+)
+def test_complete_standard_texts(text, named):
+    assert licences.licences(text) == named
+    assert licences.licences("/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */") == named
+
+
 @pytest.mark.parametrize(
     "text,named",
     [

@@ -22,9 +22,9 @@ SENTENCES = {
     "apache-use": r"you may not use this file except in compliance with the licen[cs]e",
     "apache-asis": r"unless required by applicable law or agreed to in writing, software distributed .* as is basis.*",
     "gpl-by": r"(?:.* (?:is|are) )?licensed under the gnu general public licen[cs]e,? version (?P<v>\d+(?:\.\d+)?)",
-    "gpl-free": r".*you can redistribute it and/or modify it under the terms of the gnu general public licen[cs]e.*",
+    "gpl-free": r".*you can redistribute it and/or modify it under the terms of the gnu general public licen[cs]e(?:.*?\bversion (?P<v>\d+(?:\.\d+)?))?.*",
     "gpl-version": r"either version (?P<v>\d+(?:\.\d+)?) of the licen[cs]e, or (?:\(at your option\) )?any later version",
-    "lgpl-free": r".*under the terms of the gnu (?:lesser|library) general public licen[cs]e.*",
+    "lgpl-free": r".*under the terms of the gnu (?:lesser|library) general public licen[cs]e(?:.*?\bversion (?P<v>\d+(?:\.\d+)?))?.*",
     "mit-by": r"(?:.* (?:is|are) )?(?:released|licensed) under the mit licen[cs]e",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies.*",
@@ -64,7 +64,13 @@ RULES = (
 GAP = 4
 
 _CUE = re.compile(r"licen[cs]e|permission|redistribut|warrant|as is|endorse|copies", re.I)
-_END = re.compile(r"(?<=[.;!?:])(?<!dentifier:)\s+|\n\s*\n|\n(?=[A-Z0-9])")
+_END = re.compile(r"(?<=[.;!?:])(?<!dentifier:)\s+|\n[\s*#/;>-]*\n|\n(?=[A-Z0-9])")
+#: Line breaks within a licence's name or within capitals, where a capital begins no sentence.
+_WRAPPED = re.compile(
+    r"(?<=GNU|MIT) *\n(?=(?:Lesser|Library|General|Licen[cs]e)\b)|(?<=Lesser|Public|Apache) *\n(?=(?:General|Licen[cs]e)\b)"
+    r"|(?<=General|Library) *\n(?=(?:General|Public)\b)|(?<=[A-Z]{2}) *\n(?=[A-Z]{2})(?!TH(?:E|IS) SOFTWARE)"
+)
+_WORD = re.compile(r"[^\W\d_]{2}")
 _PATTERNS = {name: re.compile(p) for name, p in SENTENCES.items()}
 
 
@@ -83,9 +89,9 @@ def normalised(sentence: str) -> str:
 
 
 def known_sentences(text: str) -> list[Known]:
-    """The licence sentences of ``text`` in order."""
+    """The licence sentences of ``text`` in order; numbers of list items are no sentences."""
     found = []
-    for place, sentence in enumerate(_END.split(text)):
+    for place, sentence in enumerate(s for s in _END.split(_WRAPPED.sub(" ", text)) if _WORD.search(s)):
         if _CUE.search(sentence):
             plain = normalised(sentence)
             for name, pattern in _PATTERNS.items():

@@ -62,6 +62,14 @@ def test_small_and_odd_tables_are_searched_exactly(spark):
     assert [s for _, s in near] == pytest.approx([s for _, s in best])
 
 
+def test_repeated_rows_take_no_ranks(spark):
+    """Every row twice: the copies of an id leave room for the other ids at the same place."""
+    rows = [(i, [1.0, 2.0], 0) for i in range(7, 20)] + [(i, [2.0, 1.0], 0) for i in range(20, 30)] + [(50, [1.0, 2.0], 0)]
+    table = spark.createDataFrame(rows * 2, VECTORS).coalesce(1)
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 50).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 7), (2, 8), (3, 9), (4, 10), (5, 11)]
+
+
 def test_fewer_candidates_than_asked_for(spark):
     table = spark.createDataFrame([(50, [1.0, 0.0], 0), (51, [1.0, 1.0], 0), (52, [-1.0, 0.0], 0)], VECTORS)
     found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0).collect()

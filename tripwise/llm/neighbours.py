@@ -86,9 +86,11 @@ class Segment(NamedTuple):
 
 
 def build_segment(ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, posted: int) -> Segment:
-    """Equal vectors are posted once, so that copies crowd nothing out."""
+    """Equal vectors are posted once, each with its distinct ids, so that copies crowd nothing out."""
     order = np.lexsort((ids, *vectors.T))
     new = np.any(vectors[order][1:] != vectors[order][:-1], axis=1)
+    fresh = np.concatenate([[True], new | (ids[order][1:] != ids[order][:-1])])
+    order, new = order[fresh], new[fresh[1:]]
     starts = np.concatenate([[0], np.flatnonzero(new) + 1])
     distinct = vectors[order][starts]
     return Segment(distinct, np.split(ids[order], starts[1:]), pivot_ranks(distinct, pivots, posted))
@@ -115,7 +117,7 @@ def search_segment(
         if len(found) >= k and cosines[i] < found[k - 1][1]:
             break
         ids = segment.ids[among[i]][: k + 1]
-        found += [(int(v), float(cosines[i])) for v in dict.fromkeys(ids.tolist()) if v != query_id]
+        found += [(int(v), float(cosines[i])) for v in ids.tolist() if v != query_id]
         found.sort(key=lambda f: (-f[1], f[0]))
     return found[:k]
 

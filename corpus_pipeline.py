@@ -14,10 +14,13 @@ from tripwise.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with the language their text is in; those without any letter go."""
+    """Documents with the language their text is in; those without any letter go.
+
+    If no language could be learned, documents keep the one they came with.
+    """
     found = language.identify(docs, language.learn_profiles(docs, F.lit(True)))
-    known = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    known = found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED))
+    return known.withColumn("lang", F.coalesce("lang_pred", "lang")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -49,6 +49,12 @@ def test_stages_take_effect(spark, tables):
     assert last[1].text == texts()[0][1]
 
 
+def test_documents_without_any_known_language_stay(spark, documents, tables):
+    docs = documents([(1, "a clean text", None, "web"), (None, "another text", "en", "web"), (3, "12 34", None, "web")])
+    kept = corpus_pipeline.identify_language(spark, docs, tables).collect()
+    assert sorted((r.text, r.lang) for r in kept) == [("a clean text", None), ("another text", "en")]
+
+
 def test_run_returns_the_training_order(spark, tables):
     mixed = corpus_pipeline.run(spark, tables).collect()
     assert {r.doc_id for r in mixed} == {1, 3, 4, 5, 8}

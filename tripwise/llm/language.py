@@ -77,11 +77,17 @@ class Profiles(NamedTuple):
     grams: np.ndarray
     ranks: np.ndarray
 
-    def nearest(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and a score from 0 (nothing in place) to 1 (all in place)."""
+    def nearest(self, text: str | None) -> tuple[str | None, float]:
+        """The nearest language and a score from 0 (nothing in place) to 1 (all in place).
+
+        A text without letters is undetermined; one with letters has no language
+        if there is no profile to compare it with.
+        """
         grams, _ = ngrams(text or "")
-        if not len(grams) or not self.languages:
+        if not len(grams):
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return None, 0.0
         top = grams[:RANKS]
         at = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)
         ranks = np.where(self.grams[at] == top, self.ranks[:, at], RANKS)
@@ -134,11 +140,12 @@ def learn_profiles(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) ->
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """``docs`` with lang_pred and lang_score, from the text alone.
 
-    ``und`` with score 0 stands for a text that is null or has no letter.
+    ``und`` with score 0 stands for a text that is null or has no letter, null
+    with score 0 for any other text if ``profiles`` has no language.
     Columns of those names that ``docs`` already has are replaced.
     """
     kept = docs.drop("lang_pred", "lang_score")
-    schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
+    schema = kept.select("*", F.lit(None).cast("string").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -39,8 +39,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """How often and when training takes each document, in training order."""
-    return mixing.training_order(mixing.mix(docs))
+    """Every pass of training over each document, in training order."""
+    return mixing.training_order(mixing.each_pass(mixing.mix(docs)))
 
 
 def _measured(docs: DataFrame) -> DataFrame:

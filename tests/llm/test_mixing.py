@@ -67,6 +67,20 @@ def test_repeated_rows_are_laid_one_after_the_other(documents):
     check_mix(documents(rows), rows)
 
 
+def test_every_pass_has_its_own_position(documents):
+    """A small source is spread over the whole training, not only over its first pass."""
+    rows = [(i, "one two three four", "en", "small") for i in range(10)] + [(i, "w " * 40, "en", "large") for i in range(10, 60)]
+    mixed = mixing.mix(documents(rows))
+    passes = mixing.each_pass(mixed).where("source = 'small'").collect()
+    assert len(passes) == 30 and {r.taken for r in passes} == {4}
+    positions = sorted(r.position for r in passes)
+    assert positions[0] == 0 and 0.9 < positions[-1] < 1
+    assert max(b - a for a, b in zip(positions, positions[1:])) < 0.05
+    taken = {r.doc_id: r.taken for r in mixed.collect()}
+    every = mixing.each_pass(mixed).groupBy("doc_id").sum("taken").collect()
+    assert {r.doc_id: r["sum(taken)"] for r in every} == taken
+
+
 def test_odd_rows_and_clashing_columns(documents, odd_rows):
     check_mix(documents(odd_rows).selectExpr("*", "1 as size", "2 as target", "3 as bucket"), odd_rows)
 

@@ -3,8 +3,9 @@
 Each source has a weight schedule over training progress. Its share of all
 words is the schedule's integral; its documents are laid end to end in a
 seeded order, repeated when the source must supply more words than it has, and
-a document's training position is the progress at which the source's
-cumulative demand reaches it. Sorting by position gives the training order.
+a document's training positions, one for each pass over it, are the progress
+at which the source's cumulative demand reaches it. Sorting the passes by
+position gives the training order.
 
 Everything is DataFrame expressions. Running totals are taken per source and
 bucket of documents, then over the buckets, so no window group holds a whole
@@ -109,11 +110,12 @@ def mix(
     """How often and when training takes each document of ``docs`` (doc_id, text, source).
 
     Returns one row per input row: (doc_id, source, size, source_size, target,
-    taken, position). ``taken`` counts words with repeats: whole passes over
+    taken, position, positions). ``taken`` counts words with repeats: whole passes over
     the source, then documents in seeded order until the target is met; the
     document at the cut is taken in part, so every source meets its target to
     the word. ``position`` is the training progress (0 to 1) at which the
-    document is first due; null if it is never taken.
+    document is first due; null if it is never taken. ``positions`` has that of
+    every pass.
 
     A null text or one of blanks has size 0 and is never taken; null sources
     form one source; repeated rows count as documents of their own; an empty
@@ -154,21 +156,36 @@ def mix(
     rest = wanted - passes * F.col("source_size")
     last = F.least(F.greatest(rest - F.col("start"), F.lit(0)), F.col("size"))
     taken = (passes * F.col("size") + last).cast("long")
-    share = F.col("start") / F.greatest(F.col("target"), F.lit(1.0))
-    position = F.coalesce(
-        *[F.when(F.col("turn") == k, progress_at(share, s)) for k, s in enumerate(schedules)]
-    )
-    return laid.withColumn("taken", taken).select(
+
+    def position(number: Column) -> Column:
+        share = (F.col("start") + number * F.col("source_size")) / F.greatest(F.col("target"), F.lit(1.0))
+        return F.coalesce(*[F.when(F.col("turn") == k, progress_at(share, s)) for k, s in enumerate(schedules)])
+
+    # A pass that takes a document in part counts like any other.
+    numbers = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)
+    positions = F.when(F.col("taken") > 0, F.transform(numbers, position)).otherwise(F.array().cast("array<double>"))
+    return laid.withColumn("taken", taken).withColumn("positions", positions).select(
         "doc_id", "source", "size", "source_size", "target", "taken",
-        F.when(F.col("taken") > 0, position).alias("position"),
+        F.get("positions", F.lit(0)).alias("position"), "positions",
     )
 
 
+def each_pass(mixed: DataFrame) -> DataFrame:
+    """One row for every pass over a document of the mix, with its own position and the words it takes.
+
+    Documents that are never taken keep one row without a position.
+    """
+    others = [c for c in mixed.columns if c not in ("position", "positions")]
+    passes = mixed.select(*others, F.posexplode_outer("positions").alias("pass", "position"))
+    words = F.least(F.col("size"), F.col("taken") - F.coalesce("pass", F.lit(0)) * F.col("size"))
+    return passes.withColumn("taken", words).drop("pass")
+
+
 def training_order(mixed: DataFrame) -> DataFrame:
     """The mix sorted by training position, range-partitioned for writing in order."""
     return mixed.orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
-    """The training mix of all documents, in training order."""
+    """The training mix of all documents, in the order in which training first takes them."""
     return training_order(mix(spark.read.parquet(f"{tables}/documents.parquet")))

@@ -17,6 +17,7 @@ from tripwise.plans import exports, insights, next_trip, offers, repurchase, run
         (insights.customer_route_affinity, insights.CUSTOMER_ROUTE_AFFINITY_SQL),
         (insights.carrier_share_by_route, insights.CARRIER_SHARE_BY_ROUTE_SQL),
         (insights.cohort_retention, insights.COHORT_RETENTION_SQL),
+        (insights.sales_subtotals, insights.SALES_SUBTOTALS_SQL),
     ],
 )
 def test_reports_match_their_reference_sql(spark, job, sql):

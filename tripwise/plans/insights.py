@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.operators import routes as R
+from tripwise.operators.round_trips import pair_round_trips
 from tripwise.plans import tables
 from tripwise.sources.exports import ingest_export_lines
 from tripwise.sources.purchases import is_clean, read_table, read_ticket_purchases, typed_purchases
@@ -80,6 +81,45 @@ def channel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by route, carrier and month with every subtotal up to the grand total, for reports that drill down.
+
+    ``all_routes``, ``all_carriers`` and ``all_months`` tell a subtotal from
+    purchases that name no carrier. Rows are first added up per customer, so
+    that the eight groupings multiply those sums and not the purchases.
+    """
+    carried = typed_purchases(read_ticket_purchases(spark, tables_dir), keep=("fk_departure_ota_bus_company",))
+    month = F.trunc("purchase_date", "month").alias("month")
+    bought = (
+        carried.where(is_clean())
+        .groupBy("route", F.col("fk_departure_ota_bus_company").alias("carrier"), month, "fk_contact")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("gmv_success").alias("money"))
+    )
+    return bought.cube("route", "carrier", "month").agg(
+        F.grouping("route").cast("boolean").alias("all_routes"),
+        F.grouping("carrier").cast("boolean").alias("all_carriers"),
+        F.grouping("month").cast("boolean").alias("all_months"),
+        F.sum("n").alias("purchases"),
+        F.count_distinct("fk_contact").alias("customers"),
+        F.sum("money").cast("double").alias("revenue"),
+    )
+
+
+def round_trip_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbound purchases and the return trips bought separately, to see who could have been offered a round trip."""
+    places = [f"place_{end}_{leg}" for leg in ("departure", "return") for end in ("origin", "destination")]
+    typed = typed_purchases(read_ticket_purchases(spark, tables_dir), keep=tuple(places))
+    single = typed.where(
+        "fk_contact is not null and purchase_date is not null and place_origin_return is null "
+        "and place_destination_return is null and place_origin_departure <> place_destination_departure"
+    )
+    trips = single.select(
+        "purchase_id", "fk_contact", "purchase_date",
+        F.col(places[0]).alias("origin"), F.col(places[1]).alias("destination"),
+    )
+    return pair_round_trips(trips.dropDuplicates(["purchase_id"]))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 ROUTE_SEASONALITY_SQL = f"""WITH {tables.TYPED_PURCHASES_CTE},
 counted AS (SELECT route, month(purchase_date) AS month, isodow(purchase_date) AS weekday, count(*) AS purchases
@@ -112,3 +152,14 @@ active AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS month
 sizes AS (SELECT cohort_month, active_customers AS cohort_customers FROM active WHERE months_since = 0)
 SELECT cohort_month, months_since, cohort_customers, active_customers, active_customers / cohort_customers AS retention
 FROM active JOIN sizes USING (cohort_month)"""
+
+SALES_SUBTOTALS_SQL = f"""WITH {tables.TYPED_PURCHASES_CTE},
+sold AS (
+  SELECT c.*, CAST(date_trunc('month', c.purchase_date) AS DATE) AS month, p.carrier
+  FROM clean c
+  JOIN (SELECT purchase_id, any_value(fk_departure_ota_bus_company) AS carrier FROM ticket_purchases GROUP BY ALL) p
+  USING (purchase_id))
+SELECT route, carrier, month, grouping(route) = 1 AS all_routes, grouping(carrier) = 1 AS all_carriers,
+  grouping(month) = 1 AS all_months, count(*) AS purchases, count(DISTINCT fk_contact) AS customers,
+  CAST(sum(gmv_success) AS DOUBLE) AS revenue
+FROM sold GROUP BY CUBE (route, carrier, month)"""

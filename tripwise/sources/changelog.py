@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 class Changelog:
-    """Rows written per batch; per key, the newest row (or the greatest) is the current table.
+    """Rows written per batch; per key, the newest row (or the greatest, or the sum) is the current table.
 
     Layout under ``path``: ``batches/batch_id=<n>`` holds the keys a
     micro-batch changed; ``snapshots/number=<n>`` holds the whole current table
@@ -28,9 +28,10 @@ class Changelog:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], combine: str = "newest"):
         """``combine='newest'`` keeps each key's row from the latest batch;
         ``combine='max'`` keeps the greatest row, which makes rewriting or
-        reordering batches harmless."""
-        if combine not in ("newest", "max"):
-            raise ValueError("combine must be 'newest' or 'max'")
+        reordering batches harmless; ``combine='sum'`` adds up signed changes,
+        whose batches need an id, so that a replay replaces them."""
+        if combine not in ("newest", "max", "sum"):
+            raise ValueError("combine must be 'newest', 'max' or 'sum'")
         self.spark = spark
         self.path = path
         self.keys = keys
@@ -42,8 +43,8 @@ class Changelog:
     def write(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Add a batch. An id given again replaces its batch, as in a replay; without one the batch is always new."""
         if batch_id is None:
-            if self.combine == "newest":
-                raise ValueError("batches whose order matters need an id")
+            if self.combine != "max":
+                raise ValueError("batches that must not count twice or whose order matters need an id")
             batch_id = uuid.uuid4().int >> 66
         batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
 
@@ -79,6 +80,8 @@ class Changelog:
                 log = snapshot.withColumn("batch_id", F.lit(max(covered))).unionByName(later)
                 break
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        if self.combine == "sum":
+            return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
         if self.combine == "newest":
             pick = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         else:

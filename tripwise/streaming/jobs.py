@@ -43,7 +43,8 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType, files_pe
     )
 
 
-def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_stream(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream from its checkpoint, to work off what has landed or to go on forever."""
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -58,7 +59,7 @@ def rfm_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool
         F.sum("gmv_success").alias("money"),
     )
     log = Changelog(stream.sparkSession, out, ["customer_id"])
-    return _run(state.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, available_now)
+    return run_stream(state.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, available_now)
 
 
 def current_rfm(spark: SparkSession, out: str, as_of: str = "2025-09-10") -> DataFrame:
@@ -72,7 +73,7 @@ def route_counts_stream(stream: DataFrame, out: str, checkpoint: str, available_
         F.count(F.lit(1)).cast("bigint").alias("purchases")
     )
     log = Changelog(stream.sparkSession, out, ["route"])
-    return _run(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, available_now)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, available_now)
 
 
 def current_route_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -91,7 +92,7 @@ def latest_route_stream(stream: DataFrame, out: str, checkpoint: str, available_
         F.col("latest.route").alias("latest_route"),
     )
     log = Changelog(stream.sparkSession, out, ["fk_contact"])
-    return _run(flat.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, available_now)
+    return run_stream(flat.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, available_now)
 
 
 def current_latest_routes(spark: SparkSession, out: str) -> DataFrame:
@@ -115,7 +116,7 @@ class ExportIngest:
             lines.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        return _run(stream.writeStream.foreachBatch(self.write), checkpoint, available_now)
+        return run_stream(stream.writeStream.foreachBatch(self.write), checkpoint, available_now)
 
     def read_purchases(self) -> DataFrame:
         return self.spark.read.parquet(self.purchases).drop("batch_id")
@@ -128,4 +129,4 @@ def corrections_stream(
     stream: DataFrame, table: AmendedPurchaseTable, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Merge each micro-batch of amendments into the curated table."""
-    return _run(stream.writeStream.foreachBatch(lambda df, bid: table.merge(df, bid)), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(lambda df, bid: table.merge(df, bid)), checkpoint, available_now)

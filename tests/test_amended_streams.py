@@ -9,36 +9,13 @@ from compare import assert_same_rows, rows_of_spark
 from landed import tables_dir
 from pyspark.sql import functions as F
 
-from tripwise.plans.tables import TYPED_PURCHASES_CTE
 from tripwise.plans.insights import channel_sales
-from tripwise.streaming.amended import AmendedRfm, AmendmentMatches
+from tripwise.streaming.amended import AMENDED_RFM_SQL, AMENDMENT_MATCHES_SQL, AmendedRfm, AmendmentMatches
 from tripwise.streaming.hourly import HourlySales
 from tripwise.streaming.jobs import read_landing
 
 TABLES = ("ticket_purchases", "purchase_corrections")
 
-AMENDED_RFM_SQL = f"""WITH {TYPED_PURCHASES_CTE},
-deciding AS (SELECT localizer_id, arg_max(correction_id, (corrected_at, correction_id)) AS correction_id
-             FROM purchase_corrections GROUP BY ALL),
-kept AS (
-  SELECT DISTINCT t.* EXCLUDE (gmv_success), c.action,
-    CASE WHEN c.action IS NULL THEN t.gmv_success
-         WHEN regexp_full_match(c.gmv_success, '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST(c.gmv_success AS DECIMAL(18,2)) END AS amount
-  FROM typed t LEFT JOIN deciding USING (localizer_id) LEFT JOIN purchase_corrections c USING (correction_id)
-  WHERE fk_contact IS NOT NULL AND (c.action IS NULL OR c.action <> 'cancel'))
-SELECT fk_contact AS customer_id,
-  CAST(floor(date_diff('microsecond', max(purchase_datetime), TIMESTAMP '2025-09-10') / 86400000000.0) AS BIGINT) AS recency,
-  count(*) AS frequency, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS monetary
-FROM kept GROUP BY fk_contact"""
-
-AMENDMENT_MATCHES_SQL = f"""WITH {TYPED_PURCHASES_CTE},
-bought AS (SELECT DISTINCT purchase_id, localizer_id, gmv_success AS amount_before, exported_at FROM typed)
-SELECT c.correction_id, b.purchase_id, c.localizer_id, c.action, c.corrected_at, b.amount_before,
-  CASE WHEN regexp_full_match(c.gmv_success, '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST(c.gmv_success AS DECIMAL(18,2)) END
-    AS amount_after
-FROM purchase_corrections c LEFT JOIN bought b ON b.localizer_id = c.localizer_id
-  AND abs(date_diff('microsecond', b.exported_at, c.corrected_at)) <= 180 * 86400000000"""
-
 
 def run_in_parts(spark, job, folder, scratch_dir, share):
     """Lands both tables in two parts and starts the job anew for the second; ``share`` says how much of each comes first."""

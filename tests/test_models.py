@@ -116,6 +116,17 @@ def test_segment_names_follow_profiles():
     profiles = [(0, 20.0, 1.0, 90.0), (1, 700.0, 1.0, 80.0), (2, 10.0, 40.0, 9000.0), (3, 30.0, 15.0, 1500.0)]
     assert segment_names(profiles) == {2: VIP, 1: AT_RISK, 3: LOYAL, 0: CASUAL}
     assert segment_names([(0, 5.0, 1.0, 10.0), (1, 5.0, 1.0, 10.0)]) == {0: VIP, 1: AT_RISK}
+    with pytest.raises(ValueError):
+        segment_names([(i, 5.0, 1.0, 10.0) for i in range(5)])
+
+
+def test_other_numbers_of_segments_need_names(spark):
+    customers = spark.createDataFrame([(f"c{i}", i, i % 7, float(i)) for i in range(40)], "customer_id string, recency long, frequency long, monetary double")
+    for names in (None, ["a", "b"]):
+        with pytest.raises(ValueError):
+            segment_customers(customers, k=5, names=names)
+    found = segment_customers(customers, k=5, names=list("abcde")).select("segment").distinct().collect()
+    assert {r.segment for r in found} == set("abcde")
 
 
 def test_planted_segments_are_recovered_and_named(spark):

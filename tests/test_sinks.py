@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.plans.segmentation import RFM_SCHEMA
+from tripwise.sources import sinks
 from tripwise.sources.sinks import TableWriteError, read_delimited, replace_table, write_delimited
 
 
@@ -97,3 +98,27 @@ def test_changelog_snapshot_keeps_the_current_table(spark, scratch_dir):
     log.write(spark.createDataFrame([("b", 3), ("c", 3)], "k string, v int"), 2)
     assert sorted(map(tuple, log.current().collect())) == [("a", 2), ("b", 3), ("c", 3)]
     assert sorted(map(tuple, log.current(1).collect())) == [("a", 2), ("b", 1)]
+
+
+def test_failed_replacement_puts_the_earlier_export_back(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "restored")
+    write_delimited(_rows(spark), path)
+    move = sinks._move
+
+    def failing(session, source, target):
+        if "__incoming" in source:
+            raise OSError("made-up failure")
+        move(session, source, target)
+
+    monkeypatch.setattr(sinks, "_move", failing)
+    with pytest.raises(OSError):
+        write_delimited(_rows(spark).limit(1), path)
+    assert read_delimited(spark, path, RFM_SCHEMA).count() == 3
+
+
+def test_doubles_round_trip_exactly(spark, scratch_dir):
+    values = [0.1 + 0.2, 1 / 3, 5e-324, 1.7976931348623157e308, -0.0, 12345678.9, 4.9e-11, float("inf")]
+    df = spark.createDataFrame([(str(i), i, 1, v) for i, v in enumerate(values)], RFM_SCHEMA)
+    write_delimited(df, os.path.join(scratch_dir, "doubles"))
+    back = {r.recency: r.monetary for r in read_delimited(spark, os.path.join(scratch_dir, "doubles"), RFM_SCHEMA).collect()}
+    assert [back[i] for i in range(len(values))] == values

@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default="2025-09-10", help="reference date for RFM and segments")
     parser.add_argument("--cutoff", default="2024-01-01", help="cutoff date for the repurchase forecasts")
     parser.add_argument("--k", type=int, default=4, help="number of customer segments")
+    parser.add_argument("--names", nargs="+", help="names of the segments, needed if there are not four")
     parser.add_argument("--top", type=int, default=50, help="number of routes the next-route models use")
     parser.add_argument("--test-share", type=float, default=0.2, help="share of customers held out")
     parser.add_argument("--seed", type=int, default=42, help="seed of the holdout split and k-means")
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
         test_share=args.test_share,
         seed=args.seed,
         segment_table=args.segment_table,
+        names=args.names,
     )
     if args.sep:
         purchases = typed_purchases(read_purchase_csv(spark, args.tables_dir, args.sep))

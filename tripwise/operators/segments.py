@@ -12,6 +12,7 @@ through the driver.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -103,9 +104,10 @@ def segment_names(profiles: list[tuple[int, float, float, float]]) -> dict[int,
     Highest mean monetary is VIP; of the rest, highest mean recency is at
     risk; of the last two, higher mean frequency is loyal; the other is new or
     casual. Ties go to the lower cluster id. With fewer clusters, names are
-    handed out in this order; with more than four the extra clusters keep
-    their number as name.
+    handed out in this order; more than four have no such names.
     """
+    if len(profiles) > 4:
+        raise ValueError(f"{len(profiles)} clusters need a name each")
     left = sorted(profiles)
     names: dict[int, str] = {}
 
@@ -119,21 +121,24 @@ def segment_names(profiles: list[tuple[int, float, float, float]]) -> dict[int,
             names[take(metric)] = name
     if left:
         names[left.pop(0)[0]] = CASUAL
-    for p in left:
-        names[p[0]] = str(p[0])
     return names
 
 
-def name_segments(rfm_clusters: DataFrame, cluster: str = "cluster") -> DataFrame:
-    """Replace cluster ids by profile names; rows without a cluster get a null segment."""
+def name_segments(rfm_clusters: DataFrame, names: Sequence[str] | None = None, cluster: str = "cluster") -> DataFrame:
+    """Add each row's segment: the name given for its cluster's number, or else one by the cluster's profile.
+
+    Rows without a cluster get a null segment.
+    """
+    if names is not None:
+        return rfm_clusters.withColumn("segment", F.get(F.array(*[F.lit(n) for n in names]), F.col(cluster)))
     prof = (
         rfm_clusters.where(F.col(cluster).isNotNull())
         .groupBy(cluster)
         .agg(F.avg("recency").alias("r"), F.avg("frequency").alias("f"), F.avg("monetary").alias("m"))
         .collect()
     )
-    names = segment_names([(row[cluster], row["r"], row["f"], row["m"]) for row in prof])
+    by_profile = segment_names([(row[cluster], row["r"], row["f"], row["m"]) for row in prof])
     segment = F.lit(None).cast("string")
-    for cid, name in names.items():
+    for cid, name in by_profile.items():
         segment = F.when(F.col(cluster) == F.lit(cid), F.lit(name)).otherwise(segment)
     return rfm_clusters.withColumn("segment", segment)

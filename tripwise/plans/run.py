@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tripwise.operators import routes as R
 from tripwise.operators.features import materialize
 from tripwise.plans.next_trip import TRIP_COLUMNS, TRIP_FORECAST_FILE, NextTripForecast
 from tripwise.plans.repurchase import repurchase_forecast, rfm_and_examples
-from tripwise.plans.segmentation import SEGMENT_TABLE, publish_segments, segment_customers
+from tripwise.plans.segmentation import SEGMENT_TABLE, check_names, publish_segments, segment_customers
 from tripwise.plans.workspace import export_dir
 from tripwise.sources.exports import ingest_export_lines
 from tripwise.sources.purchases import (
@@ -44,15 +45,16 @@ def customer_analytics(
     test_share: float = 0.2,
     seed: int = 42,
     segment_table: str = SEGMENT_TABLE,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write segments, next-trip and both repurchase forecasts under ``out_dir``.
 
-    Fails before writing anything when the input is missing. Every output is
-    replaced on a rerun. Returns one row per output with the rows written.
+    Fails before writing anything when the input is missing, or when ``k`` is not
+    4 and there are no ``names`` for the segments. Every output is replaced on a rerun. Returns one row per output with the rows written.
     """
     require_inputs(spark, [table_path(tables_dir, "ticket_purchases")])
     typed = typed_purchases(read_ticket_purchases(spark, tables_dir))
-    return analyse_purchases(typed, out_dir, as_of, cutoff, k, top, test_share, seed, segment_table)
+    return analyse_purchases(typed, out_dir, as_of, cutoff, k, top, test_share, seed, segment_table, names)
 
 
 def analyse_purchases(
@@ -65,13 +67,15 @@ def analyse_purchases(
     test_share: float = 0.2,
     seed: int = 42,
     segment_table: str = SEGMENT_TABLE,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """The same for typed purchases from any source."""
+    check_names(k, names)
     spark = typed.sparkSession
     written = []
 
     rfm_df, examples = rfm_and_examples(typed, as_of, cutoff)
-    segments = materialize(segment_customers(rfm_df, k=k, seed=seed))
+    segments = materialize(segment_customers(rfm_df, k=k, seed=seed, names=names))
     publish_segments(segments, out_dir, segment_table)
     written.append(("segments", segments.count()))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,13 +38,28 @@ def rfm_zscores(rfm_df: DataFrame) -> DataFrame:
     return standardize(known, stats).select("customer_id", "recency_z", "frequency_z", "monetary_z")
 
 
+def check_names(k: int, names: Sequence[str] | None) -> None:
+    """Clusters are named by their profiles only if there are four; any other number needs a name each."""
+    if len(names or ()) != k and (names or k != 4):
+        raise ValueError(f"{k} segments need {k} names")
+
+
 def segment_customers(
-    rfm_df: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 300, partitions: int | None = None
+    rfm_df: DataFrame,
+    k: int = 4,
+    seed: int = 42,
+    max_iter: int = 300,
+    partitions: int | None = None,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """RFM rows with a named segment; customers without a recency get a null segment."""
+    """RFM rows with their segment, named by profile or by ``names``, one for each number of a cluster.
+
+    Customers without a recency get a null segment.
+    """
+    check_names(k, names)
     kept = materialize(rfm_df)
     clusters = kmeans_clusters(rfm_zscores(kept), k=k, seed=seed, max_iter=max_iter, partitions=partitions)
-    named = name_segments(kept.join(clusters, "customer_id", "left"))
+    named = name_segments(kept.join(clusters, "customer_id", "left"), names)
     return named.select(*RFM_COLUMNS, "segment")
 
 
@@ -53,8 +69,7 @@ def customer_segments_given_names(
     """RFM with each customer's cluster and the name an analyst gave that cluster, one for each number."""
     kept = materialize(tables.customer_rfm(spark, tables_dir))
     clusters = kmeans_clusters(rfm_zscores(kept), k=len(names))
-    segment = F.get(F.array(*[F.lit(n) for n in names]), F.col("cluster"))
-    return kept.join(clusters, "customer_id", "left").select(*RFM_COLUMNS, "cluster", segment.alias("segment"))
+    return name_segments(kept.join(clusters, "customer_id", "left"), names).select(*RFM_COLUMNS, "cluster", "segment")
 
 
 def publish_segments(segments: DataFrame, out_dir: str, table: str = SEGMENT_TABLE) -> DataFrame:

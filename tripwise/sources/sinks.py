@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 _CSV_TEXT_OPTIONS = {
     "header": "true",
@@ -44,17 +44,21 @@ def write_delimited(
     doubled, and text is written untrimmed. ``money`` columns are written as
     plain decimals with two places. The files are written beside ``path`` and
     take its place when they are complete, so a failed run leaves an earlier
-    export as it was. That one is moved to ``<path>__earlier``, where it is left
+    export as it was, or puts it back. A replaced one is moved to ``<path>__earlier``, where it is left
     to the storage's retention policy.
     """
     out = money_as_text(df, money or [])
     if single_file:
         out = out.coalesce(1)
     run = uuid.uuid4().hex
-    complete = f"{path}__incoming/{run}"
+    complete, earlier = f"{path}__incoming/{run}", f"{path}__earlier/{run}"
     out.write.options(sep=sep, **_CSV_TEXT_OPTIONS).csv(complete)
-    _move(df.sparkSession, path, f"{path}__earlier/{run}")
-    _move(df.sparkSession, complete, path)
+    _move(df.sparkSession, path, earlier)
+    try:
+        _move(df.sparkSession, complete, path)
+    except Exception:
+        _move(df.sparkSession, earlier, path)
+        raise
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
@@ -68,24 +72,14 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
-    """Read a folder written by :func:`write_delimited` back with the given schema.
-
-    Doubles are read as exact decimals first, so text such as ``12.30``
-    round-trips to the value that was written.
-    """
-    text_schema = StructType(
-        [
-            f if not isinstance(f.dataType, DoubleType) else f.__class__(f.name, DecimalType(38, 10), f.nullable)
-            for f in schema.fields
-        ]
-    )
+    """Read a folder written by :func:`write_delimited` back with the given schema, every value as it was written."""
     options = {"sep": sep, "emptyValue": _EMPTY_TEXT, "multiLine": "true", **_CSV_TEXT_OPTIONS}
-    df = spark.read.options(**options).schema(text_schema).csv(path)
+    df = spark.read.options(**options).schema(schema).csv(path)
 
     def value(field: StructField) -> Column:
         if isinstance(field.dataType, StringType):
             return F.when(F.col(field.name) == _EMPTY_TEXT, "").otherwise(F.col(field.name))
-        return F.col(field.name).cast(field.dataType)
+        return F.col(field.name)
 
     return df.select(*[value(f).alias(f.name) for f in schema.fields])
 

@@ -58,10 +58,34 @@ def test_documents_without_any_known_language_stay(spark, documents, tables):
 def test_run_returns_the_training_order(spark, tables):
     mixed = corpus_pipeline.run(spark, tables).collect()
     assert {r.doc_id for r in mixed} == {1, 3, 4, 5, 8}
+    assert {r.text for r in mixed if r.doc_id == 1} == {texts()[0][1]} and all(PASSAGE not in r.text for r in mixed)
     positions = [r.position for r in mixed if r.position is not None]
     assert positions and positions == sorted(positions)
 
 
+def test_further_columns_pass_every_stage(spark, tables):
+    """Named like columns that stages use themselves."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").selectExpr(
+        "*", "cast(doc_id as int) as hit_words", "concat('r', doc_id) as rest", "array(doc_id) as text_key", "'x' as lang_pred",
+        "map('id', doc_id) as `a.b`",
+    )
+    for _, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, tables)
+        assert found.columns[: len(docs.columns)] == docs.columns
+        rows = found.collect()
+        assert rows and all(
+            (r.hit_words, r.rest, r.text_key, r.lang_pred, r["a.b"]) == (r.doc_id, f"r{r.doc_id}", [r.doc_id], "x", {"id": r.doc_id})
+            for r in rows
+        )
+
+
+def test_repeated_rows_keep_their_own_columns(spark, documents, tables):
+    rows = [(1, "one text here", "en", "web")] * 3 + [(None, "one text here", "en", None), (2, "other text", "en", "web")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(documents(rows).collect())], "doc_id long, text string, lang string, source string, n_chars long, row long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, tables).collect()
+    assert {(r.row, r.text) for r in mixed} == {(r.row, r.text) for r in docs.collect()}
+
+
 def test_stages_take_empty_tables(spark, documents, tables):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents([]), tables).count() == 0

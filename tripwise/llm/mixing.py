@@ -110,7 +110,7 @@ def mix(
     """How often and when training takes each document of ``docs`` (doc_id, text, source).
 
     Returns one row per input row: (doc_id, source, size, source_size, target,
-    taken, position, positions). ``taken`` counts words with repeats: whole passes over
+    taken, position, positions, content), the last a hash of the text. ``taken`` counts words with repeats: whole passes over
     the source, then documents in seeded order until the target is met; the
     document at the cut is taken in part, so every source meets its target to
     the word. ``position`` is the training progress (0 to 1) at which the
@@ -166,10 +166,26 @@ def mix(
     positions = F.when(F.col("taken") > 0, F.transform(numbers, position)).otherwise(F.array().cast("array<double>"))
     return laid.withColumn("taken", taken).withColumn("positions", positions).select(
         "doc_id", "source", "size", "source_size", "target", "taken",
-        F.get("positions", F.lit(0)).alias("position"), "positions",
+        F.get("positions", F.lit(0)).alias("position"), "positions", "content",
     )
 
 
+def with_documents(mixed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every row of ``mixed``, the mix of ``docs``, with all columns of its document.
+
+    Repeated rows have places of their own in the mix, so the n-th of them meets
+    the n-th place. Columns of ``docs`` named like those of the mix are replaced.
+    """
+    same = ["doc_id", "source", "content"]
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(0))).alias("nth")
+    found = docs.withColumn("content", F.xxhash64("text")).select(*same, F.struct(*docs.columns).alias("document"), nth)
+    places = mixed.select("*", nth)
+    equal = [places[c].eqNullSafe(found[c]) for c in [*same, "nth"]]
+    added = [c for c in mixed.columns if c not in same]
+    kept = [F.col("document")[c].alias(c) for c in docs.columns if c not in added]
+    return places.join(found, equal).select(*kept, *[places[c] for c in added])
+
+
 def each_pass(mixed: DataFrame) -> DataFrame:
     """One row for every pass over a document of the mix, with its own position and the words it takes.
 
@@ -188,4 +204,4 @@ def training_order(mixed: DataFrame) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """The training mix of all documents, in the order in which training first takes them."""
-    return training_order(mix(spark.read.parquet(f"{tables}/documents.parquet")))
+    return training_order(mix(spark.read.parquet(f"{tables}/documents.parquet")).drop("content"))

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwise.llm.storage import settled
+from tripwise.llm.storage import settled, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one window group, about.
@@ -106,12 +106,13 @@ def mix(
     schedules: Sequence[Sequence[float]] = CURRICULUM,
     max_repeats: float = 3.0,
     seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How often and when training takes each document of ``docs`` (doc_id, text, source).
 
     Returns one row per input row: (doc_id, source, size, source_size, target,
-    taken, position, positions, content), the last a hash of the text. ``taken`` counts words with repeats: whole passes over
-    the source, then documents in seeded order until the target is met; the
+    taken, position, positions) and the columns ``keep``. ``taken`` counts words
+    with repeats: whole passes over the source, then documents in seeded order until the target is met; the
     document at the cut is taken in part, so every source meets its target to
     the word. ``position`` is the training progress (0 to 1) at which the
     document is first due; null if it is never taken. ``positions`` has that of
@@ -122,7 +123,9 @@ def mix(
     table gives an empty result. Other columns of ``docs`` are ignored.
     """
     sized = settled(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"))
+        docs.select(
+            "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"), *keep
+        )
     )
     targets = settled(source_targets(sized, schedules, max_repeats))
     order = F.xxhash64(F.lit(seed), "doc_id", "content")
@@ -166,24 +169,20 @@ def mix(
     positions = F.when(F.col("taken") > 0, F.transform(numbers, position)).otherwise(F.array().cast("array<double>"))
     return laid.withColumn("taken", taken).withColumn("positions", positions).select(
         "doc_id", "source", "size", "source_size", "target", "taken",
-        F.get("positions", F.lit(0)).alias("position"), "positions", "content",
+        F.get("positions", F.lit(0)).alias("position"), "positions", *keep,
     )
 
 
-def with_documents(mixed: DataFrame, docs: DataFrame) -> DataFrame:
-    """Every row of ``mixed``, the mix of ``docs``, with all columns of its document.
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix of ``docs`` (doc_id, text, source, ...) with all their columns, texts included.
 
-    Repeated rows have places of their own in the mix, so the n-th of them meets
-    the n-th place. Columns of ``docs`` named like those of the mix are replaced.
+    Columns of ``docs`` named like those of the mix are replaced. Rows are numbered
+    and written first, as numbers given while reading can change from one read to the
+    next when executors come and go. The texts are shuffled once.
     """
-    same = ["doc_id", "source", "content"]
-    nth = F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(0))).alias("nth")
-    found = docs.withColumn("content", F.xxhash64("text")).select(*same, F.struct(*docs.columns).alias("document"), nth)
-    places = mixed.select("*", nth)
-    equal = [places[c].eqNullSafe(found[c]) for c in [*same, "nth"]]
-    added = [c for c in mixed.columns if c not in same]
-    kept = [F.col("document")[c].alias(c) for c in docs.columns if c not in added]
-    return places.join(found, equal).select(*kept, *[places[c] for c in added])
+    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    mixed = mix(numbered, keep=("row_number",)).drop("doc_id", "source")
+    return numbered.drop(*[c for c in mixed.columns if c != "row_number"]).join(mixed, "row_number").drop("row_number")
 
 
 def each_pass(mixed: DataFrame) -> DataFrame:
@@ -204,4 +203,4 @@ def training_order(mixed: DataFrame) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """The training mix of all documents, in the order in which training first takes them."""
-    return training_order(mix(spark.read.parquet(f"{tables}/documents.parquet")).drop("content"))
+    return training_order(mix(spark.read.parquet(f"{tables}/documents.parquet")))

@@ -72,7 +72,7 @@ def fingerprinted(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ())
     kept = docs.select("doc_id", *keep).schema.fields
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             marks = pa.array(fingerprints(batch.column("text"), shingle).view(np.int64))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), marks], [*names, "fingerprint"])
 

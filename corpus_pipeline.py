@@ -69,7 +69,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -
 @with_further_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Every pass of training over each document, with its text and columns, in training order."""
-    return mixing.training_order(mixing.each_pass(mixing.with_documents(mixing.mix(docs), docs)))
+    return mixing.training_order(mixing.each_pass(mixing.mixed_documents(docs)))
 
 
 def _measured(docs: DataFrame) -> DataFrame:

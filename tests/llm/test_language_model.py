@@ -60,23 +60,51 @@ def test_counts_and_gain_over_single_words(documents):
     assert sum(r.score for r in held_out) > 0.75 * sum(r.base_score for r in held_out)
 
 
-def test_rare_words_meet_their_counts(documents, monkeypatch):
-    monkeypatch.setattr(language_model, "COMMON_WORD", 5e-3)
-    monkeypatch.setattr(language_model, "COMMON_PAIR", 1e-3)
+def plain_scores(docs, rows, learned):
+    """The interpolated model from plain counts; only the mixture comes from the library's own fit."""
+    left_out = docs.selectExpr("doc_id", f"pmod(xxhash64(doc_id, text), {language_model.FOLDS}) = 0 as out")
+    out = {r.doc_id for r in left_out.collect() if r.out}
+
+    def counted(chosen):
+        words, pairs = Counter(), Counter()
+        for r in rows:
+            if chosen(r[0]):
+                words.update(tokens(r[1]))
+                pairs.update(zip(["", *tokens(r[1])], tokens(r[1])))
+        return words, pairs, sum(words.values())
+
+    every, fit = counted(learned), counted(lambda i: learned(i) and i not in out)
+    equal = 1 / (len(every[0]) + 1)
+
+    def parts(before, word, counts):
+        words, pairs, total = counts
+        return words[before].bit_length(), pairs[before, word] / max(words[before], 1), words[word] / total
+
+    seen = Counter()
+    for r in rows:
+        if learned(r[0]) and r[0] in out:
+            for before, word in zip(["", *tokens(r[1])], tokens(r[1])):
+                bucket, pair, single = parts(before, word, fit)
+                seen[(bucket, *language_model.cut(np.array([pair, single]) / equal).tolist())] += 1
+    table = np.array([(*k, n) for k, n in sorted(seen.items())])
+    mixture = language_model.maximise(table[:, 0], table[:, 1:3].T.astype(float), table[:, 3].astype(float))
+    scores = {}
+    for r in rows:
+        scores[r[0]] = 0.0
+        for before, word in zip(["", *tokens(r[1])], tokens(r[1])):
+            bucket, pair, single = parts(before, word, every)
+            scores[r[0]] += math.log10(mixture[bucket] @ [pair, single, equal])
+    return scores
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_scores_are_those_of_plain_counts(documents, partitions):
+    """However texts are divided into blocks, every pair counts."""
     rows = sentences(2, 300)
-    check_base(documents(rows), rows, lambda i: i % 5 != 0)
-
-
-def test_rare_pairs_count_as_common_ones_do(documents, monkeypatch):
-    """What is sent to all tasks changes no score, so a larger corpus loses no pair."""
-    rows, scores = sentences(5, 200), []
-    for share in (0.0, 0.02, 2.0):
-        monkeypatch.setattr(language_model, "COMMON_WORD", share)
-        monkeypatch.setattr(language_model, "COMMON_PAIR", share)
-        found = language_model.score_texts(documents(rows), F.col("doc_id") % 5 != 0).collect()
-        scores.append([r.score for r in sorted(found, key=lambda r: r.doc_id)])
-    assert scores[1] == pytest.approx(scores[0])
-    assert scores[2] == pytest.approx(scores[0])
+    docs = documents(rows).repartition(partitions)
+    scored = check_base(docs, rows, lambda i: i % 5 != 0)
+    expected = plain_scores(docs, rows, lambda i: i % 5 != 0)
+    assert {r.doc_id: r.score for r in scored} == pytest.approx(expected)
 
 
 def test_odd_rows(documents, odd_rows):
@@ -90,18 +118,14 @@ def test_empty_tables(documents):
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in scored.collect()] == [(5, 0, 0)]
 
 
-def test_probabilities_add_up(documents):
-    """Over all next words, unseen ones included as one, the mixture is a distribution."""
-    words = ["a", "b", "c"]
+def test_chances_of_different_texts_add_up(documents):
+    """Texts exclude each other, so their chances stay below 1 together, and short ones of a small language come near it."""
     chance = random.Random(3)
-    learned = [(i * 5 + 1, " ".join(chance.choices(words, k=30)), "en", "web") for i in range(60)]
-    asked = [((i + 1) * 5, text, "en", "web") for i, text in enumerate(["a", "a a", "a b", "a c", "a unseen"])]
-    scored = language_model.score_texts(documents(learned + asked), F.col("doc_id") % 5 != 0).collect()
-    score = {r.doc_id: r.score for r in scored}
-    assert 10 ** score[5] < 1 and len(score) == 65
-    # What ends after "a" is also what the two-word texts begin with, but for their own ends.
-    ends = {w: 10 ** score[5 * k] for k, w in ((2, "a"), (3, "b"), (4, "c"), (5, "unseen"))}
-    assert ends["unseen"] < min(ends[w] for w in words)
+    learned = [(i * 5 + 1, " ".join(chance.choices("ab", k=chance.choice([0, 0, 1, 1, 2]))), "en", "web") for i in range(400)]
+    texts = ["", *"ab", *(f"{x} {y}" for x in "ab" for y in "ab"), *(f"{x} {y} {z}" for x in "ab" for y in "ab" for z in "ab")]
+    asked = [((i + 1) * 5, text, "en", "web") for i, text in enumerate(texts)]
+    scored = language_model.score_texts(documents(learned + asked), F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").collect()
+    assert len(scored) == len(texts) and 0.8 < sum(10**r.score for r in scored) < 1
 
 
 def test_expectation_maximisation_finds_the_mixture():

@@ -99,6 +99,38 @@ def test_licences_of_a_text(text, named):
     assert licences.licences(text) == named
 
 
+@pytest.mark.parametrize(
+    "text,named",
+    [
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+        ("The code is available under the Apache-2.0 license.", ["Apache-2.0"]),
+        ("                Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/\n\n   TERMS AND "
+         "CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", ["Apache-2.0"]),
+        (GPL_3.replace("GNU General", "GNU Affero General"), ["AGPL-3"]),
+        ("Distributed under the GNU GPLv3.", ["GPL-3"]),
+        ("Released under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+         "provided that the above copyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED "
+         "\"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.", ["ISC"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", ["CC0"]),
+        ("CC0 1.0 Universal", ["CC0-1.0"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Text is licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International", ["CC-BY-NC-SA-4.0"]),
+        ("Licensed under either of MIT or Apache-2.0 at your option.", ["Apache-2.0 OR MIT"]),
+        ("Dual-licensed under Apache 2.0 and MIT.", ["Apache-2.0 OR MIT"]),
+        ("This project is not licensed under the MIT License.", []),
+        ("The data isn't available under CC BY 4.0.", []),
+        ("They were distributed under the apache tree, and mitigated under the bridge.", []),
+        ("He was released under a general amnesty. The creative commons of the village lay in the public domain.", []),
+    ],
+)
+def test_common_notices(text, named):
+    assert licences.licences(text) == named
+
+
 def test_sentences_too_far_apart_make_no_rule():
     far = BSD.format("Another sentence stands here. " * 20)
     assert licences.licences(far) == []

@@ -7,11 +7,12 @@ import random
 import unicodedata
 from collections import Counter, defaultdict
 
+import numpy as np
 from landed import tables_dir
 
 from tripwise.operators.places import spelling_groups
 from tripwise.operators.sequences import frequent_sequences
-from tripwise.operators.suggestions import RouteTastes, held_out_recall
+from tripwise.operators.suggestions import RoutePoints, RouteTastes, held_out_recall
 from tripwise.plans import patterns, tables
 
 
@@ -106,6 +107,18 @@ def test_sequences_of_few_customers(spark):
     assert found == expected_sequences(rows, 4) and max(r[1] for r in found) > 2
 
 
+def test_sequences_of_an_account_that_buys_daily(spark):
+    """Made-up accounts with several purchases of every route a day: their days, not their purchases, are compared."""
+    day, routes = dt.date(2024, 1, 1), ["A - B", "B - A", "C - A"]
+    rows = [(0, "other", day, "A - B")]
+    for customer in "xyz":
+        rows += [(len(rows) + i, customer, day + dt.timedelta(days=i // 9 * 12), routes[i % 3]) for i in range(45)]
+    table = spark.createDataFrame(rows, "purchase_id long, fk_contact string, purchase_date date, route string")
+    found = {(tuple(r.routes), r.customers) for r in frequent_sequences(table.where("purchase_id < 20 or fk_contact <> 'x'"), days=11, least=2).collect()}
+    kept = [r for r in rows if r[0] < 20 or r[1] != "x"]
+    assert {s for s in found if len(s[0]) <= 6} == {(r, n) for r, _, n in expected_sequences(kept, 2, 11)}
+
+
 def test_landed_sequences_hold_their_parts(spark):
     folder = tables_dir("sf0.01")
     found = {tuple(r.routes): r.customers for r in patterns.frequent_route_sequences(spark, folder).collect()}
@@ -137,6 +150,31 @@ def test_suggestions_follow_planted_groups(spark):
     assert recall["learned"] > recall["most bought"]
 
 
+def test_best_routes_end_the_search_early_without_loss():
+    """Made-up points of very different lengths, of which each customer has bought some or all but one."""
+    chance = np.random.default_rng(3)
+    points = (chance.normal(size=(3000, 4)) * chance.exponential(size=(3000, 1)) ** 3).astype(np.float32)
+    order = np.argsort(-np.linalg.norm(points, axis=1))
+    routes = RoutePoints(order.astype(np.int32), points[order], np.append(np.linalg.norm(points[order], axis=1), 0), np.argsort(order))
+    customers = chance.normal(size=(50, 4)).astype(np.float32)
+    own = [chance.choice(3000, 2999 if c == 7 else 40 * c, replace=False) for c in range(50)]
+    item, score = routes.best(customers, np.repeat(np.arange(50), list(map(len, own))), np.concatenate(own), 3)
+    for c in range(50):
+        products = points @ customers[c]
+        products[own[c]] = -np.inf
+        best = [i for i in np.argsort(-products)[:3] if np.isfinite(products[i])]
+        assert list(item[c][np.isfinite(score[c])]) == best
+
+
+def test_most_bought_routes_leave_out_own_ones(spark):
+    rows = [("a", "r1", 9), ("a", "r3", 7), ("b", "r2", 8), ("c", "r4", 7), ("c", "r1", 1), ("d", "r5", 1)]
+    rows += [("e", f"r{i}", 1) for i in range(1, 5)]
+    found = defaultdict(set)
+    for r in RouteTastes(spark.createDataFrame(rows, "fk_contact string, route string, n long")).most_bought(2).collect():
+        found[r.fk_contact].add(r.route)
+    assert found == {"a": {"r2", "r4"}, "b": {"r1", "r3"}, "c": {"r2", "r3"}, "d": {"r1", "r2"}, "e": {"r5"}}
+
+
 def test_every_landed_customer_gets_new_routes(spark):
     folder = tables_dir("sf0.001")
     clean = {(r.fk_contact, r.route) for r in tables.purchases_clean(spark, folder).collect()}

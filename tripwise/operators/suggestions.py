@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.operators.features import materialize
 
 #: Tastes, rounds of fitting, and how strongly rare purchases are held back and bought routes count.
 RANK, ROUNDS, PENALTY, WEIGHT = 24, 10, 5.0, 40.0
+#: Customers compared with routes at once.
+CUSTOMERS = 1024
 
 
 def numbered(values: DataFrame, name: str) -> DataFrame:
@@ -51,40 +57,85 @@ class RouteTastes:
     def suggest(self, k: int = 3) -> DataFrame:
         """The ``k`` routes of most interest that each customer has not bought: (fk_contact, rank, route, score).
 
-        A customer's best routes are fetched together with as many as they have
-        bought, which are then left out. Customers are taken by that number,
-        doubling from group to group, so that only those with many routes
-        are ranked far down.
+        Every task holds the points of all routes, which are few beside customers.
         """
-        sizes = materialize(self.bought.groupBy("customer").agg(F.count(F.lit(1)).alias("routes")))
-        steps = F.ceil(F.log2(F.col("routes"))).cast("int").alias("step")
-        ranked = []
-        for row in sizes.select(steps).distinct().collect():
-            own = sizes.where(steps == row["step"]).select("customer")
-            best = self.model.recommendForUserSubset(own, (1 << row["step"]) + k)
-            ranked.append(best.select("customer", F.inline("recommendations")).withColumnRenamed("rating", "score"))
-        if not ranked:
-            return self.customers.sparkSession.createDataFrame([], "fk_contact string, rank int, route string, score double")
-        new = reduce(DataFrame.unionByName, ranked).join(self.bought, ["customer", "item"], "left_anti")
-        order = Window.partitionBy("customer").orderBy(F.desc("score"), "item")
-        first = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        return first.join(self.customers, "customer").join(self.routes, "item").select(
-            "fk_contact", "rank", "route", F.col("score").cast("double").alias("score")
-        )
+        spark = self.bought.sparkSession
+        routes = spark.sparkContext.broadcast(RoutePoints.of(self.model.itemFactors))
+
+        def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, CUSTOMERS):
+                    part = batch.slice(start, CUSTOMERS)
+                    points = part.column("features").flatten().to_numpy().reshape(part.num_rows, -1)
+                    sizes = pc.list_value_length(part.column("own")).to_numpy()
+                    customer = np.repeat(np.arange(part.num_rows), sizes)
+                    item, score = routes.value.best(points, customer, part.column("own").flatten().to_numpy(), k)
+                    row, place = np.nonzero(np.isfinite(score))
+                    columns = [part.column("customer").take(pa.array(row)), place + 1, item[row, place], score[row, place]]
+                    kinds = [pa.int32(), pa.int32(), pa.int32(), pa.float64()]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c).cast(kind) for c, kind in zip(columns, kinds)], ["customer", "rank", "item", "score"]
+                    )
+
+        own = self.bought.groupBy("customer").agg(F.collect_list("item").alias("own"))
+        customers = self.model.userFactors.withColumnRenamed("id", "customer").join(own, "customer")
+        first = customers.mapInArrow(ranked, "customer int, rank int, item int, score double")
+        return first.join(self.customers, "customer").join(self.routes, "item").select("fk_contact", "rank", "route", "score")
 
     def most_bought(self, k: int = 3) -> DataFrame:
         """The plain alternative: the ``k`` most bought routes that each customer has not bought (fk_contact, route)."""
-        many = materialize(self.bought.groupBy("customer").agg(F.collect_set("item").alias("own"), F.count(F.lit(1)).alias("routes")))
-        # Whoever bought fewer than this has k others among the top ones; the rest need more of them.
-        steps = F.ceil(F.log2(F.col("routes"))).cast("int").alias("step")
-        found = []
-        for row in many.select(steps).distinct().collect():
-            top = self.routes.orderBy(F.desc("sold"), "route").limit((1 << row["step"]) + k)
-            ranked = top.agg(F.sort_array(F.collect_list(F.struct((-F.col("sold")).alias("rank"), "route", "item"))).alias("top"))
-            own = many.where(steps == row["step"]).join(F.broadcast(ranked))
-            new = F.filter("top", lambda r: ~F.array_contains("own", r["item"]))
-            found.append(own.select("customer", F.explode(F.slice(new, 1, k)).alias("r")).select("customer", "r.route"))
-        return reduce(DataFrame.unionByName, found).join(self.customers, "customer").select("fk_contact", "route")
+        places = materialize(numbered(self.routes.orderBy(F.desc("sold"), "route"), "place"))
+        own = self.bought.join(places, "item").groupBy("customer").agg(F.sort_array(F.collect_set("place")).alias("own"))
+        # The i-th of the places taken has (place - i) free ones before it.
+        before = F.transform("own", lambda place, i: place - i)
+        free = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda m: m + F.size(F.filter(before, lambda n: n <= m)))
+        new = own.select("customer", F.explode(free).alias("place")).join(places, "place")
+        return new.join(self.customers, "customer").select("fk_contact", "route")
+
+
+class RoutePoints(NamedTuple):
+    """Routes by falling length of their points, so that a search can end early; ``place`` says where a route stands."""
+
+    item: np.ndarray
+    points: np.ndarray
+    length: np.ndarray
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, factors: DataFrame) -> RoutePoints:
+        table = factors.toArrow().combine_chunks()
+        item = table["id"].to_numpy()
+        points = pc.list_flatten(table["features"]).to_numpy().reshape(len(item), -1)
+        length = np.linalg.norm(points, axis=1)
+        order = np.lexsort((item, -length))
+        return cls(item[order], points[order], np.append(length[order], 0), np.argsort(item[order]))
+
+    def best(self, customers: np.ndarray, who: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` routes with the largest products with each of ``customers``, and these; minus infinity where none is left.
+
+        Customer ``who[i]`` has bought route ``own[i]``, which is left out. No
+        product exceeds that of both lengths, so a customer is done once the
+        longest point left cannot reach their ``k``-th best.
+        """
+        reach = np.linalg.norm(customers, axis=1) * (1 + 1e-5)
+        item, score = np.zeros((len(customers), k), np.int32), np.full((len(customers), k), -np.inf, np.float32)
+        taken, start, size = self.place[own], 0, 512
+        left = np.arange(len(customers))
+        while len(left) and start < len(self.item):
+            end = min(start + size, len(self.item))
+            products = customers[left] @ self.points[start:end].T
+            row = np.full(len(customers), -1)
+            row[left] = np.arange(len(left))
+            here = (taken >= start) & (taken < end) & (row[who] >= 0)
+            products[row[who[here]], taken[here] - start] = -np.inf
+            products = np.hstack([score[left], products])
+            items = np.hstack([item[left], np.broadcast_to(self.item[start:end], (len(left), end - start))])
+            top = np.argpartition(-products, k - 1, axis=1)[:, :k]
+            item[left], score[left] = np.take_along_axis(items, top, 1), np.take_along_axis(products, top, 1)
+            start, size = end, min(2 * size, 8192)
+            left = left[score[left].min(axis=1) <= reach[left] * self.length[start]]
+        order = np.lexsort((item, -score), axis=1)
+        return np.take_along_axis(item, order, 1), np.take_along_axis(score, order, 1)
 
 
 def held_out_recall(bought: DataFrame, share: int = 5, k: int = 3) -> DataFrame:

@@ -65,11 +65,15 @@ class Changelog:
         ids = [n for n in self._ids("batches", "batch_id=") if upto is None or n <= upto]
         return self._reduced(ids)
 
+    def rows(self, upto: int, since: int = 0) -> DataFrame:
+        """The rows of batches ``since`` to ``upto`` as written, for tables that never get a key twice."""
+        return self._log([n for n in self._ids("batches", "batch_id=") if since <= n <= upto]).drop("batch_id")
+
     def _covered(self, number: int) -> set[int]:
         return {r[0] for r in self.spark.read.parquet(f"{self.path}/covered/number={number}").collect()}
 
-    def _reduced(self, ids: list[int]) -> DataFrame:
-        """The current table from batches ``ids``, by way of the newest snapshot that covers no others."""
+    def _log(self, ids: list[int]) -> DataFrame:
+        """The rows of batches ``ids``, by way of the newest snapshot that covers no others."""
         batches = self.spark.read.parquet(f"{self.path}/batches")
         log = batches.where(F.col("batch_id").isin(ids))
         for number in reversed(self._ids("snapshots", "number=")):
@@ -77,8 +81,12 @@ class Changelog:
             if covered <= set(ids):
                 snapshot = self.spark.read.parquet(f"{self.path}/snapshots/number={number}")
                 later = batches.where(F.col("batch_id").isin([n for n in ids if n not in covered]))
-                log = snapshot.withColumn("batch_id", F.lit(max(covered))).unionByName(later)
-                break
+                return snapshot.withColumn("batch_id", F.lit(max(covered))).unionByName(later)
+        return log
+
+    def _reduced(self, ids: list[int]) -> DataFrame:
+        """The current table from batches ``ids``."""
+        log = self._log(ids)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         if self.combine == "sum":
             return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])

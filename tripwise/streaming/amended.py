@@ -6,15 +6,9 @@ the amended bookings, :class:`AmendmentMatches` says what each amendment changed
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripwise.functions import parse_amount
 from tripwise.operators.rfm import rfm_from_state
@@ -23,8 +17,6 @@ from tripwise.sources.changelog import Changelog
 from tripwise.sources.purchases import typed_purchases
 from tripwise.streaming.jobs import run_stream
 
-_CHANGE = "customer_id string, bought_at long, purchases long, cents long"
-
 
 def booking_events(purchases: DataFrame, corrections: DataFrame) -> DataFrame:
     """Both streams as events of a booking; times are microseconds, amounts cents."""
@@ -39,53 +31,54 @@ def booking_events(purchases: DataFrame, corrections: DataFrame) -> DataFrame:
     return bought.unionByName(amended, allowMissingColumns=True)
 
 
-def counted_purchases(booking: dict) -> Counter:
-    """What a booking adds to its customers' figures: (customer, time, cents), none if it is cancelled."""
-    decision = booking["decision"]
-    if decision and decision[2] == "cancel":
-        return Counter()
-    return Counter((c, at, decision[3] if decision else cents) for c, at, cents in booking["purchases"].values())
-
-
-def changed_figures(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The signed changes that new events of one booking make to its customers' figures."""
-    booking = json.loads(state.get[0]) if state.exists else {"decision": None, "purchases": {}}
-    before = counted_purchases(booking)
-    for frame in events:
-        for row in frame.astype(object).where(frame.notna(), None).to_dict("records"):
-            if row["purchase_id"] is None:
-                found = [int(row["corrected_at"]), int(row["correction_id"]), row["action"], row["cents"]]
-                booking["decision"] = max(booking["decision"] or found, found, key=lambda d: d[:2])
-            else:
-                booking["purchases"][str(row["purchase_id"])] = [row["customer_id"], row["bought_at"], row["cents"]]
-    state.update((json.dumps(booking),))
-    after = counted_purchases(booking)
-    rows = [(*who, n) for who, n in (after - before).items()] + [(*who, -n) for who, n in (before - after).items()]
-    changes = pd.DataFrame(rows, columns=["customer_id", "bought_at", "cents", "purchases"])
-    changes["cents"] = changes["cents"].fillna(0).astype("int64") * changes["purchases"].astype("int64")
-    yield changes[["customer_id", "bought_at", "purchases", "cents"]].astype({"bought_at": "Int64", "purchases": "int64"})
+def counted_purchases(purchases: DataFrame, decisions: DataFrame, sign: int) -> DataFrame:
+    """What purchases add to their customers' figures, or take out of them, under the deciding amendments; nothing if cancelled."""
+    decided = purchases.join(decisions.select("localizer_id", "action", F.col("cents").alias("amended")), "localizer_id", "left")
+    cents = F.when(F.col("action").isNull(), F.col("cents")).otherwise(F.col("amended"))
+    return decided.where("action is null or action <> 'cancel'").select(
+        "customer_id", "bought_at", F.lit(sign).cast("long").alias("purchases"), (sign * F.coalesce(cents, F.lit(0))).alias("cents")
+    )
 
 
 class AmendedRfm:
     """Recency, frequency and monetary value over the bookings as amended, kept current.
 
-    The state of a booking holds its purchases and its deciding amendment. An
-    event takes the booking's old share out of its customers' figures and puts
-    the new one in, so nothing is counted anew. The changes of each micro-batch
-    are added up per customer and time of purchase, which gives a customer whose
-    latest purchase is cancelled the one before it. A replayed batch replaces its
-    own changes and results.
+    The state is kept in tables: every purchase once, and the deciding amendment
+    of each booking. An amendment takes the booking's old share out of its
+    customers' figures and puts the new one in, so nothing is counted anew. The
+    changes of each micro-batch are added up per customer and time of purchase,
+    which gives a customer whose latest purchase is cancelled the one before it.
+    A replayed batch replaces its own rows in every table.
     """
 
     def __init__(self, spark: SparkSession, out: str):
+        self.purchases = Changelog(spark, f"{out}/purchases", ["localizer_id", "purchase_id"], combine="max")
+        self.decisions = Changelog(spark, f"{out}/decisions", ["localizer_id"], combine="max")
         self.changes = Changelog(spark, f"{out}/changes", ["customer_id", "bought_at"], combine="sum")
         self.results = Changelog(spark, f"{out}/results", ["customer_id"])
 
     def start(self, purchases: DataFrame, corrections: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        changes = booking_events(purchases, corrections).groupBy("localizer_id").applyInPandasWithState(
-            changed_figures, _CHANGE, "booking string", "append", GroupStateTimeout.NoTimeout
-        )
-        return run_stream(changes.writeStream.foreachBatch(self.write), checkpoint, available_now)
+        events = booking_events(purchases, corrections)
+        return run_stream(events.writeStream.foreachBatch(self.take), checkpoint, available_now)
+
+    def take(self, events: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch of events to the state, and what they change to the figures."""
+        key = self.purchases.keys
+        bought = events.where("purchase_id is not null").select(*key, "customer_id", "bought_at", "cents")
+        # Bookings stay together, for amendments too.
+        new = bought.repartition("localizer_id").dropDuplicates(key)
+        if self.purchases.exists():
+            new = new.join(self.purchases.rows(batch_id - 1).select(*key), key, "left_anti")
+        self.purchases.write(new, batch_id)
+        decision = F.max(F.struct("corrected_at", "correction_id", "action", "cents")).alias("decision")
+        amended = events.where("correction_id is not null").groupBy("localizer_id").agg(decision)
+        self.decisions.write(amended.select("localizer_id", "decision.*"), batch_id)
+
+        before, after = self.decisions.current(batch_id - 1), self.decisions.current(batch_id)
+        touched = self.decisions.rows(batch_id, batch_id).select("localizer_id")
+        earlier = self.purchases.rows(batch_id - 1).join(touched, "localizer_id", "left_semi")
+        added = self.purchases.rows(batch_id, batch_id).unionByName(earlier)
+        self.write(counted_purchases(added, after, 1).unionByName(counted_purchases(earlier, before, -1)), batch_id)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         added = batch.groupBy("customer_id", "bought_at").agg(F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents"))
@@ -98,8 +91,8 @@ class AmendedRfm:
 
     def compact(self) -> None:
         """Fold all batches so far into snapshots, so that later ones read little."""
-        self.changes.compact()
-        self.results.compact()
+        for table in (self.purchases, self.decisions, self.changes, self.results):
+            table.compact()
 
     def read(self, as_of: str = "2025-09-10") -> DataFrame:
         """The figures of every customer who has a purchase left."""

@@ -85,26 +85,41 @@ def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by route, carrier and month with every subtotal up to the grand total, for reports that drill down.
 
     ``all_routes``, ``all_carriers`` and ``all_months`` tell a subtotal from
-    purchases that name no carrier. Rows are first added up per customer, so
-    that the eight groupings multiply those sums and not the purchases.
+    purchases that name no carrier.
     """
-    carried = typed_purchases(read_ticket_purchases(spark, tables_dir), keep=("fk_departure_ota_bus_company",))
-    month = F.trunc("purchase_date", "month").alias("month")
-    bought = (
-        carried.where(is_clean())
-        .groupBy("route", F.col("fk_departure_ota_bus_company").alias("carrier"), month, "fk_contact")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("gmv_success").alias("money"))
+    carried = typed_purchases(read_ticket_purchases(spark, tables_dir), keep=("fk_departure_ota_bus_company",)).where(is_clean())
+    sold = carried.select(
+        "fk_contact", "route", F.col("fk_departure_ota_bus_company").alias("carrier"),
+        F.trunc("purchase_date", "month").alias("month"), "gmv_success",
     )
-    return bought.cube("route", "carrier", "month").agg(
-        F.grouping("route").cast("boolean").alias("all_routes"),
-        F.grouping("carrier").cast("boolean").alias("all_carriers"),
-        F.grouping("month").cast("boolean").alias("all_months"),
-        F.sum("n").alias("purchases"),
-        F.count_distinct("fk_contact").alias("customers"),
-        F.sum("money").cast("double").alias("revenue"),
+    of_routes = _subtotals(sold, ["route"]).withColumn("all_routes", F.lit(False))
+    of_all = _subtotals(sold, []).withColumns({"route": F.lit(None).cast("string"), "all_routes": F.lit(True)})
+    return of_routes.unionByName(of_all).select(
+        "route", "carrier", "month", "all_routes", "all_carriers", "all_months",
+        "purchases", "customers", F.col("money").cast("double").alias("revenue"),
     )
 
 
+def _subtotals(sold: DataFrame, within: list[str]) -> DataFrame:
+    """Sales by ``within`` and carrier and month, either, or neither of them.
+
+    All that a customer bought ``within`` one value meets in one task, which then
+    counts the customer once for each subtotal. So customers are shuffled once,
+    and after that only sums.
+    """
+    cells = [*within, "carrier", "month"]
+    bought = sold.repartition("fk_contact", *within).groupBy("fk_contact", *cells).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("gmv_success").alias("money")
+    )
+    kinds = [F.struct(F.lit(c).alias("all_carriers"), F.lit(m).alias("all_months")) for c in (False, True) for m in (False, True)]
+    cut = bought.select("*", F.inline(F.array(*kinds))).withColumns(
+        {"carrier": F.when(~F.col("all_carriers"), F.col("carrier")), "month": F.when(~F.col("all_months"), F.col("month"))}
+    )
+    cells += ["all_carriers", "all_months"]
+    once = cut.groupBy("fk_contact", *cells).agg(F.sum("n").alias("n"), F.sum("money").alias("money"))
+    return once.groupBy(*cells).agg(F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("customers"), F.sum("money").alias("money"))
+
+
 def round_trip_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbound purchases and the return trips bought separately, to see who could have been offered a round trip."""
     places = [f"place_{end}_{leg}" for leg in ("departure", "return") for end in ("origin", "destination")]

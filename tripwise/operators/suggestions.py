@@ -118,7 +118,8 @@ class RoutePoints(NamedTuple):
         longest point left cannot reach their ``k``-th best.
         """
         reach = np.linalg.norm(customers, axis=1) * (1 + 1e-5)
-        item, score = np.zeros((len(customers), k), np.int32), np.full((len(customers), k), -np.inf, np.float32)
+        # One more than asked for: single precision may order equals wrongly until they are added up alike.
+        item, score = np.zeros((len(customers), k + 1), np.int32), np.full((len(customers), k + 1), -np.inf, np.float32)
         taken, start, size = self.place[own], 0, 512
         left = np.arange(len(customers))
         while len(left) and start < len(self.item):
@@ -130,11 +131,15 @@ class RoutePoints(NamedTuple):
             products[row[who[here]], taken[here] - start] = -np.inf
             products = np.hstack([score[left], products])
             items = np.hstack([item[left], np.broadcast_to(self.item[start:end], (len(left), end - start))])
-            top = np.argpartition(-products, k - 1, axis=1)[:, :k]
+            top = np.argpartition(-products, k, axis=1)[:, : k + 1]
             item[left], score[left] = np.take_along_axis(items, top, 1), np.take_along_axis(products, top, 1)
             start, size = end, min(2 * size, 8192)
             left = left[score[left].min(axis=1) <= reach[left] * self.length[start]]
-        order = np.lexsort((item, -score), axis=1)
+        chosen, total = self.points[self.place[item]], np.zeros(item.shape, np.float32)
+        for taste in range(customers.shape[1]):
+            total += chosen[:, :, taste] * customers[:, taste, None]
+        score = np.where(np.isfinite(score), total, -np.inf)
+        order = np.lexsort((item, -score), axis=1)[:, :k]
         return np.take_along_axis(item, order, 1), np.take_along_axis(score, order, 1)
 
 

@@ -79,6 +79,12 @@ def test_passages_are_cut_and_leaked_items_dropped(spark, documents):
     assert kept == {1: f"{own} start: . The end", 3: rows[2][1], 4: None}
 
 
+def test_marking_and_cutting_share_a_python_worker(spark, documents, capsys):
+    clean = decontamination.decontaminate(documents([(1, "a b", "en", "web")]), spark.createDataFrame([(1, "a")], BENCHMARK))
+    clean.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_longest_matches_of_the_automaton():
     chance = random.Random(4)
     items = [(str(i), [chance.choice([b"a", b"b", b"c"]) for _ in range(12)]) for i in range(6)]

@@ -22,6 +22,7 @@ WINDOW = 10
 #: Benchmark text is taken through the documents in blocks of about so many bytes.
 BLOCK_BYTES = 1 << 20
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class SuffixAutomaton:
@@ -152,20 +153,28 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     Null texts and items have no words; a null item_id counts as empty text;
     items with one id count as one.
     """
+    marked, last = _marked_but_for_last(docs, benchmark, window)
+    return marked.mapInArrow(last, marked.schema)
+
+
+def _marked_but_for_last(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, Step]:
+    """``docs`` as marked by all blocks of ``benchmark`` but the last, and the step that marks them by that one.
+
+    What follows can then share a Python worker with the last step.
+    """
     marked = docs.drop("hit_words", "hit_items").select(
         "*", F.lit(None).cast("binary").alias("hit_words"), F.array().cast("array<string>").alias("hit_items")
     )
-    for items in [*_blocks(benchmark)] or [[]]:
+    *others, last = [*_blocks(benchmark)] or [[]]
+    for items in others:
         marked = marked.mapInArrow(_marker(items, window), marked.schema)
-    return marked
+    return marked, _marker(last, window)
 
 
-def _marker(
-    items: list[tuple[str, list[bytes]]], window: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _marker(items: list[tuple[str, list[bytes]]], window: int) -> Step:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = SuffixAutomaton(items, window)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             before = zip(batch.column("hit_words").to_pylist(), batch.column("hit_items").to_pylist())
             words, found = [], []
             for (hit, own), (was, others) in zip(marked_words(batch.column("text"), automaton), before):
@@ -198,10 +207,10 @@ def decontaminate(
     ``max_share`` of the words are hit is dropped, as little of it would make
     sense on its own.
     """
-    marked, names = with_passages(docs, benchmark, window), docs.columns
+    (marked, mark), names = _marked_but_for_last(docs, benchmark, window), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in mark(batches):
             hits, texts = batch.column("hit_words").to_pylist(), batch.column("text").to_pylist()
             clean = [without_words(t, h) if t and any(h) else t for t, h in zip(texts, hits)]
             keep = pa.array([not h or sum(h) <= max_share * len(h) for h in hits])

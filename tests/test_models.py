@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.operators.features import fit_standardizer, holdout_size, holdout_split, standardize
+from tripwise.operators.features import fit_standardizer, holdout_size, holdout_split, partitions_for, standardize
 from tripwise.operators.metrics import binary_metrics, classification_report
 from tripwise.operators.next_route import NextRouteModel, NotEnoughTrainingRows, knn_days
 from tripwise.operators.segments import AT_RISK, CASUAL, LOYAL, VIP, kmeans_clusters, segment_names
@@ -199,3 +199,8 @@ def test_segments_on_landed_data_satisfy_the_nearest_mean_law(spark):
             assert all(own <= sum((p[j] - m[j]) ** 2 for j in range(3)) + 1e-6 for m in means.values())
     mean_money = {s: sum(r["monetary"] for r in seg if r["segment"] == s) / len(groups[s]) for s in groups}
     assert max(mean_money, key=mean_money.get) == VIP
+
+
+def test_tasks_of_a_fit_stay_small():
+    """A million customers are fitted by several tasks, few customers by one."""
+    assert [partitions_for(n) for n in (0, 250_000, 250_001, 1_000_000)] == [1, 1, 2, 4]

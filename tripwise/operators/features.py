@@ -22,7 +22,7 @@ def holdout_size(n: int, test_share: float = 0.2) -> int:
     return -((-n * share.numerator) // share.denominator)
 
 
-def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
+def partitions_for(rows: int, rows_per_partition: int = 250_000) -> int:
     """Partitions for an iterative fit over ``rows`` rows, about ``rows_per_partition`` each.
 
     Every optimiser pass schedules one task per partition; small inputs get

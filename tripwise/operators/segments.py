@@ -62,8 +62,8 @@ def kmeans_clusters(
 ) -> DataFrame:
     """(key, cluster): Euclidean k-means with at most ``k`` clusters.
 
-    ``partitions`` fixes the layout the fit sees (by default one partition
-    per million points, a function of the input's size only); the same
+    ``partitions`` fixes the layout the fit sees (by default one partition per
+    250,000 points, a function of the input's size only); the same
     input, seed and ``partitions`` give the same clusters however ``points``
     is partitioned.
     Spark's fit stops when no centre moves more than ``tol``; the Lloyd steps

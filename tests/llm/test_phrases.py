@@ -49,12 +49,19 @@ def made_rows(seed, n):
 
 @pytest.mark.parametrize("seed,longest,best,bits", [(1, 3, 2000, 64), (2, 4, 7, 64), (3, 3, 2000, 10)])
 def test_phrases_of_each_language(spark, documents, seed, longest, best, bits):
-    """With fingerprints of 10 bits most collide, and are told apart by their checksums."""
+    """With fingerprints of 10 bits most collide, and are told apart by their words."""
     rows = made_rows(seed, 120)
     found = phrases.collocations(documents(rows + rows[:9]).repartition(5), longest, 4, best, bits)
     assert sorted(map(tuple, found.collect())) == expected(rows + rows[:9], longest, 4, best)
 
 
+def test_equal_fingerprints_are_compared_by_words(spark, documents):
+    """With one bit, hundreds of phrases share each fingerprint; none may be taken for another."""
+    rows = [(i, ". ".join(f"a{k} b{k * 7 % 1500}" for k in range(i % 3, 1500, 2)), "en", "web") for i in range(6)]
+    found = phrases.collocations(documents(rows), least=2, bits=1)
+    assert sorted(map(tuple, found.collect())) == expected(rows, 3, 2, 2000)
+
+
 def test_odd_rows(spark, documents, odd_rows):
     docs = documents(odd_rows * 2).selectExpr("*", "1 as doc", "map('a', 1) as phrase", "2 as n")
     found = phrases.collocations(docs, least=2)

@@ -1,11 +1,12 @@
 """Words that stand together more often than chance: the set phrases of each language.
 
-Every phrase is counted by its Rabin-Karp fingerprint, taken from prefix polynomials
-over whole blocks of text. Only fingerprints, counts and a pointer to one text are
-shuffled, packed by range of fingerprints, so that a range has a bounded size
-however large the corpus. Phrases themselves are read only for what is frequent,
-at the text pointed to. Fingerprints that collide are told apart by a checksum
-from other hashes of the words, and both must agree with the text read.
+Every phrase gets a Rabin-Karp fingerprint, taken from prefix polynomials over whole
+blocks of text. Fingerprints are counted first, packed by range, so that a range has
+a bounded size however large the corpus. Those that are frequent are marked in a
+filter of bounded size. The texts are then read again for the phrases behind marked
+fingerprints. Whether two phrases with equal fingerprints are the same is decided by
+comparing their words, within a block of text and between blocks, so the counts are
+those of the words whatever fingerprints collide.
 """
 
 from __future__ import annotations
@@ -29,30 +30,55 @@ LONGEST, LEAST_COUNT, BEST = 3, 10, 2000
 INSIDE = 50
 #: What stands for no language.
 UNDETERMINED = "und"
-#: Bytes of text for each range of fingerprints, and ranges at least.
-RANGE_BYTES, RANGES = 8 << 20, 64
+#: Bytes of text for each range of fingerprints, and the least number of ranges as a power of two.
+RANGE_BYTES, RANGES = 8 << 20, 6
+#: Bytes of text that a task takes through at a time.
+BLOCK_BYTES = 3 << 20
+#: The filter has about a bit for every so many bytes of text, and at most two to this power.
+BYTES_A_BIT, FILTER_BITS = 8, 29
 _BLANKS, _ENDS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _LOWERED = bytes(0x20 if b in _BLANKS + _ENDS else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
 
-class Phrases(NamedTuple):
-    """Every phrase of some texts: its text, first word, size, fingerprint, checksum and number of occurrences.
+class Words(NamedTuple):
+    """The words of some texts in order: the distinct ones, which of them each word is, and where each text starts."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
 
-    Size 0 stands for all words of a text.
-    """
 
-    text: np.ndarray
+class Phrases(NamedTuple):
+    """Phrases of some texts: first word, number of words and fingerprint."""
+
     first: np.ndarray
     size: np.ndarray
     fingerprint: np.ndarray
-    checksum: np.ndarray
-    n: np.ndarray
 
     def rows(self, chosen: np.ndarray) -> Phrases:
         return Phrases(*(column[chosen] for column in self))
 
 
+class Layout(NamedTuple):
+    """How fingerprints are dealt out: the powers of two of their number of ranges and of the bits of the filter."""
+
+    ranges: int
+    marks: int
+
+    @classmethod
+    def of(cls, text_bytes: int) -> Layout:
+        ranges = max(RANGES, (text_bytes // RANGE_BYTES).bit_length())
+        return cls(ranges, max(ranges + 3, min(FILTER_BITS, (text_bytes // BYTES_A_BIT).bit_length())))
+
+    def part(self, fingerprint: np.ndarray) -> np.ndarray:
+        return (fingerprint >> np.uint64(64 - self.ranges)).astype(np.int64)
+
+    def place(self, fingerprint: np.ndarray) -> np.ndarray:
+        """Each fingerprint's bit in the filter."""
+        return (fingerprint >> np.uint64(64 - self.marks)).astype(np.int64)
+
+
 def pieces(texts: pa.Array, starts: np.ndarray) -> np.ndarray:
     """A number for each word that is equal within a piece of text without punctuation or line ends."""
     _, offsets, data = texts.buffers()
@@ -71,118 +97,125 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def phrases_of(texts: pa.Array, languages: np.ndarray, longest: int, bits: int) -> tuple[pa.Array, Phrases]:
-    """The words of ``texts`` and all phrases of up to ``longest`` of them; ``languages`` holds a hash for each text."""
+def phrases_of(texts: pa.Array, languages: np.ndarray, longest: int, bits: int) -> tuple[Words, Iterator[Phrases]]:
+    """The words of ``texts`` and all phrases of 1 to ``longest`` of them, size by size; ``languages`` holds a hash for each text."""
     texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.string()), "")])
-    words, starts = split_words(texts, _LOWERED)
-    piece, text = pieces(texts, starts), np.repeat(np.arange(len(texts)), np.diff(starts))
-    coded = words.dictionary_encode()
-    distinct = b"".join(xxhash.xxh3_128_digest(w) for w in coded.dictionary.cast(pa.binary()).to_pylist())
-    hashes = np.frombuffer(distinct, np.uint64).reshape(-1, 2)[coded.indices.to_numpy(zero_copy_only=False)]
-    powers, inverses = (_powers(base, len(words) + 1) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[:, 0] * powers[:-1])])
-    short = hashes[:, 1].astype(np.uint16)
-    tongue, every = languages.view(np.uint64), np.arange(len(texts))
-    found = [(every, starts[:-1], 0, tongue * _MIX, np.zeros(len(texts), np.uint16), np.diff(starts))]
-    for size in range(1, longest + 1):
-        first = np.flatnonzero(piece[size - 1 :] == piece[: len(piece) - size + 1])
+    split, starts = split_words(texts, _LOWERED)
+    piece, coded = pieces(texts, starts), split.dictionary_encode()
+    words = Words(coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), starts)
+    distinct = [xxhash.xxh3_64_intdigest(w) for w in words.distinct.cast(pa.binary()).to_pylist()]
+    powers, inverses = (_powers(base, len(piece) + 1) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    terms = np.array(distinct, np.uint64)[words.codes] * powers[:-1]
+    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+    tongue = np.repeat(languages.view(np.uint64), np.diff(starts))
+    unused = np.uint64(64 - bits)
+
+    def of_size(size: int) -> Phrases:
+        first = np.flatnonzero(piece[size - 1 :] == piece[: len(piece) - size + 1]).astype(np.int32)
         value = (prefix[first + size] - prefix[first]) * inverses[first]
-        value = (value + np.uint64(size)) * _MIX ^ tongue[text[first]]
-        check = sum((short[first + k] * np.uint16(2 * k + 1) for k in range(size)), tongue[text[first]].astype(np.uint16))
-        found.append((text[first], first, size, value * _MIX, check, np.ones(len(first), np.int64)))
-    sizes = np.repeat([f[2] for f in found], [len(f[0]) for f in found])
-    text, first, fingerprint, checksum, n = (np.concatenate([f[k] for f in found]) for k in (0, 1, 3, 4, 5))
-    return words, Phrases(text, first, sizes, fingerprint >> np.uint64(64 - bits) << np.uint64(64 - bits), checksum, n)
-
-
-def counted(fingerprint: np.ndarray, checksum: np.ndarray, n: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """The same columns with one row for each fingerprint and checksum, in order: ``n`` added up, the least ``place``."""
-    order = np.lexsort((checksum, fingerprint))
-    fingerprint, checksum = fingerprint[order], checksum[order]
-    new = np.append(True, (fingerprint[1:] != fingerprint[:-1]) | (checksum[1:] != checksum[:-1]))[: len(order)]
-    first = np.flatnonzero(new)
-    if not len(first):
-        return [fingerprint, checksum, n, place]
-    return [fingerprint[first], checksum[first], np.add.reduceat(n[order], first), np.minimum.reduceat(place[order], first)]
-
-
-def frequent_fingerprints(docs: DataFrame, least: int, longest: int, bits: int) -> DataFrame:
-    """(fingerprint, checksum, n, doc) of phrases that occur ``least`` times in ``docs`` (doc, tongue, text)."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(RANGES, size // RANGE_BYTES)
-    names = ["fingerprint", "checksum", "n", "place", "docs"]
+        value = ((value + np.uint64(size)) * _MIX ^ tongue[first]) * _MIX
+        return Phrases(first, np.full(len(first), size, np.int8), value >> unused << unused)
+
+    return words, map(of_size, range(1, longest + 1))
+
+
+def frequent_fingerprints(docs: DataFrame, layout: Layout, least: int, longest: int, bits: int) -> np.ndarray:
+    """The filter, in which every fingerprint is marked that occurs ``least`` times in ``docs`` (tongue, text)."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 3 << 20):
+        for batch in slices(batches, "text", BLOCK_BYTES):
             _, own = phrases_of(batch.column("text"), batch.column("tongue").to_numpy(), longest, bits)
-            # Texts in the order of their hash: phrases then point to few texts.
-            docs, place = np.unique(batch.column("doc").to_numpy(), return_inverse=True)
-            columns = counted(own.fingerprint, own.checksum, own.n, place[own.text])
-            part = (columns[0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-            parts, first = np.unique(part, return_index=True)
+            fingerprint, n = np.unique(np.concatenate([p.fingerprint for p in own]), return_counts=True)
+            parts, first = np.unique(layout.part(fingerprint), return_index=True)
             rows = []
-            for start, end in zip(first, np.append(first, len(part))[1:]):
-                fingerprint, checksum, n, place = (c[start:end] for c in columns)
-                used, place = np.unique(place, return_inverse=True)
+            for start, end in zip(first, np.append(first, len(n))[1:]):
                 # Bytes of equal weight side by side: the first ones of sorted numbers hardly change.
-                planes = np.ascontiguousarray(fingerprint.view(np.uint8).reshape(-1, 8).T)
-                rows.append([x.tobytes() for x in (planes, checksum, n, place.astype(np.uint32), docs[used])])
-            binary = [pa.array(column, pa.binary()) for column in zip(*rows)] if rows else [pa.array([], pa.binary())] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int64)), *binary], ["part", *names])
+                planes = np.ascontiguousarray(fingerprint[start:end].view(np.uint8).reshape(-1, 8).T)
+                rows.append((planes.tobytes(), n[start:end].astype(np.uint32).tobytes()))
+            columns = [pa.array([row[k] for row in rows], pa.binary()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts), *columns], ["part", "fingerprint", "n"])
+
+    def marked(own: pa.Table) -> pa.Table:
+        planes = [np.frombuffer(p, np.uint8).reshape(8, -1).T for p in own["fingerprint"].to_pylist()]
+        fingerprint = np.ascontiguousarray(np.concatenate(planes)).view(np.uint64)[:, 0]
+        order = np.argsort(fingerprint)
+        fingerprint, n = fingerprint[order], np.frombuffer(b"".join(own["n"].to_pylist()), np.uint32)[order]
+        first = np.flatnonzero(np.append(True, fingerprint[1:] != fingerprint[:-1]))
+        often = fingerprint[first][np.add.reduceat(n, first, dtype=np.int64) >= least]
+        marks = np.zeros(1 << (layout.marks - layout.ranges), bool)
+        marks[layout.place(often) & (len(marks) - 1)] = True
+        return pa.table({"part": own["part"][:1], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
+
+    rows = docs.mapInArrow(packed, "part long, fingerprint binary, n binary")
+    found = np.zeros((1 << layout.ranges, 1 << (layout.marks - layout.ranges - 3)), np.uint8)
+    for part, marks in rows.groupBy("part").applyInArrow(marked, "part long, marks binary").collect():
+        found[part] = np.frombuffer(marks, np.uint8)
+    return found.ravel()
+
+
+def same_words(words: Words, tongue: np.ndarray, phrases: Phrases) -> np.ndarray:
+    """Whether each phrase but the first has the language and the words of the one before; ``tongue`` is each word's language."""
+    before, after, size = phrases.first[:-1], phrases.first[1:], phrases.size[1:]
+    same = (phrases.size[:-1] == size) & (tongue[before] == tongue[after])
+    for k in range(phrases.size.max(initial=0)):
+        going = np.flatnonzero(same & (size > k))
+        same[going] = words.codes[before[going] + k] == words.codes[after[going] + k]
+    return same
+
+
+def frequent_phrases(docs: DataFrame, least: int, longest: int, bits: int) -> DataFrame:
+    """(lang, size, phrase, n) of every phrase that occurs ``least`` times in ``docs`` (lang, tongue, text).
+
+    Size 0 stands for all words of a language.
+    """
+    layout = Layout.of(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    marks = docs.sparkSession.sparkContext.broadcast(frequent_fingerprints(docs.drop("lang"), layout, least, longest, bits))
 
-    def merged(own: pa.Table) -> pa.Table:
-        parts = []
-        for planes, checksum, n, place, docs in zip(*(own[c].to_pylist() for c in names)):
-            fingerprint = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
-            at = np.frombuffer(docs, np.int64)[np.frombuffer(place, np.uint32)]
-            parts.append((fingerprint, np.frombuffer(checksum, np.uint16), np.frombuffer(n, np.int64), at))
-        columns = counted(*(np.concatenate(c) for c in zip(*parts)))
-        often = columns[2] >= least
-        kinds = (np.int64, np.int32, np.int64, np.int64)
-        return pa.table([pa.array(c[often].astype(k)) for c, k in zip(columns, kinds)], [*names[:3], "doc"])
-
-    rows = docs.mapInArrow(packed, "part long, " + ", ".join(f"{c} binary" for c in names))
-    return rows.groupBy("part").applyInArrow(merged, "fingerprint long, checksum int, n long, doc long")
-
-
-def read_phrases(docs: DataFrame, frequent: DataFrame, longest: int, bits: int) -> DataFrame:
-    """(lang, size, phrase, n): the words behind ``frequent`` fingerprints, read from the text each points to."""
-    listed = F.collect_list(F.struct("fingerprint", "checksum", "n")).alias("wanted")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+    def frequent(own: Phrases) -> Phrases:
+        place = layout.place(own.fingerprint)
+        return own.rows(np.flatnonzero(marks.value[place >> 3] >> (place & 7).astype(np.uint8) & 1))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", BLOCK_BYTES):
             words, own = phrases_of(batch.column("text"), batch.column("tongue").to_numpy(), longest, bits)
-            lists = batch.column("wanted")
-            fingerprint, checksum, n = lists.flatten().flatten()
-            text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            wanted = np.rec.fromarrays([text, fingerprint.to_numpy().view(np.uint64), checksum.to_numpy().astype(np.uint16)])
-            # Each phrase once, then only those asked for in this very text.
-            order = np.lexsort((own.checksum, own.fingerprint, own.text))
-            own = own.rows(order)
-            rows = np.rec.fromarrays([own.text, own.fingerprint, own.checksum])
-            at = _places(rows, wanted)
-            own = own.rows(at)
-            offsets = np.concatenate([[0], np.cumsum(np.where(own.size > 0, own.size, 0))])
+            langs, sizes = batch.column("lang").dictionary_encode(), np.diff(words.starts)
+            lang = langs.indices.to_numpy()
+            tongue = np.repeat(lang, sizes)
+            own = Phrases(*map(np.concatenate, zip(*map(frequent, own))))
+            own = own.rows(np.argsort(own.fingerprint))
+            new = np.flatnonzero(np.append(True, ~same_words(words, tongue, own))[: len(own.first)])
+            n, own = np.diff(np.append(new, len(own.first))), own.rows(new)
+            # One row for each range and language.
+            key = layout.part(own.fingerprint) * len(langs.dictionary) + tongue[own.first]
+            order = np.argsort(key, kind="stable")
+            key, n, own = key[order], n[order].astype(np.uint32), own.rows(order)
+            offsets = np.concatenate([[0], np.cumsum(own.size, dtype=np.int32)]).astype(np.int32)
             taken = np.arange(offsets[-1]) + np.repeat(own.first - offsets[:-1], own.size)
-            phrases = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), words.take(pa.array(taken))), " ")
-            columns = [batch.column("lang").take(pa.array(text)), pa.array(own.size.astype(np.int32)), phrases, n]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
-
-    found = docs.join(frequent.groupBy("doc").agg(listed), "doc").select("lang", "tongue", "text", "wanted")
-    # Copies of one text are read each.
-    return found.mapInArrow(read, "lang string, size int, phrase string, n long").distinct()
+            listed = pa.ListArray.from_arrays(pa.array(offsets), words.distinct.take(pa.array(words.codes[taken])))
+            keys, first = np.unique(key, return_index=True)
+            edges = np.append(first, len(key)).astype(np.int32)
+            phrases = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges), pc.binary_join(listed, " ")), "\n")
+            counts = [n[start:end].tobytes() for start, end in zip(edges, edges[1:])]
+            part, tongues = np.divmod(keys, max(1, len(langs.dictionary)))
+            columns = [pa.array(part), langs.dictionary.take(pa.array(tongues)), phrases, pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+            every = np.bincount(lang, sizes, len(langs.dictionary)).astype(np.uint32)
+            columns = [pa.array(np.zeros(len(every), np.int64)), langs.dictionary, pa.array([""] * len(every)), pa.array([x.tobytes() for x in every], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
+    def merged(own: pa.Table) -> pa.Table:
+        own = own.combine_chunks()
+        lists = pc.split_pattern(own["phrases"], "\n").combine_chunks()
+        n = np.frombuffer(b"".join(own["n"].to_pylist()), np.uint32).astype(np.int64)
+        each = pa.table({"lang": own["lang"].take(pc.list_parent_indices(lists)), "phrase": lists.flatten(), "n": n})
+        found = each.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        found = found.filter(pc.greater_equal(found["n_sum"], least))
+        size = pc.if_else(pc.equal(found["phrase"], ""), 0, pc.add(pc.count_substring(found["phrase"], " "), 1))
+        return pa.table({"lang": found["lang"], "size": size.cast(pa.int32()), "phrase": found["phrase"], "n": found["n_sum"]})
 
-def _places(rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each of ``wanted`` stands first in the sorted ``rows``, which hold them all."""
-    both = [np.concatenate([w, r]) for w, r in zip((wanted[c] for c in wanted.dtype.names), (rows[c] for c in rows.dtype.names))]
-    is_row = np.repeat([0, 1], [len(wanted), len(rows)])
-    order = np.lexsort((is_row, *reversed(both)))
-    # A wanted row sorts right before its equals, so as many rows precede it as lie before them.
-    before = np.cumsum(is_row[order])
-    at = np.empty(len(wanted), np.int64)
-    at[order[is_row[order] == 0]] = before[is_row[order] == 0]
-    return at
+    names = ["part", "lang", "phrases", "n"]
+    rows = docs.mapInArrow(packed, "part long, lang string, phrases string, n binary")
+    return rows.groupBy("part").applyInArrow(merged, "lang string, size int, phrase string, n long")
 
 
 def collocations(
@@ -200,11 +233,8 @@ def collocations(
     length of fingerprints, on which results do not depend.
     """
     lang = F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
-    texts = docs.select(lang, "text").select(
-        F.xxhash64("lang", "text").alias("doc"), F.xxhash64("lang").alias("tongue"), "lang", "text"
-    )
-    frequent = stored(frequent_fingerprints(texts.drop("lang"), least, longest, bits), "frequent-fingerprints")
-    phrases = stored(read_phrases(texts, frequent, longest, bits), "frequent-phrases")
+    texts = docs.select(lang, "text").select("lang", F.xxhash64("lang").alias("tongue"), "text")
+    phrases = stored(frequent_phrases(texts, least, longest, bits), "frequent-phrases")
     return best_phrases(phrases, best)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -79,6 +80,20 @@ def test_suffix_array(text):
     assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_memory_of_a_shard():
+    """Comparing all windows of a shard takes less than 64 bytes for each byte of its text."""
+    chance = random.Random(3)
+    vocabulary = [chance.randbytes(6).hex().encode() for _ in range(300)]
+    pieces = [b" ".join(chance.choices(vocabulary, k=23)) for _ in range(1700)]
+    tracemalloc.start()
+    try:
+        shard = repeats.build_shard([1] * len(pieces), [*range(len(pieces))], pieces, repeats.WINDOW)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert not shard.repeated.any() and peak < 64 * len(shard.text)
+
+
 def test_cut_texts_stay_valid(documents):
     """A passage may begin or end inside a letter of several bytes."""
     passage = "ü" * 120

@@ -30,6 +30,8 @@ WINDOW = 200
 #: Bytes of an anchor.
 ANCHOR = 32
 SHARD_BYTES = 1 << 19
+#: Windows of a shard that are looked up in another at a time.
+MERGED = 1 << 14
 #: Places of an anchor from which its surroundings no longer go to one task.
 MANY = 1 << 14
 _SHUFFLED = np.random.default_rng(1).integers(1, 1 << 32, 256, np.uint64).astype(np.uint32)
@@ -76,16 +78,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     keys = np.zeros(n, np.uint64)
     for k in range(depth):
         keys = (keys << np.uint64(9)) | symbols[k : k + n]
-    order = np.argsort(keys)
+    del symbols
+    order = np.argsort(keys).astype(np.int32)
     keys = keys[order]
     begins = np.concatenate([[True], keys[1:] != keys[:-1]])[:n]
-    rank = np.full(n + 1, -1)  # the last one stands for the end of the text
-    rank[order] = np.flatnonzero(begins)[np.cumsum(begins) - 1]
+    del keys
+    rank = np.full(n + 1, -1, np.int32)  # the last one stands for the end of the text
+    rank[order] = np.maximum.accumulate(np.where(begins, np.arange(n, dtype=np.int32), 0))
     tied = _tied(begins)
     while len(tied):
         members = order[tied]
         group, following = rank[members], rank[np.minimum(members + depth, n)]
-        by = np.argsort(group * (n + 1) + following)
+        by = np.argsort(group.astype(np.int64) * (n + 1) + following)
         members, group, following = members[by], group[by], following[by]
         begins = np.concatenate([[True], (group[1:] != group[:-1]) | (following[1:] != following[:-1])])
         order[tied] = members
@@ -96,7 +100,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def _tied(begins: np.ndarray) -> np.ndarray:
     """Members of groups of more than one, given where each group begins."""
-    return np.flatnonzero(~(begins & np.append(begins[1:], True)))
+    return np.flatnonzero(~(begins & np.append(begins[1:], True))).astype(np.int32)
 
 
 def repeated_windows(text: np.ndarray, first: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,13 +112,13 @@ def repeated_windows(text: np.ndarray, first: np.ndarray, counts: np.ndarray, wi
     byte at most. All pieces move on together.
     """
     n = len(text)
-    is_window = np.zeros(n + 1, np.int64)
+    is_window = np.zeros(n + 1, np.int8)
     np.add.at(is_window, first, 1)
     np.add.at(is_window, first + counts, -1)
-    is_window = np.cumsum(is_window)[:n] > 0
+    is_window = np.cumsum(is_window, dtype=np.int8)[:n] > 0
     order = suffix_array(text)
     order = order[is_window[order]]
-    before = np.full(n + 1, -1)
+    before = np.full(n + 1, -1, np.int32)
     before[order[1:]] = order[:-1]
     padded = np.concatenate([text, np.zeros(window + 8, np.uint8)])
     eights = np.ndarray(n + window, "<u8", padded, strides=(1,))  # the 8 bytes from each place on
@@ -142,12 +146,13 @@ def merge_shards(one: np.ndarray, order: np.ndarray, other: np.ndarray, others:
     """Places of windows that two shards share, by binary search of one's windows among the other's."""
     view = np.lib.stride_tricks.sliding_window_view
     left = np.ascontiguousarray(view(one, window)[order]).view(f"S{window}").ravel()
-    right = np.ascontiguousarray(view(other, window)[others]).view(f"S{window}").ravel()
-    low, high = np.searchsorted(left, right, "left"), np.searchsorted(left, right, "right")
-    shared = high > low
-    marks = np.zeros(len(left) + 1, np.int64)
-    np.add.at(marks, low[shared], 1)
-    np.add.at(marks, high[shared], -1)
+    marks, shared = np.zeros(len(left) + 1, np.int64), np.zeros(len(others), bool)
+    for start in range(0, len(others), MERGED):  # windows written out are much larger than their text
+        right = np.ascontiguousarray(view(other, window)[others[start : start + MERGED]]).view(f"S{window}").ravel()
+        low, high = np.searchsorted(left, right, "left"), np.searchsorted(left, right, "right")
+        found = shared[start : start + MERGED] = high > low
+        np.add.at(marks, low[found], 1)
+        np.add.at(marks, high[found], -1)
     return order[np.cumsum(marks)[:-1] > 0], others[shared]
 
 

@@ -21,6 +21,8 @@ def test_monthly_examples_equal_those_of_each_cutoff(spark, cutoff, folder):
     got = backtest.monthly_examples(typed).where(F.col("cutoff") == cutoff).drop("cutoff")
     assert got.columns == expected.columns
     assert sorted(got.collect()) == sorted(expected.collect())
+    dealt = backtest.monthly_examples(typed, partitions=13).where(F.col("cutoff") == cutoff).drop("cutoff")
+    assert sorted(dealt.collect()) == sorted(expected.collect())
 
 
 def test_grouped_metrics_equal_those_of_each_group(spark):
@@ -37,6 +39,13 @@ def test_grouped_metrics_equal_those_of_each_group(spark):
             assert r[name] == pytest.approx(want[name]), (g, name)
 
 
+def test_scores_are_computed_once_and_dealt_out(spark):
+    df = spark.createDataFrame([("a", 1, 0.9), ("a", 0, 0.2)], "g string, label int, probability double")
+    plan = binary_metrics_by_group(df, ["g"], partitions=17)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1
+    assert plan.count(", 17") == 1
+
+
 def test_backtest_has_every_cutoff_and_horizon(spark):
     rows = backtest.repurchase_monthly_backtest(spark, tables_dir("sf0.001")).collect()
     by = {(str(r["cutoff"]), r["horizon_days"]): r for r in rows}

@@ -123,6 +123,12 @@ def binary_metrics(df: DataFrame, label: str = "label", probability: str = "prob
     )
 
 
+def _log_odds_step(probability: str) -> Column:
+    """A number that never falls as the probability rises, the same for probabilities close together."""
+    p, tiny = F.col(probability), F.lit(1e-300)
+    return F.floor((F.log(F.greatest(p, tiny)) - F.log(F.greatest(1 - p, tiny))) * 64)
+
+
 def with_counts_below(counts: DataFrame, groups: list[str], probability: str, measures: list[str]) -> DataFrame:
     """Add ``<measure>_below``, each measure's sum over the group's rows with a lower probability, and ``<measure>_total``.
 
@@ -130,9 +136,7 @@ def with_counts_below(counts: DataFrame, groups: list[str], probability: str, me
     steps of the log-odds, so a large group is ordered by many tasks; only the
     sums per step, a few thousand a group, are accumulated in one.
     """
-    p, tiny = F.col(probability), F.lit(1e-300)
-    log_odds = F.log(F.greatest(p, tiny)) - F.log(F.greatest(1 - p, tiny))
-    stepped = counts.withColumn("_step", F.floor(log_odds * 64))
+    stepped = counts.withColumn("_step", _log_odds_step(probability))
     group = Window.partitionBy(*groups)
     before = group.orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
     steps = (
@@ -158,26 +162,41 @@ def with_counts_below(counts: DataFrame, groups: list[str], probability: str, me
     )
 
 
-def binary_metrics_by_group(df: DataFrame, groups: list[str], label: str = "label", probability: str = "probability") -> DataFrame:
+def binary_metrics_by_group(
+    df: DataFrame, groups: list[str], label: str = "label", probability: str = "probability", partitions: int | None = None
+) -> DataFrame:
     """Per group: rows, positives, precision, recall and area under ROC, all groups in one job.
 
     A row is predicted positive when its probability exceeds 0.5. The figures
-    are those of :func:`binary_metrics`.
+    are those of :func:`binary_metrics`. Rows are shuffled once, by group and step
+    of the log-odds, into ``partitions`` if given; each step is ranked by itself,
+    and only its sums are ranked within the group.
     """
-    counts = df.groupBy(*groups, probability).agg(
+    step, p = [*groups, "_step"], F.col(probability)
+    dealt = df.select(*groups, label, probability, _log_odds_step(probability).alias("_step"))
+    dealt = dealt.repartition(partitions, *step) if partitions else dealt.repartition(*step)
+    counts = dealt.groupBy(*step, probability).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg"),
     )
-    chosen = F.col(probability) > 0.5
+    lower = Window.partitionBy(*step).orderBy(probability).rowsBetween(Window.unboundedPreceding, -1)
+    steps = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(lower), F.lit(0))).groupBy(*step).agg(
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+        F.sum(F.when(p > 0.5, F.col("pos"))).alias("tp"),
+        F.sum(F.when(p > 0.5, F.col("pos") + F.col("neg"))).alias("chosen"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2)).alias("wins"),
+    )
+    before = Window.partitionBy(*groups).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        with_counts_below(counts, groups, probability, ["pos", "neg"])
+        steps.withColumn("neg_before", F.coalesce(F.sum("neg").over(before), F.lit(0)))
         .groupBy(*groups)
         .agg(
             F.sum(F.col("pos") + F.col("neg")).alias("rows"),
             F.sum("pos").alias("positives"),
-            F.sum(F.when(chosen, F.col("pos"))).alias("_tp"),
-            F.sum(F.when(chosen, F.col("pos") + F.col("neg"))).alias("_chosen"),
-            F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2)).alias("_wins"),
+            F.sum("tp").alias("_tp"),
+            F.sum("chosen").alias("_chosen"),
+            F.sum(F.col("wins") + F.col("pos").cast("double") * F.col("neg_before")).alias("_wins"),
         )
         .select(
             *groups,

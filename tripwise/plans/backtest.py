@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import floor_days_between
-from tripwise.operators.features import materialize
+from tripwise.operators.features import materialize, partitions_for
 from tripwise.operators.metrics import binary_metrics_by_group
 from tripwise.plans import tables
 from tripwise.plans.repurchase import CUTOFF, HORIZONS, fitted_models, repurchase_examples
 
 FIRST_CUTOFF, LAST_CUTOFF = "2024-02-01", "2025-08-01"
+ROWS_PER_TASK = 100_000  # purchases; a customer of few purchases is scored up to 38 times
 
 
 def monthly_examples(
-    typed: DataFrame, first: str = FIRST_CUTOFF, last: str = LAST_CUTOFF, horizons: tuple[int, ...] = HORIZONS
+    typed: DataFrame,
+    first: str = FIRST_CUTOFF,
+    last: str = LAST_CUTOFF,
+    horizons: tuple[int, ...] = HORIZONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The repurchase examples of every month's first day from ``first`` to ``last``, with their ``cutoff``.
 
@@ -23,7 +28,8 @@ def monthly_examples(
     run for that date, but all come from one scan and one grouping: purchases
     are summed by customer and month, running totals over the months give the
     history, and a customer's totals stand for every cutoff up to the next
-    month with a purchase, whose earliest one decides the labels.
+    month with a purchase, whose earliest one decides the labels. ``partitions``
+    is how many tasks share the customers.
     """
     ts = F.col("purchase_datetime")
     readable = ts.isNotNull()
@@ -38,6 +44,8 @@ def monthly_examples(
         )
         .where(F.col("month").isNotNull())
     )
+    if partitions:
+        months = months.repartition(partitions, "customer_id")
     in_order = Window.partitionBy("customer_id").orderBy("month")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start, end = F.lit(first).cast("date"), F.lit(last).cast("date")
@@ -72,9 +80,12 @@ def monthly_backtest(typed: DataFrame, first: str = FIRST_CUTOFF, last: str = LA
     """Customers, buyers, precision, recall and area under ROC of each monthly cutoff and horizon.
 
     The models are fitted once at the usual cutoff, on its training customers.
-    A cutoff without any customer has a row of zeros and no area.
+    A cutoff without any customer has a row of zeros and no area. Every customer
+    is scored at each cutoff, so the number of tasks follows the purchases, and
+    not the size of what is shuffled before the scoring.
     """
-    scored = monthly_examples(typed, first, last)
+    partitions = partitions_for(typed.count(), ROWS_PER_TASK)
+    scored = monthly_examples(typed, first, last, partitions=partitions)
     for h, model in fitted_models(materialize(repurchase_examples(typed, CUTOFF))).items():
         scored = model.with_probability(scored, f"probability_{h}d")
     outcomes = scored.select(
@@ -94,7 +105,8 @@ def monthly_backtest(typed: DataFrame, first: str = FIRST_CUTOFF, last: str = LA
         F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("cutoff")
     )
     every = cutoffs.select("cutoff", F.explode(F.array(*map(F.lit, HORIZONS))).alias("horizon_days"))
-    return every.join(binary_metrics_by_group(outcomes, ["cutoff", "horizon_days"]), ["cutoff", "horizon_days"], "left").select(
+    metrics = binary_metrics_by_group(outcomes, ["cutoff", "horizon_days"], partitions=partitions)
+    return every.join(metrics, ["cutoff", "horizon_days"], "left").select(
         "cutoff",
         "horizon_days",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("customers"),

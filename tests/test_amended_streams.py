@@ -49,6 +49,22 @@ def test_amendments_meet_their_purchases(spark, scratch_dir, share):
     assert_same_rows(job.read(), AMENDMENT_MATCHES_SQL, folder)
 
 
+def test_a_batch_matches_only_what_is_new(spark, scratch_dir):
+    """Made-up rows of one booking: what both came with an earlier batch is not matched again."""
+    day = dt.datetime(2024, 3, 1)
+    amended = spark.createDataFrame(
+        [("b", None, day, None, 1, "cancel", 0), ("b", None, day, None, 2, "cancel", 1)],
+        "localizer_id string, purchase_id long, at timestamp_ntz, amount decimal(18,2), correction_id long, action string, batch_id long",
+    )
+    bought = spark.createDataFrame(
+        [("b", 7, day, None, 0), ("b", 8, day, None, 1)],
+        "localizer_id string, purchase_id long, at timestamp_ntz, amount decimal(18,2), batch_id long",
+    )
+    found = AmendmentMatches(spark, scratch_dir)._matched(amended, bought, 1)
+    assert {(r.correction_id, r.purchase_id) for r in found.collect()} == {(1, 8), (2, 7), (2, 8)}
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 LINES = "file_name string, line_no long, line string"
 HEADER = "localizer_id;fk_contact;date_purchase;time_purchase;place_origin_departure;place_destination_departure;gmv_success;total_tickets_quantity_success;channel"
 

@@ -103,9 +103,9 @@ class AmendmentMatches:
     """Every amendment beside the purchases of its booking made within ``days`` of it, whichever arrives first.
 
     Each micro-batch is stored by month. New amendments meet all purchases so
-    far, new purchases the amendments before them. Only months within reach of
-    the new rows are read, so what can no longer match drops out of the work,
-    and a row that arrives very late still finds its match.
+    far, new purchases the amendments before them, both in one join. Only months
+    within reach of the new rows are read, so what can no longer match drops out
+    of the work, and a row that arrives very late still finds its match.
     """
 
     def __init__(self, spark: SparkSession, out: str, days: int = 180):
@@ -129,10 +129,7 @@ class AmendmentMatches:
         new = self._events(batch_id, batch_id)
         first, last = new.agg(*[F.date_format(x, "yyyyMM").cast("int") for x in (F.min("at") - reach, F.max("at") + reach)]).first()
         near = self._events(0, batch_id).where(F.col("month").between(first or 0, last or 0))
-        amended, bought = "kind = 'amendment'", "kind = 'purchase'"
-        found = self._matched(new.where(amended), near.where(bought)).unionByName(
-            self._matched(near.where(amended).where(F.col("batch_id") < batch_id), new.where(bought))
-        )
+        found = self._matched(near.where("kind = 'amendment'"), near.where("kind = 'purchase'"), batch_id)
         found.write.mode("overwrite").parquet(f"{self.out}/matches/batch_id={batch_id}")
 
     def _events(self, first: int, last: int) -> DataFrame:
@@ -143,10 +140,17 @@ class AmendmentMatches:
         events = self.spark.read.schema(schema).option("basePath", f"{self.out}/events").parquet(f"{self.out}/events")
         return events.where(F.col("batch_id").between(first, last))
 
-    def _matched(self, amended: DataFrame, bought: DataFrame) -> DataFrame:
-        purchase = bought.select("localizer_id", "purchase_id", F.col("at").alias("exported_at"), F.col("amount").alias("amount_before"))
+    def _matched(self, amended: DataFrame, bought: DataFrame, batch_id: int) -> DataFrame:
+        """Matches of which at least one side came with the batch."""
+        purchase = bought.select(
+            "localizer_id", "purchase_id", F.col("at").alias("exported_at"), F.col("amount").alias("amount_before"),
+            F.col("batch_id").alias("bought_in"),
+        )
+        new = F.greatest("batch_id", "bought_in") == batch_id
         apart = F.abs(F.timestamp_diff("MICROSECOND", "exported_at", "at")) <= self.days * 86_400_000_000
-        return amended.drop("purchase_id").join(purchase, "localizer_id").where(apart).select(*self._columns())
+        # Amendments are few beside purchases, which then need no sorting.
+        few = amended.drop("purchase_id").hint("shuffle_hash")
+        return few.join(purchase, "localizer_id").where(new & apart).select(*self._columns())
 
     @staticmethod
     def _columns() -> list:

@@ -122,3 +122,14 @@ def test_doubles_round_trip_exactly(spark, scratch_dir):
     write_delimited(df, os.path.join(scratch_dir, "doubles"))
     back = {r.recency: r.monetary for r in read_delimited(spark, os.path.join(scratch_dir, "doubles"), RFM_SCHEMA).collect()}
     assert [back[i] for i in range(len(values))] == values
+
+
+def test_newest_figures_are_found_without_sorting(spark, scratch_dir):
+    from tripwise.sources.changelog import Changelog
+
+    log = Changelog(spark, os.path.join(scratch_dir, "figures"), ["k"])
+    for batch_id, rows in enumerate([[("a", 5, 1.5), ("b", 1, 2.0)], [("a", 2, None)]]):
+        log.write(spark.createDataFrame(rows, "k string, n long, money double"), batch_id)
+    newest = log.current()
+    assert sorted(map(tuple, newest.collect())) == [("a", 2, None), ("b", 1, 2.0)]
+    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()

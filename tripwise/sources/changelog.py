@@ -91,9 +91,9 @@ class Changelog:
         if self.combine == "sum":
             return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
         if self.combine == "newest":
-            pick = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        else:
-            pick = F.max(F.struct(*values)).alias("_v")
+            # Column by column, numbers and times are combined by hash, without sorting the log.
+            return log.groupBy(*self.keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+        pick = F.max(F.struct(*values)).alias("_v")
         return log.groupBy(*self.keys).agg(pick).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def compact(self) -> int | None:
